@@ -147,3 +147,74 @@ def pick_latest_child(children: DataFrame, keys: list[str], order: list[Column])
     """Top-1 child per key by ``order`` (a window with a partial group limit)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return children.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+
+
+MERGED_COLUMNS = [
+    "owner_id",
+    "entity_id",
+    "last_seen",
+    "security_name",
+    "market_value",
+    "total_commitments",
+    "total_contributions",
+    "capital_returned",
+    "reported_unfunded",
+]
+
+
+def merge_latest(stored: DataFrame | None, children: DataFrame) -> DataFrame:
+    """Merge snapshot children into a table of each position's newest figures.
+
+    ``children`` carry ``snapshot_date``, ``doc_id`` and ``pos``.  The newest
+    snapshot wins, then the larger doc_id and pos.  The stored rows keep the
+    same three ordering columns, so merging snapshot by snapshot, all at once
+    or again gives the same table.
+    """
+    incoming = identified(children).select(
+        *MERGED_COLUMNS[:2],
+        F.col("snapshot_date").alias("last_seen"),
+        *MERGED_COLUMNS[3:],
+        "doc_id",
+        "pos",
+    )
+    rows = incoming if stored is None else stored.unionByName(incoming)
+    order = [F.col("last_seen").desc(), F.col("doc_id").desc(), F.col("pos").desc()]
+    return pick_latest_child(rows, ["owner_id", "entity_id"], order)
+
+
+def snapshot_states(children: DataFrame) -> DataFrame:
+    """Per snapshot date and position, the child of the largest doc_id, then pos."""
+    ident = identified(children)
+    order = [F.col("doc_id").desc(), F.col("pos").desc()]
+    return pick_latest_child(ident, ["snapshot_date", "owner_id", "entity_id"], order)
+
+
+STATE_COLUMNS = ["market_value", "total_contributions", "capital_returned", "total_commitments"]
+
+
+def history_intervals(children: DataFrame) -> DataFrame:
+    """Validity intervals of each position's reported figures across snapshots.
+
+    A run is a maximal stretch of consecutive snapshot dates (among all dates
+    with a result) in which the position is present with an unchanged state.
+    ``valid_to`` is the next snapshot date after the run, null at the newest.
+    Snapshot dates are numbered by a window over the distinct dates (one row
+    per date); the runs are gaps-and-islands per position.
+    """
+    dates = children.select("snapshot_date").distinct()
+    numbered = dates.withColumn("_idx", F.row_number().over(Window.orderBy("snapshot_date")))
+    states = snapshot_states(children).join(F.broadcast(numbered), "snapshot_date")
+    w = Window.partitionBy("owner_id", "entity_id").orderBy("_idx")
+    prev_same = F.lit(True)
+    for c in STATE_COLUMNS:
+        prev_same = prev_same & F.lag(c).over(w).eqNullSafe(F.col(c))
+    starts = (F.lag("_idx").over(w) != F.col("_idx") - 1) | F.lag("_idx").over(w).isNull() | ~prev_same
+    runs = states.withColumn("_start", starts.cast("int")).withColumn("_run", F.sum("_start").over(w))
+    per_run = runs.groupBy("owner_id", "entity_id", "_run").agg(
+        F.min("snapshot_date").alias("valid_from"),
+        F.max("_idx").alias("_last"),
+        *[F.first(c).alias(c) for c in STATE_COLUMNS],
+    )
+    nxt = numbered.select(F.col("_idx").alias("_next_idx"), F.col("snapshot_date").alias("valid_to"))
+    out = per_run.join(F.broadcast(nxt), per_run["_last"] + 1 == nxt["_next_idx"], "left")
+    return out.select("owner_id", "entity_id", "valid_from", "valid_to", *STATE_COLUMNS)

@@ -40,6 +40,24 @@ CONFORMED_COLUMNS = [
 ]
 
 
+CONSOLIDATED_COLUMNS = [
+    "group_kind",
+    "owner_id",
+    "entity_id",
+    "owner_name",
+    "owner_code",
+    "legal_entity",
+    "advisor",
+    "account",
+    "instrument",
+    "completed",
+    "original_commitment",
+    "instruction_date",
+    "approval_date",
+    "last_trade_date",
+]
+
+
 def union_ledger(current: DataFrame, historical: DataFrame) -> DataFrame:
     """Current rows, then historical rows; a column absent from a sheet is null there."""
     return current.unionByName(historical, allowMissingColumns=True)
@@ -210,6 +228,7 @@ def consolidate_positions(ledger: DataFrame) -> DataFrame:
 
         ident = rows.groupBy(*keys).agg(
             F.min_by(first, order).alias("_first"),
+            F.min(order).alias("_order"),
             first_nonblank("owner_name").alias("_owner_name"),
             first_nonblank("owner_code").alias("owner_code"),
             first_nonblank("advisor").alias("advisor"),
@@ -231,6 +250,8 @@ def consolidate_positions(ledger: DataFrame) -> DataFrame:
             F.col("_buy.instruction_date").alias("instruction_date"),
             F.col("_buy.approval_date").alias("approval_date"),
             F.col("_buy.last_trade_date").alias("last_trade_date"),
+            F.col("_order.sheet").alias("sheet"),
+            F.col("_order.row_seq").alias("row_seq"),
         )
 
     return one("pending", pending, ["owner_name", "instrument"]).unionByName(
