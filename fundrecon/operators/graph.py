@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundrecon.sources.store import ensure_checkpoint_dir
+
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """Edges ``(src, dst)`` from ``(node, key)`` memberships: each node to its key's minimum node."""
@@ -32,6 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
 
     ``nodes`` has a ``node`` column of longs; ``edges`` has ``src`` and ``dst``.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label"))

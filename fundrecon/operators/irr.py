@@ -2,8 +2,9 @@
 
 Flows are first summed per key and day in Spark (a map-side combined
 aggregate), so a key's group holds at most one row per calendar day however
-many transactions it has.  Each group is then solved in pandas with
-``applyInPandas``: the net present value is evaluated on a dense grid of
+many transactions it has; keys without both a negative and a positive flow
+return no row.  Each partition, hash-partitioned and sorted by key, is then solved with
+``mapInPandas``: per key the net present value is evaluated on a dense grid of
 rates in ``(-0.99, 10)``, every sign change is bracketed and refined by
 bisection, and the rate is reported only when exactly one root exists.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LOW, HIGH = -0.99, 10.0
-GRID = 4000
+GRID = 1000
 
 
 def make_irr_solver(low: float = LOW, high: float = HIGH, grid: int = GRID):
@@ -33,9 +34,10 @@ def make_irr_solver(low: float = LOW, high: float = HIGH, grid: int = GRID):
             return None
         years = (days - days.min()) / 365.0
         # grid in log(1 + r) so short and long horizons are both resolved
-        growth = np.exp(np.linspace(np.log1p(low), np.log1p(high), grid + 2)[1:-1])
+        log_growth = np.linspace(np.log1p(low), np.log1p(high), grid + 2)[1:-1]
+        growth = np.exp(log_growth)
         with np.errstate(over="ignore", invalid="ignore"):
-            values = (amounts[None, :] * np.power(growth[:, None], -years[None, :])).sum(axis=1)
+            values = np.exp(-np.outer(log_growth, years)) @ amounts
         signs = np.sign(values)
         exact = np.flatnonzero(signs == 0)
         nz = np.flatnonzero(signs != 0)
@@ -65,22 +67,54 @@ def make_irr_solver(low: float = LOW, high: float = HIGH, grid: int = GRID):
 solve_irr = make_irr_solver()
 
 
-def _solver(keys: list[str]):
+def _partition_solver(keys: list[str]):
+    """Per-partition solve over rows sorted by key: groups are cut with numpy and the
+    last group of each Arrow batch is carried into the next, so one Python call
+    handles a whole batch instead of one call per key."""
     solve_rate = make_irr_solver()
 
-    def solve(pdf):
+    def run(batches):
         import numpy as _np
         import pandas as _pd
 
-        amounts = pdf["amount"].astype("float64").to_numpy()
-        days = pdf["day"].astype("int64").to_numpy()
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row["flows"] = len(pdf)
-        rate = solve_rate(amounts, days)
-        row["irr"] = _np.nan if rate is None else rate
-        return _pd.DataFrame([row])
-
-    return solve
+        def solve_groups(pdf, keep_tail):
+            k = pdf[keys].to_numpy(dtype="int64")
+            amounts = pdf["amount"].to_numpy(dtype="float64")
+            days = pdf["day"].to_numpy(dtype="int64")
+            change = _np.flatnonzero(_np.any(k[1:] != k[:-1], axis=1)) + 1
+            starts = _np.concatenate([[0], change])
+            ends = _np.concatenate([change, [len(pdf)]])
+            if keep_tail:
+                starts, ends, tail = starts[:-1], ends[:-1], pdf.iloc[starts[-1]:]
+            else:
+                tail = None
+            rows = {c: [] for c in [*keys, "flows", "irr"]}
+            for a, b in zip(starts, ends):
+                amt = amounts[a:b]
+                if not (_np.any(amt < 0) and _np.any(amt > 0)):
+                    continue
+                for i, c in enumerate(keys):
+                    rows[c].append(int(k[a, i]))
+                rows["flows"].append(int(b - a))
+                rate = solve_rate(amt, days[a:b])
+                rows["irr"].append(_np.nan if rate is None else rate)
+            return _pd.DataFrame(rows), tail
+
+        carry = None
+        for pdf in batches:
+            if carry is not None and len(carry):
+                pdf = _pd.concat([carry, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            out, carry = solve_groups(pdf, keep_tail=True)
+            if len(out):
+                yield out
+        if carry is not None and len(carry):
+            out, _ = solve_groups(carry.reset_index(drop=True), keep_tail=False)
+            if len(out):
+                yield out
+
+    return run
 
 
 def daily_flows(flows: DataFrame, keys: list[str]) -> DataFrame:
@@ -93,9 +127,11 @@ def daily_flows(flows: DataFrame, keys: list[str]) -> DataFrame:
 def irr_by_key(flows: DataFrame, keys: list[str], key_types: str) -> DataFrame:
     """``keys``, ``flows`` (distinct flow days) and ``irr`` per key with a negative and a positive flow."""
     per_day = daily_flows(flows, keys)
-    signs = per_day.groupBy(*keys).agg(
-        F.max(F.col("amount") < 0).alias("_neg"), F.max(F.col("amount") > 0).alias("_pos")
-    )
-    eligible = per_day.join(signs.filter("_neg AND _pos").select(*keys), keys, "left_semi")
+    # The solve is CPU-bound Python while its input is small, so adaptive
+    # execution would merge it into very few tasks; an explicit partition
+    # count (which it keeps) spreads the keys over every core.
+    spark = flows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = f"{key_types}, flows bigint, irr double"
-    return eligible.groupBy(*keys).applyInPandas(_solver(keys), schema=schema)
+    ordered = per_day.repartition(parts, *keys).sortWithinPartitions(*keys, "day")
+    return ordered.mapInPandas(_partition_solver(keys), schema=schema)

@@ -121,10 +121,18 @@ def split_pending(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ledger.filter(F.col("pending")), ledger.filter(~F.col("pending"))
 
 
+def ledger_order() -> Column:
+    """Ledger order as one long, ``sheet * 2**40 + row_seq`` (row numbers below 2**40).
+
+    A fixed-width key keeps ``min_by`` a hash aggregate.
+    """
+    return F.col("sheet").cast("bigint") * F.lit(1 << 40) + F.col("row_seq")
+
+
 def _first_dated(date_col: str = "approval_date") -> Column:
     # approval date of the group's first row, in ledger order, that has one
     d = F.col(date_col)
-    return F.min_by(d, F.when(d.isNotNull(), F.struct(*[F.col(c) for c in ORDER])))
+    return F.min_by(d, F.when(d.isNotNull(), ledger_order()))
 
 
 def subscription_dates(ledger: DataFrame) -> DataFrame:

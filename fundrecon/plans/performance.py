@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundrecon.operators import irr as IRR
 from fundrecon.plans import inputs as I
+from fundrecon.sources.store import ensure_checkpoint_dir
 
 
 def _flows(spark: SparkSession, folder: str, keys: list[str], valuation_date: dt.date) -> DataFrame:
@@ -31,10 +32,25 @@ def position_irr(spark: SparkSession, folder: str, valuation_date: dt.date = I.A
 
 
 def fund_irr(spark: SparkSession, folder: str, valuation_date: dt.date = I.AS_OF) -> DataFrame:
-    """Pooled IRR per fund across all owners, with the number of owners in its history."""
+    """Pooled IRR per fund across all owners, with the number of owners in its history.
+
+    The history is reduced once to (fund, owner, day) totals and checkpointed;
+    both the owner counts and the pooled daily flows come from that table, so
+    the upsert of the full history runs once.
+    """
+    ensure_checkpoint_dir(spark)
     hist = I.current_history(spark, folder).filter(F.col("entity_id").isNotNull())
-    owners = hist.groupBy("entity_id").agg(F.count_distinct("owner_id").alias("owners"))
-    rates = IRR.irr_by_key(_flows(spark, folder, ["entity_id"], valuation_date), ["entity_id"], "entity_id bigint")
+    per_owner_day = (
+        hist.groupBy("entity_id", "owner_id", "trade_date").agg(F.sum("value").alias("amount")).checkpoint()
+    )
+    owners = per_owner_day.groupBy("entity_id").agg(F.count_distinct("owner_id").alias("owners"))
+    tx = per_owner_day.filter(F.col("amount").isNotNull()).select(
+        "entity_id", F.col("trade_date").alias("flow_date"), "amount"
+    )
+    h = I.latest_holdings(spark, folder).filter(F.col("entity_id").isNotNull())
+    nav = h.groupBy("entity_id").agg(F.sum("market_value").alias("amount")).filter(F.col("amount").isNotNull())
+    flows = tx.unionByName(nav.select("entity_id", F.lit(valuation_date).alias("flow_date"), "amount"))
+    rates = IRR.irr_by_key(flows, ["entity_id"], "entity_id bigint")
     return rates.join(owners, "entity_id", "left").select(
         "entity_id", F.coalesce("owners", F.lit(0)).alias("owners"), "irr"
     )

@@ -16,7 +16,7 @@ from fundrecon.plans.ledger import OPEN_FLAGS_CTE, SUBSCRIPTION_DATES_CTE
 from fundrecon.plans.sql_common import CHILDREN_CTE, LEDGER_CTE, latest_children_cte
 from fundrecon.schemas import TRANSACTIONS
 from fundrecon.sources.report_sink import ReportStore
-from fundrecon.sources.store import VersionedTable, work_folder
+from fundrecon.sources.store import VersionedTable, ensure_checkpoint_dir, work_folder
 from fundrecon.sources.tables import scan_table
 
 
@@ -111,6 +111,12 @@ def classified_rows(
     repeats its figures); ``grain='position'`` reports one row per
     commitment from :func:`fundrecon.operators.ledger.consolidate_positions`.
     Subscription dates, open flags and reasons always read the full ledger.
+
+    The per-row metrics are checkpointed to the session's shared checkpoint
+    folder before classification: the keyed aggregates that are joined back
+    would otherwise replay the whole upstream plan (history upsert, holdings
+    parsing) once per self-join, and the checkpoint also bounds what a lost
+    executor has to recompute.
     """
     ledger = I.conformed_ledger(spark, folder)
     hist = history if history is not None else I.current_history(spark, folder)
@@ -123,7 +129,8 @@ def classified_rows(
         I.adjustments(spark, folder),
         L.open_flags(ledger),
     )
-    return R.classify(metrics, ledger, instrument_fallback=(grain == "row"))
+    ensure_checkpoint_dir(spark)
+    return R.classify(metrics.checkpoint(), ledger, instrument_fallback=(grain == "row"))
 
 
 def position_report(spark: SparkSession, folder: str, as_of: dt.date = I.AS_OF) -> DataFrame:

@@ -35,6 +35,17 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, *parts, uuid.uuid4().hex[:12]])
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write under the configured shared folder."""
+    if spark.sparkContext.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+    else:
+        work_folder(spark, "checkpoints")
+
+
 class _FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm

@@ -220,3 +220,13 @@ def test_approximate_aggregates_within_bounds(spark, small_dir):
 @pytest.mark.parametrize("job", ["position_report_consolidated", "daily_reconciliation_run"])
 def test_composed_jobs_run(spark, small_dir, job):
     assert getattr(reconciliation, job)(spark, small_dir).count() > 0
+
+
+def test_irr_groups_split_across_batches(spark, small_dir):
+    full = _rows(performance.position_irr(spark, small_dir))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        split = _rows(performance.position_irr(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert split == full and len(full) > 0
