@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundrecon.functions import is_blank
 from fundrecon.schemas import (
     CALL_TYPES,
     CANCELLATION_PREFIX,
@@ -22,6 +23,7 @@ from fundrecon.schemas import (
     TRANSACTION_COLUMNS,
     netted_column,
 )
+from fundrecon.sources.store import ensure_checkpoint_dir
 
 POSITION = ["owner_id", "entity_id"]
 
@@ -142,26 +144,44 @@ def monthly_cash_flows(tx: DataFrame) -> DataFrame:
 
 
 def cumulative_paid_in(tx: DataFrame) -> DataFrame:
-    """Running paid-in capital per position after each call, in trade-date order.
-
-    A running window per position.  A position's calls are bounded by the
-    fund's life, so the per-key sort is small even for a large owner.
+    """Running paid-in capital per position after each call, in (trade_date, txn_id) order.
+
+    Computed in two levels so one position holding a large share of all rows
+    is not sorted in a single task: a running sum within each (position,
+    month), plus the position's total of all earlier months, which comes
+    from a small per-month aggregate.  The call rows feed both levels, so they
+    are checkpointed once (to the shared checkpoint folder) rather than
+    deriving them twice from the full history.
     """
+    ensure_checkpoint_dir(tx.sparkSession)
     calls = tx.filter(
         F.col("owner_id").isNotNull() & F.col("entity_id").isNotNull() & F.col("txn_type").isin(CALL_TYPES)
-    ).withColumn("paid_in", (-F.coalesce(F.col("value"), F.lit(0))).cast(MONEY))
-    w = (
-        Window.partitionBy(*POSITION)
+    ).select(
+        "txn_id",
+        "owner_id",
+        "entity_id",
+        "trade_date",
+        (-F.coalesce(F.col("value"), F.lit(0))).cast(MONEY).alias("paid_in"),
+        F.trunc("trade_date", "month").alias("_month"),
+    ).checkpoint()
+    within = (
+        Window.partitionBy(*POSITION, "_month")
         .orderBy("trade_date", "txn_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return calls.select(
+    monthly = calls.groupBy(*POSITION, "_month").agg(F.sum("paid_in").alias("_month_total"))
+    earlier = Window.partitionBy(*POSITION).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = monthly.select(
+        *POSITION, "_month", F.coalesce(F.sum("_month_total").over(earlier), F.lit(0)).alias("_before")
+    )
+    running = calls.withColumn("_run", F.sum("paid_in").over(within))
+    return running.join(offsets, [*POSITION, "_month"], "inner").select(
         "txn_id",
         "owner_id",
         "entity_id",
         "trade_date",
         "paid_in",
-        F.sum("paid_in").over(w).cast(MONEY).alias("cumulative_paid_in"),
+        (F.col("_before") + F.col("_run")).cast(MONEY).alias("cumulative_paid_in"),
     )
 
 
@@ -226,8 +246,6 @@ def extract_problems(tx: DataFrame) -> DataFrame:
     Identical repeated rows are reported once: rows are first grouped on
     their extract position (a shuffle that also counts the repeats).
     """
-    from fundrecon.functions import is_blank
-
     rows = tx.groupBy("batch_seq", "row_seq").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.first("txn_id", ignorenulls=False).alias("txn_id"),

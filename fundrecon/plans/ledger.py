@@ -317,3 +317,37 @@ def sampled_ledger_audit(spark: SparkSession, folder: str, k: int = 25, seed: in
     w = Window.partitionBy("advisor").orderBy("_r", "sheet", "row_seq")
     picked = led.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
     return picked.select("sheet", "row_seq", "advisor", "owner_name", "account", "instrument")
+
+
+def _first_nonblank_sql(c: str) -> str:
+    t = trim_sql(c)
+    return f"coalesce(first({t} ORDER BY sheet, row_seq) FILTER (WHERE {t} <> ''), '')"
+
+
+def _consolidate_sql(kind: str, rows: str, keys: str) -> str:
+    return f"""
+  SELECT '{kind}' AS group_kind,
+    first(owner_id ORDER BY sheet, row_seq) AS owner_id,
+    first(entity_id ORDER BY sheet, row_seq) AS entity_id,
+    {_first_nonblank_sql('owner_name')} AS owner_name,
+    {_first_nonblank_sql('owner_code')} AS owner_code,
+    {_first_nonblank_sql('owner_name')} AS legal_entity,
+    {_first_nonblank_sql('advisor')} AS advisor,
+    first(account ORDER BY sheet, row_seq) AS account,
+    first(instrument ORDER BY sheet, row_seq) AS instrument,
+    first(completed ORDER BY sheet, row_seq) AS completed,
+    CAST(coalesce(sum(coalesce(original_commitment, 0)) FILTER (WHERE txn_type IN ('Buy', 'New Pos')), 0)
+      AS DECIMAL(18,2)) AS original_commitment,
+    first({{'i': instruction_date, 'a': approval_date, 't': last_trade_date}}
+      ORDER BY approval_date DESC NULLS LAST, sheet, row_seq) FILTER (WHERE txn_type IN ('Buy', 'New Pos')) AS d
+  FROM {rows} GROUP BY {keys}"""
+
+
+CONSOLIDATE_POSITIONS_SQL = f"""WITH {LEDGER_CTE},
+p AS (SELECT * REPLACE (investment AS instrument) FROM ledger WHERE pending),
+p2 AS (SELECT * FROM p WHERE owner_name IS DISTINCT FROM '' AND instrument IS DISTINCT FROM ''),
+r AS (SELECT * FROM ledger WHERE NOT pending AND owner_id IS NOT NULL AND entity_id IS NOT NULL),
+g AS ({_consolidate_sql('pending', 'p2', 'owner_name, instrument')}
+  UNION ALL {_consolidate_sql('received', 'r', 'owner_id, entity_id')})
+SELECT group_kind, owner_id, entity_id, owner_name, owner_code, legal_entity, advisor, account, instrument,
+  completed, original_commitment, d.i AS instruction_date, d.a AS approval_date, d.t AS last_trade_date FROM g"""
