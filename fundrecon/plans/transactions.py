@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundrecon.operators import transactions as X
+from fundrecon.operators.anomalies import anomaly_flags
 from fundrecon.plans import inputs as I
 from fundrecon.plans.sql_common import HISTORY_CTE, activity_cte
 from fundrecon.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
@@ -229,3 +230,8 @@ def approx_owners_per_fund(spark: SparkSession, folder: str) -> DataFrame:
 def approx_value_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of |value| per exact type."""
     return X.value_quantiles_by_type(I.current_history(spark, folder))
+
+
+def transaction_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Current transactions whose amount, timing or type is unusual, one row per rule hit."""
+    return anomaly_flags(I.current_history(spark, folder))

@@ -230,3 +230,34 @@ def test_irr_groups_split_across_batches(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert split == full and len(full) > 0
+
+
+def test_anomaly_rules_brute_force(spark, small_dir):
+    got = defaultdict(set)
+    for r in transactions.transaction_anomaly_flags(spark, small_dir).collect():
+        got[r.flag].add(r.txn_id)
+    hist = I.current_history(spark, small_dir).collect()
+    calls, returns = {"Contribution", "Buy"}, {"Distribution", "Sell"}
+    want_sign = {
+        r.txn_id
+        for r in hist
+        if r.value is not None
+        and ((r.txn_type in calls and r.value > 0) or (r.txn_type in returns and r.value < 0))
+    }
+    want_stale = {r.txn_id for r in hist if r.posted_date and (r.posted_date.date() - r.trade_date).days > 365}
+    want_early = {r.txn_id for r in hist if r.posted_date and (r.posted_date.date() - r.trade_date).days < 0}
+    first_call = {}
+    for r in hist:
+        if r.txn_type in calls and r.owner_id is not None and r.entity_id is not None:
+            k = (r.owner_id, r.entity_id)
+            first_call[k] = min(first_call.get(k, r.trade_date), r.trade_date)
+    want_return = {
+        r.txn_id
+        for r in hist
+        if r.txn_type in returns and (r.owner_id, r.entity_id) in first_call
+        and r.trade_date < first_call[(r.owner_id, r.entity_id)]
+    }
+    assert got["wrong_sign"] == want_sign and len(want_sign) > 0
+    assert got["stale_trade"] == want_stale
+    assert got["posted_before_trade"] == want_early
+    assert got["return_before_first_call"] == want_return
