@@ -14,7 +14,7 @@ from fundrecon.operators import transactions as X
 from fundrecon.plans import inputs as I
 from fundrecon.plans.ledger import OPEN_FLAGS_CTE, SUBSCRIPTION_DATES_CTE
 from fundrecon.plans.sql_common import CHILDREN_CTE, LEDGER_CTE, latest_children_cte
-from fundrecon.schemas import TRANSACTIONS
+from fundrecon.sources.chunked import ChunkedHistory
 from fundrecon.sources.report_sink import ReportStore
 from fundrecon.sources.store import VersionedTable, ensure_checkpoint_dir, work_folder
 from fundrecon.sources.tables import scan_table
@@ -178,12 +178,12 @@ def daily_reconciliation_run(
     3. publish both lists and the statistics under the run date.
     """
     base = root or work_folder(spark, "daily_run")
-    history = VersionedTable(spark, f"{base}/history", TRANSACTIONS)
-    stored = history.read()
-    if stored is None:
-        stored = scan_table(spark, folder, "txn_history")
+    history = ChunkedHistory(spark, f"{base}/history")
     feed = scan_table(spark, folder, "txn_feed")
-    version = history.commit(X.refresh_history(stored, feed))
+    if history.latest_version() is None:
+        version = history.commit_upsert(scan_table(spark, folder, "txn_history").unionByName(feed))
+    else:
+        version = history.commit_upsert(feed)
     current = history.read(version)
 
     classified = classified_rows(spark, folder, as_of, history=current)

@@ -1,0 +1,121 @@
+"""Transaction history stored as ``txn_id`` range chunks, versioned by manifest.
+
+Every version of a transaction lives in the chunk ``txn_id div chunk_ids``,
+so upserting an extract only has to rewrite the chunks its IDs fall in.
+IDs are issued in increasing order, so new transactions and the revisions
+the platform posts within weeks of them land in the newest few chunks; a
+daily upsert then rewrites a small share of the history instead of all of
+it.
+
+A version is a manifest (``_manifests/v=<n>.json``) naming one folder per
+chunk.  A commit writes the touched chunks to a new folder, then publishes
+the manifest by an atomic rename; untouched chunks keep pointing at the
+folders of earlier versions.  Nothing is overwritten or deleted, so readers
+of an older version are never disturbed.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundrecon.operators.transactions import dedup_latest
+from fundrecon.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
+from fundrecon.sources.store import _FileSystem
+
+_MANIFEST = re.compile(r"^v=(\d+)\.json$")
+DEFAULT_CHUNK_IDS = 1 << 22
+
+
+class ChunkedHistory:
+    def __init__(self, spark: SparkSession, root: str, chunk_ids: int = DEFAULT_CHUNK_IDS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.chunk_ids = chunk_ids
+        self._fs = _FileSystem(spark, self.root)
+
+    def chunk_of(self) -> F.Column:
+        return F.expr(f"txn_id div {self.chunk_ids}")
+
+    def versions(self) -> list[int]:
+        return sorted(
+            int(m.group(1)) for n in self._fs.files(f"{self.root}/_manifests") if (m := _MANIFEST.match(n))
+        )
+
+    def latest_version(self) -> int | None:
+        v = self.versions()
+        return v[-1] if v else None
+
+    def has_version(self, number: int) -> bool:
+        return number in self.versions()
+
+    def manifest(self, number: int | None = None) -> dict[int, str] | None:
+        if number is None:
+            number = self.latest_version()
+            if number is None:
+                return None
+        text = self._fs.read_text(f"{self.root}/_manifests/v={number:012d}.json")
+        if text is None:
+            raise FileNotFoundError(f"no history version {number} under {self.root}")
+        return {int(k): v for k, v in json.loads(text)["chunks"].items()}
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], TRANSACTIONS)
+        return self.spark.read.schema(TRANSACTIONS).parquet(*paths).select(*TRANSACTION_COLUMNS)
+
+    def read(self, number: int | None = None) -> DataFrame | None:
+        """The history of version ``number`` (default newest); None if nothing is stored.
+
+        A manifest that cannot be read raises; a damaged store is never read as empty.
+        """
+        m = self.manifest(number)
+        if m is None:
+            return None
+        return self._read_paths([m[k] for k in sorted(m)])
+
+    def commit_upsert(self, delta: DataFrame, number: int | None = None, base: int | None = None) -> int:
+        """Upsert ``delta`` into version ``base`` (default newest) and publish it as ``number``.
+
+        Only the chunks holding ``delta``'s IDs are read, deduplicated and
+        written.  A version that already exists is left as it is.
+        """
+        latest = self.latest_version()
+        if number is None:
+            number = 0 if latest is None else latest + 1
+        elif self.has_version(number):
+            return number
+        if base is None:
+            earlier = [v for v in self.versions() if v < number]
+            base = max(earlier) if earlier else None
+        old = {} if base is None else self.manifest(base)
+        delta = delta.select(*TRANSACTION_COLUMNS)
+        # the list of chunk numbers an extract touches is small metadata
+        touched = sorted(r[0] for r in delta.select(self.chunk_of().alias("c")).distinct().collect())
+        folder = f"{self.root}/data/v={number:012d}-{uuid.uuid4().hex[:8]}"
+        if touched:
+            previous = self._read_paths([old[k] for k in touched if k in old])
+            rows = previous.unionByName(delta).withColumn("chunk", self.chunk_of())
+            # range partitions on (chunk, txn_id): balanced even when one chunk is
+            # large, they satisfy the dedup window's clustering (no second
+            # shuffle), and each task writes into one or two chunk folders
+            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            ranged = rows.repartitionByRange(parts, "chunk", "txn_id")
+            merged = dedup_latest(ranged, keys=["chunk", "txn_id"])
+            merged.write.mode("errorifexists").partitionBy("chunk").parquet(folder)
+        written = {k for k in touched if self._fs.exists(f"{folder}/chunk={k}")}
+        chunks = dict(old)
+        chunks.update({k: f"{folder}/chunk={k}" for k in written})
+        self._publish(number, chunks)
+        return number
+
+    def _publish(self, number: int, chunks: dict[int, str]) -> None:
+        final = f"{self.root}/_manifests/v={number:012d}.json"
+        staged = f"{self.root}/_manifests/.v={number:012d}-{uuid.uuid4().hex[:8]}.tmp"
+        self._fs.write_text(staged, json.dumps({"chunks": {str(k): v for k, v in sorted(chunks.items())}}))
+        if not self._fs.fs.rename(self._fs._Path(staged), self._fs._Path(final)) and not self._fs.exists(final):
+            raise OSError(f"could not publish history version {number}")

@@ -80,14 +80,7 @@ class _FileSystem:
             return None
         stream = self.fs.open(path)
         try:
-            buf = bytearray()
-            chunk = bytearray(65536)
-            while True:
-                n = stream.read(chunk)
-                if n <= 0:
-                    break
-                buf.extend(chunk[:n])
-            return bytes(buf).decode("utf-8")
+            return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
 

@@ -1,8 +1,9 @@
 """The transaction history maintained from a stream of landed extracts.
 
-State lives in a :class:`~fundrecon.sources.store.VersionedTable`.  Version 0
+State lives in a :class:`~fundrecon.sources.chunked.ChunkedHistory`.  Version 0
 is the stored history deduplicated; micro-batch ``b`` writes version
-``b + 1`` = the previous version upserted with the batch.  Upserting is a
+``b + 1`` = the previous version upserted with the batch (only the touched
+``txn_id`` chunks are rewritten).  Upserting is a
 union followed by a top-1 per ``txn_id``, which is associative and
 idempotent, so the final table equals the batch upsert over the same rows
 however the extracts are split or ordered.  ``batch_seq`` comes from the
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fundrecon.operators import transactions as X
 from fundrecon.schemas import TRANSACTIONS
+from fundrecon.sources.chunked import ChunkedHistory
 from fundrecon.sources.store import VersionedTable
 from fundrecon.streaming.common import read_stream, run_until_caught_up
 
@@ -30,26 +32,25 @@ class HistoryStream:
     def __init__(self, spark: SparkSession, root: str, with_activity: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.history = VersionedTable(spark, f"{self.root}/history", TRANSACTIONS)
+        self.history = ChunkedHistory(spark, f"{self.root}/history")
         self.activity = VersionedTable(spark, f"{self.root}/activity") if with_activity else None
 
     def initialise(self, stored: DataFrame) -> None:
         """Write version 0 from the stored history, once."""
         if not self.history.has_version(0):
-            self.history.commit(X.refresh_history(stored, None), 0)
+            self.history.commit_upsert(stored, 0)
         if self.activity is not None and not self.activity.has_version(0):
             self.activity.commit(X.transaction_activity(self.history.read(0)), 0)
 
     def _previous(self, number: int) -> int:
-        older = [v for v in self.history.versions() if v < number]
-        return max(older)
+        return max(v for v in self.history.versions() if v < number)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
         prev = self._previous(number)
         before = self.history.read(prev)
         if not self.history.has_version(number):
-            self.history.commit(X.refresh_history(before, batch.select(*TRANSACTIONS.fieldNames())), number)
+            self.history.commit_upsert(batch, number, base=prev)
         if self.activity is not None and not self.activity.has_version(number):
             after = self.history.read(number)
             ids = batch.select("txn_id").distinct()

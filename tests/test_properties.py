@@ -1,7 +1,6 @@
 """Properties of the history upsert, the streams and the jobs without a SQL statement."""
 
 import datetime as dt
-import os
 from collections import defaultdict
 
 import numpy as np
@@ -12,6 +11,7 @@ from fundrecon.operators import irr as IRR
 from fundrecon.operators import transactions as X
 from fundrecon.plans import inputs as I
 from fundrecon.plans import ledger, performance, reconciliation, streams, transactions
+from fundrecon.sources.chunked import ChunkedHistory
 from fundrecon.sources.tables import scan_table
 from fundrecon.streaming.history import HistoryStream
 from fundrecon.streaming.common import landed_files
@@ -42,12 +42,31 @@ def test_history_job_keeps_store_when_nothing_landed(spark, small_dir, tmp_path)
     scan_table(spark, small_dir, "txn_feed").limit(0).write.parquet(str(folder / "txn_feed.parquet"))
     store = str(tmp_path / "store")
     first = transactions.refresh_transaction_history(spark, str(folder), store_root=store)
-    n_versions = len(os.listdir(store))
+    versions = ChunkedHistory(spark, store).versions()
     again = transactions.refresh_transaction_history(spark, str(folder), store_root=store)
-    assert len(os.listdir(store)) == n_versions
+    assert ChunkedHistory(spark, store).versions() == versions == [0]
     assert _rows(first) == _rows(again)
 
 
+def test_chunked_upsert_rewrites_only_touched_chunks(spark, small_dir, tmp_path):
+    hist = scan_table(spark, small_dir, "txn_history")
+    feed = scan_table(spark, small_dir, "txn_feed")
+    store = ChunkedHistory(spark, str(tmp_path / "chunks"), chunk_ids=500)
+    store.commit_upsert(hist)
+    before = store.manifest()
+    assert len(before) > 3
+    store.commit_upsert(feed)
+    after = store.manifest()
+    touched = {r[0] for r in feed.select(F.expr("txn_id div 500")).distinct().collect()}
+    for k, path in after.items():
+        if k not in touched:
+            assert before[k] == path
+        else:
+            assert before.get(k) != path
+    assert _rows(store.read()) == _rows(X.refresh_history(hist, feed))
+    assert _rows(store.read(0)) == _rows(X.refresh_history(hist, None))
+
+
 def test_stream_restart_and_replay_change_nothing(spark, small_dir, tmp_path):
     root = str(tmp_path / "stream")
     first = _rows(streams.stream_transaction_history(spark, small_dir, root=root))
