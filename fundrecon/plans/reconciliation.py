@@ -186,7 +186,8 @@ def daily_reconciliation_run(
         version = history.commit_upsert(feed)
     current = history.read(version)
 
-    classified = classified_rows(spark, folder, as_of, history=current)
+    # both lists and the statistics read the classified rows: materialise them once
+    classified = classified_rows(spark, folder, as_of, history=current).checkpoint()
     lists = R.report_lists(classified)
     open_rows, closed_rows = R.split_open_closed(lists)
     reports = ReportStore(spark, f"{base}/reports")
