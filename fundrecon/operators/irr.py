@@ -2,8 +2,9 @@
 
 Flows are first summed per key and day in Spark (a map-side combined
 aggregate), so a key's group holds at most one row per calendar day however
-many transactions it has; keys without both a negative and a positive flow
-return no row.  Each partition, hash-partitioned and sorted by key, is then solved with
+many transactions it has (the day also records how many flows it merged
+and their signs); keys without both a negative and a positive flow return no
+row, and ``flows`` counts the individual flows.  Each partition, hash-partitioned and sorted by key, is then solved with
 ``mapInPandas``: per key the net present value is evaluated on a dense grid of
 rates in ``(-0.99, 10)``, every sign change is bracketed and refined by
 bisection, and the rate is reported only when exactly one root exists.
@@ -81,6 +82,9 @@ def _partition_solver(keys: list[str]):
             k = pdf[keys].to_numpy(dtype="int64")
             amounts = pdf["amount"].to_numpy(dtype="float64")
             days = pdf["day"].to_numpy(dtype="int64")
+            counts = pdf["n"].to_numpy(dtype="int64")
+            has_neg = pdf["has_neg"].to_numpy(dtype=bool)
+            has_pos = pdf["has_pos"].to_numpy(dtype=bool)
             change = _np.flatnonzero(_np.any(k[1:] != k[:-1], axis=1)) + 1
             starts = _np.concatenate([[0], change])
             ends = _np.concatenate([change, [len(pdf)]])
@@ -90,13 +94,12 @@ def _partition_solver(keys: list[str]):
                 tail = None
             rows = {c: [] for c in [*keys, "flows", "irr"]}
             for a, b in zip(starts, ends):
-                amt = amounts[a:b]
-                if not (_np.any(amt < 0) and _np.any(amt > 0)):
+                if not (has_neg[a:b].any() and has_pos[a:b].any()):
                     continue
                 for i, c in enumerate(keys):
                     rows[c].append(int(k[a, i]))
-                rows["flows"].append(int(b - a))
-                rate = solve_rate(amt, days[a:b])
+                rows["flows"].append(int(counts[a:b].sum()))
+                rate = solve_rate(amounts[a:b], days[a:b])
                 rows["irr"].append(_np.nan if rate is None else rate)
             return _pd.DataFrame(rows), tail
 
@@ -118,19 +121,38 @@ def _partition_solver(keys: list[str]):
 
 
 def daily_flows(flows: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum ``amount`` per key and ``flow_date``; the day becomes an integer day number."""
-    return flows.groupBy(*keys, "flow_date").agg(F.sum("amount").alias("amount")).select(
-        *keys, F.unix_date("flow_date").alias("day"), F.col("amount").cast("double").alias("amount")
+    """Per key and ``flow_date``: the summed amount, the number of flows and whether any
+    flow was negative or positive; the day becomes an integer day number."""
+    return flows.groupBy(*keys, "flow_date").agg(
+        F.sum("amount").alias("amount"),
+        F.count(F.lit(1)).alias("n"),
+        F.bool_or(F.col("amount") < 0).alias("has_neg"),
+        F.bool_or(F.col("amount") > 0).alias("has_pos"),
+    ).select(
+        *keys,
+        F.unix_date("flow_date").alias("day"),
+        F.col("amount").cast("double").alias("amount"),
+        "n",
+        "has_neg",
+        "has_pos",
     )
 
 
 def irr_by_key(flows: DataFrame, keys: list[str], key_types: str) -> DataFrame:
-    """``keys``, ``flows`` (distinct flow days) and ``irr`` per key with a negative and a positive flow."""
-    per_day = daily_flows(flows, keys)
+    """``keys``, ``flows`` (number of flows) and ``irr`` per key with a negative and a positive flow.
+
+    ``flows`` has ``keys``, ``flow_date`` and ``amount``, one row per cash flow.
+    """
+    return irr_of_daily(daily_flows(flows, keys), keys, key_types)
+
+
+def irr_of_daily(per_day: DataFrame, keys: list[str], key_types: str) -> DataFrame:
+    """:func:`irr_by_key` over flows already summed per key and day (see :func:`daily_flows`);
+    the same key and day may appear more than once."""
     # The solve is CPU-bound Python while its input is small, so adaptive
     # execution would merge it into very few tasks; an explicit partition
     # count (which it keeps) spreads the keys over every core.
-    spark = flows.sparkSession
+    spark = per_day.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     schema = f"{key_types}, flows bigint, irr double"
     ordered = per_day.repartition(parts, *keys).sortWithinPartitions(*keys, "day")

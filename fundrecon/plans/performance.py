@@ -41,16 +41,41 @@ def fund_irr(spark: SparkSession, folder: str, valuation_date: dt.date = I.AS_OF
     ensure_checkpoint_dir(spark)
     hist = I.current_history(spark, folder).filter(F.col("entity_id").isNotNull())
     per_owner_day = (
-        hist.groupBy("entity_id", "owner_id", "trade_date").agg(F.sum("value").alias("amount")).checkpoint()
+        hist.groupBy("entity_id", "owner_id", "trade_date")
+        .agg(
+            F.sum("value").alias("amount"),
+            F.count("value").alias("n"),
+            F.bool_or(F.col("value") < 0).alias("has_neg"),
+            F.bool_or(F.col("value") > 0).alias("has_pos"),
+        )
+        .checkpoint()
     )
     owners = per_owner_day.groupBy("entity_id").agg(F.count_distinct("owner_id").alias("owners"))
-    tx = per_owner_day.filter(F.col("amount").isNotNull()).select(
-        "entity_id", F.col("trade_date").alias("flow_date"), "amount"
+    tx = (
+        per_owner_day.filter(F.col("n") > 0)
+        .groupBy("entity_id", F.col("trade_date").alias("flow_date"))
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.sum("n").alias("n"),
+            F.bool_or("has_neg").alias("has_neg"),
+            F.bool_or("has_pos").alias("has_pos"),
+        )
     )
     h = I.latest_holdings(spark, folder).filter(F.col("entity_id").isNotNull())
-    nav = h.groupBy("entity_id").agg(F.sum("market_value").alias("amount")).filter(F.col("amount").isNotNull())
-    flows = tx.unionByName(nav.select("entity_id", F.lit(valuation_date).alias("flow_date"), "amount"))
-    rates = IRR.irr_by_key(flows, ["entity_id"], "entity_id bigint")
+    nav = IRR.daily_flows(
+        h.groupBy("entity_id").agg(F.sum("market_value").alias("amount")).filter(F.col("amount").isNotNull())
+        .select("entity_id", F.lit(valuation_date).alias("flow_date"), "amount"),
+        ["entity_id"],
+    )
+    flows = tx.select(
+        "entity_id",
+        F.unix_date("flow_date").alias("day"),
+        F.col("amount").cast("double").alias("amount"),
+        "n",
+        "has_neg",
+        "has_pos",
+    ).unionByName(nav)
+    rates = IRR.irr_of_daily(flows, ["entity_id"], "entity_id bigint")
     return rates.join(owners, "entity_id", "left").select(
         "entity_id", F.coalesce("owners", F.lit(0)).alias("owners"), "irr"
     )

@@ -129,20 +129,25 @@ def test_irr_solver_against_known_rates():
 def test_position_irr_brute_force(spark, small_dir):
     got = {(r.owner_id, r.entity_id): r for r in performance.position_irr(spark, small_dir).collect()}
     hist = I.current_history(spark, small_dir).filter("value IS NOT NULL AND owner_id IS NOT NULL AND entity_id IS NOT NULL")
-    flows = defaultdict(lambda: defaultdict(float))
+    flows = defaultdict(list)
     for r in hist.select("owner_id", "entity_id", "trade_date", "value").collect():
-        flows[(r[0], r[1])][r[2]] += float(r[3])
+        flows[(r[0], r[1])].append((r[2], float(r[3])))
     for r in I.latest_holdings(spark, small_dir).filter("owner_id IS NOT NULL AND entity_id IS NOT NULL").groupBy(
         "owner_id", "entity_id"
     ).agg(F.sum("market_value").alias("v")).collect():
         if r.v is not None:
-            flows[(r[0], r[1])][dt.date(2026, 12, 31)] += float(r.v)
+            flows[(r[0], r[1])].append((dt.date(2026, 12, 31), float(r.v)))
     checked = 0
-    for key, per_day in flows.items():
-        amounts = np.array(list(per_day.values()))
-        if not (np.any(amounts < 0) and np.any(amounts > 0)):
+    for key, items in flows.items():
+        raw = np.array([a for _, a in items])
+        if not (np.any(raw < 0) and np.any(raw > 0)):
             assert key not in got
             continue
+        assert got[key].flows == len(items)
+        per_day = defaultdict(float)
+        for d, a in items:
+            per_day[d] += a
+        amounts = np.array(list(per_day.values()))
         days = np.array([d.toordinal() for d in per_day])
         rate = got[key].irr
         if rate is not None:
