@@ -285,3 +285,67 @@ def test_anomaly_rules_brute_force(spark, small_dir):
     assert got["stale_trade"] == want_stale
     assert got["posted_before_trade"] == want_early
     assert got["return_before_first_call"] == want_return
+
+
+def test_count_streams_restart_without_double_counting(spark, small_dir, tmp_path):
+    for job in (streams.stream_daily_posting_counts, streams.stream_new_transaction_ids, streams.stream_holdings_documents):
+        root = str(tmp_path / job.__name__)
+        first = _rows(job(spark, small_dir, root=root))
+        again = _rows(job(spark, small_dir, root=root))
+        assert first == again and len(first) > 0
+
+
+def test_new_ids_independent_of_arrival_order(spark, small_dir, tmp_path):
+    from fundrecon.streaming import counts as C
+
+    feed = scan_table(spark, small_dir, "txn_feed")
+    landing = tmp_path / "landing"
+    # newest extract lands first
+    for i, b in enumerate(sorted((r[0] for r in feed.select("batch_seq").distinct().collect()), reverse=True)):
+        feed.filter(F.col("batch_seq") == b).coalesce(1).write.parquet(str(landing / f"n={i:04d}"))
+    history = scan_table(spark, small_dir, "txn_history")
+    got = C.run_new_ids(spark, str(landing / "*"), history, str(tmp_path / "state"), max_files=3)
+    want = streams.stream_new_transaction_ids(spark, small_dir, root=str(tmp_path / "whole"))
+    assert _rows(got) == _rows(want)
+
+
+def test_pending_fund_matches_brute_force(spark, small_dir):
+    from fundrecon.functions.unicode import fund_name_key
+    from fundrecon.plans import checks
+
+    pending = defaultdict(int)
+    for r in I.conformed_ledger(spark, small_dir).filter("pending").select("investment").collect():
+        if r.investment is not None and fund_name_key(r.investment) != "":
+            pending[fund_name_key(r.investment)] += 1
+    holders = defaultdict(set)
+    for r in I.latest_holdings(spark, small_dir).select("security_name", "owner_id", "entity_id").collect():
+        if r.entity_id is None or r.security_name is None:
+            continue
+        form = fund_name_key(r.security_name)
+        if form in pending:
+            holders[(form, r.entity_id)]
+            if r.owner_id is not None:
+                holders[(form, r.entity_id)].add(r.owner_id)
+    want = sorted((f, e, pending[f], len(o)) for (f, e), o in holders.items())
+    got = sorted(tuple(r) for r in checks.pending_fund_matches(spark, small_dir).collect())
+    assert got == want
+
+
+def test_fund_irr_counts_and_eligibility(spark, small_dir):
+    got = {r.entity_id: r for r in performance.fund_irr(spark, small_dir).collect()}
+    hist = I.current_history(spark, small_dir).filter("entity_id IS NOT NULL").collect()
+    owners, signs = defaultdict(set), defaultdict(set)
+    for r in hist:
+        if r.owner_id is not None:
+            owners[r.entity_id].add(r.owner_id)
+        if r.value is not None and r.value != 0:
+            signs[r.entity_id].add(r.value > 0)
+    for r in I.latest_holdings(spark, small_dir).filter("entity_id IS NOT NULL").groupBy("entity_id").agg(
+        F.sum("market_value").alias("v")
+    ).collect():
+        if r.v is not None and r.v != 0:
+            signs[r.entity_id].add(r.v > 0)
+    eligible = {e for e, s in signs.items() if s == {True, False}}
+    assert set(got) == eligible
+    for e in eligible:
+        assert got[e].owners == len(owners[e])
