@@ -198,3 +198,97 @@ def daily_reconciliation_run(
     stats_store = VersionedTable(spark, f"{base}/stats")
     stats_store.commit(stats)
     return stats_store.read()
+
+
+def _report_sql(final: str) -> str:
+    from fundrecon.plans.sql_common import HISTORY_CTE, activity_cte, is_false_sql, trim_sql
+
+    def low(c: str) -> str:
+        return f"lower({trim_sql(c)})"
+
+    no_ids = "(m.owner_id IS NULL AND m.entity_id IS NULL)"
+    reason_flags = (
+        f"bool_or({is_false_sql('trade_executed')}) AS ne, bool_or({is_false_sql('received')}) AS nr, "
+        f"bool_or({is_false_sql('fully_funded')}) AS nf, true AS hit"
+    )
+    return f"""WITH {HISTORY_CTE}, {activity_cte()}, {_METRICS_CTE},
+m AS (
+  SELECT fg.*, a.last_buy_date, a.last_sell_date, a.transfer_marker,
+    coalesce(si.subscription_date, sn.subscription_date) AS subscription_date
+  FROM figures fg
+  LEFT JOIN activity a ON fg.owner_id = a.owner_id AND fg.entity_id = a.entity_id
+  LEFT JOIN (SELECT * FROM subscriptions WHERE owner_id IS NOT NULL) si
+    ON fg.owner_id = si.owner_id AND fg.entity_id = si.entity_id
+  LEFT JOIN (SELECT * FROM subscriptions WHERE owner_id IS NULL) sn
+    ON fg.owner_name = sn.owner_name AND fg.instrument IS NOT DISTINCT FROM sn.investment
+),
+p AS (
+  SELECT m.sheet, m.row_seq, m.owner_id, m.entity_id, m.owner_name, m.owner_code, m.legal_entity, m.advisor,
+    CASE WHEN {trim_sql('m.account')} IS NULL OR {trim_sql('m.account')} IN ('nan', 'None') THEN ''
+         ELSE {trim_sql('m.account')} END AS account,
+    CASE WHEN {no_ids} AND (m.instrument IS NULL OR {trim_sql('m.instrument')} = '' OR m.instrument = 'nan')
+         THEN m.investment ELSE m.instrument END AS instrument,
+    m.instruction_date, m.original_commitment, m.is_open, m.last_buy_date, m.last_sell_date, m.transfer_marker,
+    m.subscription_date,
+    greatest(m.last_trade_date, m.last_buy_date, m.last_sell_date) AS row_trade,
+    CASE WHEN {no_ids} THEN coalesce(m.total_contributions, 0) ELSE m.total_contributions END AS total_contributions,
+    CAST(CASE WHEN {no_ids} THEN coalesce(m.unfunded_capital, 0) ELSE m.unfunded_capital END AS DECIMAL(18,2))
+      AS unfunded_capital,
+    CASE WHEN {no_ids} THEN coalesce(m.capital_returned, 0) ELSE m.capital_returned END AS capital_returned,
+    CAST(CASE WHEN {no_ids} THEN coalesce(m.market_value, 0) ELSE m.market_value END AS DECIMAL(18,2)) AS market_value
+  FROM m
+),
+rec AS (SELECT account, instrument, max(instruction_date) AS lid, max(row_trade) AS ltd FROM p GROUP BY ALL),
+prop AS (SELECT owner_name, instrument, bool_or(is_open) AS g FROM p
+         WHERE owner_name IS NOT NULL AND instrument IS NOT NULL GROUP BY ALL),
+c AS (
+  SELECT p.*, rec.lid AS last_instruction_date, rec.ltd AS last_trade_date, prop.g AS final_open,
+    CASE WHEN p.transfer_marker > 0 THEN 'No' ELSE 'Yes' END AS has_all_transactions,
+    coalesce(prop.g, true) AS examined,
+    (p.account <> '' AND (p.instrument IS NULL OR p.instrument <> '')) AS by_account
+  FROM p
+  LEFT JOIN rec ON p.account = rec.account AND p.instrument = rec.instrument
+  LEFT JOIN prop ON p.owner_name = prop.owner_name AND p.instrument = prop.instrument
+),
+acct AS (SELECT {low('account')} AS k1, {low('instrument_match')} AS k2, {reason_flags} FROM ledger GROUP BY ALL),
+own AS (SELECT {low('owner_name')} AS k1, {low('instrument_match')} AS k2, {reason_flags} FROM ledger GROUP BY ALL),
+j AS (
+  SELECT c.*, coalesce(a.hit, o.hit, false) AS hit, coalesce(a.ne, o.ne, false) AS ne,
+    coalesce(a.nr, o.nr, false) AS nr, coalesce(a.nf, o.nf, false) AS nf
+  FROM c
+  LEFT JOIN acct a ON c.examined AND c.by_account AND {low('c.account')} = a.k1
+    AND {low('c.instrument')} IS NOT DISTINCT FROM a.k2
+  LEFT JOIN own o ON c.examined AND NOT c.by_account AND {low('c.owner_name')} IS NOT DISTINCT FROM o.k1
+    AND {low('c.instrument')} IS NOT DISTINCT FROM o.k2
+)
+{final}"""
+
+
+def _fmt(c: str) -> str:
+    return f"coalesce(strftime({c}, '%m/%d/%Y'), '')"
+
+
+_REPORT_ROWS = f"""SELECT CASE WHEN final_open THEN 'open' ELSE 'closed' END AS status,
+  owner_name, owner_code, legal_entity, advisor, account, instrument,
+  CASE WHEN NOT final_open THEN NULL WHEN NOT hit THEN '' WHEN ne THEN 'In Buy Process'
+       WHEN nr THEN 'Not Received' WHEN nf THEN 'Unfunded Capital' ELSE '' END AS open_reason,
+  has_all_transactions, {_fmt('last_instruction_date')} AS last_instruction_date,
+  {_fmt('last_trade_date')} AS last_trade_date, {_fmt('subscription_date')} AS subscription_date,
+  original_commitment, total_contributions, unfunded_capital, capital_returned, market_value,
+  {_fmt('last_buy_date')} AS last_buy_date, {_fmt('last_sell_date')} AS last_sell_date, sheet, row_seq
+FROM j WHERE final_open IS NOT NULL"""
+
+_REASON_STATS = """SELECT count(*) FILTER (WHERE examined) AS examined,
+  count(*) FILTER (WHERE examined AND NOT hit) AS no_match,
+  count(*) FILTER (WHERE examined AND hit AND ne) AS in_buy_process,
+  count(*) FILTER (WHERE examined AND hit AND NOT ne AND nr) AS not_received,
+  count(*) FILTER (WHERE examined AND hit AND NOT ne AND NOT nr AND nf) AS unfunded_capital,
+  count(*) FILTER (WHERE examined AND hit AND NOT ne AND NOT nr AND NOT nf) AS no_reason,
+  count(*) FILTER (WHERE final_open) AS open_rows,
+  count(*) FILTER (WHERE NOT final_open) AS closed_rows,
+  count(*) FILTER (WHERE final_open IS NULL) AS unassigned
+FROM j"""
+
+# The report and its statistics restated in plain SQL (row grain).
+POSITION_REPORT_SQL = _report_sql(_REPORT_ROWS)
+OPEN_REASON_STATS_SQL = _report_sql(_REASON_STATS)
