@@ -203,3 +203,12 @@ def test_funding_model_scores_every_open_row(spark, small_dir):
     ledger = I.conformed_ledger(spark, small_dir)
     assert scored.count() == ledger.filter(is_false("fully_funded")).count()
     assert scored.filter(~F.col("completion_probability").between(0.0, 1.0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "job", [P.capital_call_forecast, P.commitment_pacing_projection, P.funding_completion_model], ids=lambda f: f.__name__
+)
+def test_forecast_plans_stay_in_the_jvm(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+        assert bad not in plan
