@@ -34,9 +34,8 @@ def _platform_positions(spark: SparkSession, folder: str, as_of: dt.date) -> Dat
     )
 
 
-def _received_commitments(ledger: DataFrame) -> DataFrame:
-    rows = L.consolidate_positions(ledger)
-    return rows.filter(F.col("group_kind") == "received").select(
+def _received_commitments(consolidated: DataFrame) -> DataFrame:
+    return consolidated.filter(F.col("group_kind") == "received").select(
         *POSITION,
         F.when(F.col("original_commitment") > 0, F.col("original_commitment").cast("double")).alias("ledger_commitment"),
         F.coalesce("approval_date", "instruction_date").alias("subscribed"),
@@ -46,12 +45,18 @@ def _received_commitments(ledger: DataFrame) -> DataFrame:
 def _position_commitments(spark: SparkSession, folder: str, ledger: DataFrame, as_of: dt.date) -> DataFrame:
     """Commitment per identified position: the platform's total, else the ledger's Buy and New Pos rows."""
     platform = _platform_positions(spark, folder, as_of)
-    led = _received_commitments(ledger)
+    led = _received_commitments(L.consolidate_positions(ledger))
     return platform.join(led, POSITION, "full").select(
         *POSITION, F.coalesce("platform_commitment", "ledger_commitment").alias("commitment")
     )
 
 
+def _ledger(spark: SparkSession, folder: str) -> DataFrame:
+    # the typed ledger feeds several branches; a sheet is small, so write it once
+    ensure_checkpoint_dir(spark)
+    return I.conformed_ledger(spark, folder).checkpoint()
+
+
 def _open_positions(ledger: DataFrame) -> DataFrame:
     return L.open_flags(ledger).filter(
         F.col("is_open") & F.col("owner_id").isNotNull() & F.col("entity_id").isNotNull()
@@ -66,7 +71,7 @@ def capital_call_forecast(spark: SparkSession, folder: str, as_of: dt.date = I.A
     factor scale it, each weighted by the quarters observed.  Open positions
     without calls yet start at age zero with their full commitment unfunded.
     """
-    ledger = I.conformed_ledger(spark, folder)
+    ledger = _ledger(spark, folder)
     quarterly = FC.quarterly_calls(I.current_history(spark, folder))
     commitments = _position_commitments(spark, folder, ledger, as_of)
     return FC.call_forecast(quarterly, commitments, FC.next_quarter(as_of), targets=_open_positions(ledger))
@@ -83,7 +88,7 @@ def capital_call_backtest(
     """
     if holdout_quarter is None:
         holdout_quarter = FC.quarter_of(as_of)
-    ledger = I.conformed_ledger(spark, folder)
+    ledger = _ledger(spark, folder)
     quarterly = FC.quarterly_calls(I.current_history(spark, folder))
     ensure_checkpoint_dir(spark)
     quarterly = quarterly.checkpoint()
@@ -100,12 +105,13 @@ def _pacing_inputs(spark: SparkSession, folder: str, first_quarter: dt.date, as_
     first call, else their subscription.  Pending commitments are projected
     from their full commitment at age zero.
     """
-    ledger = I.conformed_ledger(spark, folder)
+    ledger = _ledger(spark, folder)
     hist_calls = FC.quarterly_calls(I.current_history(spark, folder)).groupBy(*POSITION).agg(
         F.sum("called").alias("history_called"), F.min("quarter").alias("first_call")
     )
+    consolidated = L.consolidate_positions(ledger)
     received = (
-        _received_commitments(ledger)
+        _received_commitments(consolidated)
         .join(_open_positions(ledger), POSITION, "inner")
         .join(_platform_positions(spark, folder, as_of), POSITION, "left")
         .join(hist_calls, POSITION, "left")
@@ -121,7 +127,7 @@ def _pacing_inputs(spark: SparkSession, folder: str, first_quarter: dt.date, as_
         F.coalesce("platform_value", F.lit(0.0)).alias("nav"),
         F.coalesce(F.months_between(F.lit(first_quarter), start) / 12, F.lit(0.0)).alias("age_years"),
     )
-    pending = L.consolidate_positions(ledger).filter(F.col("group_kind") == "pending").select(
+    pending = consolidated.filter(F.col("group_kind") == "pending").select(
         "group_kind",
         *POSITION,
         "owner_name",
