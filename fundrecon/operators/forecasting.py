@@ -131,29 +131,11 @@ def call_forecast(
     with nothing paid in.
     """
     last = _add_quarters(forecast_quarter, -1)
-    panel = call_panel(quarterly.filter(F.col("quarter") < F.lit(forecast_quarter)), commitments, last, max_age)
-    ensure_checkpoint_dir(panel.sparkSession)
-    panel = panel.withColumn(
-        "exposure", F.col("commitment") if basis == "commitment" else F.col("unfunded_start")
-    ).checkpoint()
-    curve = age_curve(panel)
-    expected = panel.filter(F.col("exposure") > 0).join(F.broadcast(curve), "age_bucket", "left").withColumn(
-        "_exp", F.coalesce(F.col("base_rate"), F.lit(0.0)) * F.col("exposure")
-    )
-    funds = expected.groupBy("entity_id").agg(
-        _credibility(F.sum("called"), F.sum("_exp"), F.count(F.lit(1)), fund_weight).alias("fund_factor")
-    )
-    with_fund = expected.join(funds, "entity_id", "left")
-    positions = with_fund.groupBy(*POSITION).agg(
-        _credibility(
-            F.sum("called"), F.sum(F.col("_exp") * F.col("fund_factor")), F.count(F.lit(1)), position_weight
-        ).alias("position_factor")
-    )
-    state = panel.groupBy(*POSITION).agg(
-        F.min("first_quarter").alias("first_quarter"),
-        F.first("commitment", ignorenulls=True).alias("commitment"),
-        F.sum("called").alias("paid_in"),
-    )
+    past = quarterly.filter(F.col("quarter") < F.lit(forecast_quarter))
+    if basis == "commitment":
+        curve, funds, positions, state = _fit_on_commitment(past, commitments, last, max_age, fund_weight, position_weight)
+    else:
+        curve, funds, positions, state = _fit_on_unfunded(past, commitments, last, max_age, fund_weight, position_weight)
     if targets is not None:
         c = commitments.select(*POSITION, F.col("commitment").alias("_c"))
         state = (
@@ -175,7 +157,10 @@ def call_forecast(
         .join(funds, "entity_id", "left")
         .join(positions, POSITION, "left")
     )
-    unfunded = F.greatest(F.col("commitment") - F.col("paid_in"), F.lit(0.0))
+    # greatest() skips nulls: keep the unfunded amount null when the commitment is
+    unfunded = F.when(
+        F.col("commitment").isNotNull(), F.greatest(F.col("commitment") - F.col("paid_in"), F.lit(0.0))
+    )
     exposure = F.col("commitment") if basis == "commitment" else unfunded
     rate = F.least(
         F.coalesce("base_rate", F.lit(0.0)) * F.coalesce("fund_factor", F.lit(1.0)) * F.coalesce("position_factor", F.lit(1.0)),
@@ -195,6 +180,120 @@ def call_forecast(
     )
 
 
+def _fit_on_unfunded(quarterly, commitments, last, max_age, fund_weight, position_weight):
+    """Curve, fund factors, position factors and state from the dense position x quarter panel."""
+    panel = call_panel(quarterly, commitments, last, max_age)
+    ensure_checkpoint_dir(panel.sparkSession)
+    panel = panel.withColumn("exposure", F.col("unfunded_start")).checkpoint()
+    curve = age_curve(panel)
+    expected = panel.filter(F.col("exposure") > 0).join(F.broadcast(curve), "age_bucket", "left").withColumn(
+        "_exp", F.coalesce(F.col("base_rate"), F.lit(0.0)) * F.col("exposure")
+    )
+    funds = expected.groupBy("entity_id").agg(
+        _credibility(F.sum("called"), F.sum("_exp"), F.count(F.lit(1)), fund_weight).alias("fund_factor")
+    )
+    with_fund = expected.join(funds, "entity_id", "left")
+    positions = with_fund.groupBy(*POSITION).agg(
+        _credibility(
+            F.sum("called"), F.sum(F.col("_exp") * F.col("fund_factor")), F.count(F.lit(1)), position_weight
+        ).alias("position_factor")
+    )
+    state = panel.groupBy(*POSITION).agg(
+        F.min("first_quarter").alias("first_quarter"),
+        F.first("commitment", ignorenulls=True).alias("commitment"),
+        F.sum("called").alias("paid_in"),
+    )
+    return curve, funds, positions, state
+
+
+def _fit_on_commitment(quarterly, commitments, last, max_age, fund_weight, position_weight):
+    """The same fit when the exposure is the commitment, without a dense panel.
+
+    A position first called in quarter f with commitment c is exposed with c at
+    every age 0..A (A = quarters from f to ``last``), the ages from
+    ``max_age`` on sharing the last bucket.  So the curve's denominators come
+    from positions grouped by their capped span (at most ``max_age + 1``
+    groups, each spread over its ages: at most ``(max_age + 1) ** 2`` rows),
+    and a position's expected calls are ``c * S(A)`` with ``S`` the cumulative
+    curve.  Only the call rows themselves are joined to their position's first
+    quarter, for the curve's numerators.  Everything else is one row per
+    position.
+    """
+    m = max_age
+    q = quarterly.filter(F.col("quarter") <= F.lit(last))
+    pos = (
+        q.groupBy(*POSITION)
+        .agg(F.min("quarter").alias("first_quarter"), F.sum("called").alias("paid_in"))
+        .join(commitments, POSITION, "left")
+        .withColumn("_span", (F.months_between(F.lit(last), "first_quarter") / 3).cast("int"))
+    )
+    ensure_checkpoint_dir(pos.sparkSession)
+    pos = pos.checkpoint()
+    exposed = pos.filter(F.col("commitment") > 0)
+    age = (F.months_between("quarter", "first_quarter") / 3).cast("int")
+    num = (
+        q.join(exposed.select(*POSITION, "first_quarter"), POSITION, "inner")
+        .groupBy(F.least(age, F.lit(m)).alias("age_bucket"))
+        .agg(F.sum("called").alias("_num"))
+    )
+    beyond = F.greatest(F.col("_span") - F.lit(m - 1), F.lit(0))
+    spans = exposed.groupBy(F.least(F.col("_span"), F.lit(m)).alias("_k")).agg(
+        F.sum("commitment").alias("_c"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.col("commitment") * beyond).alias("_cm"),
+        F.sum(beyond).alias("_nm"),
+    )
+    last_bucket = F.col("age_bucket") == F.lit(m)
+    den = (
+        spans.select("*", F.explode(F.sequence(F.lit(0), F.col("_k"))).alias("age_bucket"))
+        .groupBy("age_bucket")
+        .agg(
+            F.sum(F.when(last_bucket, F.col("_cm")).otherwise(F.col("_c"))).alias("_den"),
+            F.sum(F.when(last_bucket, F.col("_nm")).otherwise(F.col("_n"))).alias("curve_quarters"),
+        )
+        .filter(F.col("_den") > 0)
+    )
+    curve = den.join(num, "age_bucket", "left").select(
+        "age_bucket",
+        F.least(F.greatest(F.coalesce("_num", F.lit(0.0)) / F.col("_den"), F.lit(0.0)), F.lit(1.0)).alias("base_rate"),
+        "curve_quarters",
+    )
+    # cumulative curve cum(a) = sum of base_rate over buckets 0..a, each row also
+    # carrying the last bucket's rate; at most (max_age + 1) ** 2 rows before grouping
+    b = F.col("age_bucket")
+    cum = (
+        curve.select(b, "base_rate", F.explode(F.sequence(F.lit(0), F.lit(m))).alias("_a"))
+        .groupBy("_a")
+        .agg(
+            F.sum(F.when(b <= F.col("_a"), F.col("base_rate")).otherwise(F.lit(0.0))).alias("_cum"),
+            F.max(F.when(b == F.lit(m), F.col("base_rate"))).alias("_top"),
+        )
+    )
+    span = F.col("_span")
+    # S(A) = cum(min(A, m)) + rate(m) * max(A - m, 0): ages from m on all use the last bucket
+    with_s = (
+        exposed.join(F.broadcast(cum), F.least(span, F.lit(m)) == F.col("_a"), "left")
+        .withColumn(
+            "_s",
+            F.coalesce(F.col("_cum"), F.lit(0.0))
+            + F.coalesce(F.col("_top"), F.lit(0.0)) * F.greatest(span - F.lit(m), F.lit(0)),
+        )
+        .withColumn("_exp", F.col("commitment") * F.col("_s"))
+        .withColumn("_quarters", span + 1)
+    )
+    funds = with_s.groupBy("entity_id").agg(
+        _credibility(F.sum("paid_in"), F.sum("_exp"), F.sum("_quarters"), fund_weight).alias("fund_factor")
+    )
+    positions = with_s.join(funds, "entity_id", "left").select(
+        *POSITION,
+        _credibility(
+            F.col("paid_in"), F.col("_exp") * F.col("fund_factor"), F.col("_quarters"), position_weight
+        ).alias("position_factor"),
+    )
+    state = pos.select(*POSITION, "first_quarter", "commitment", "paid_in")
+    return curve, funds, positions, state
+
+
 def _add_quarters(d: dt.date, n: int) -> dt.date:
     m = d.year * 12 + (d.month - 1) + 3 * n
     return dt.date(m // 12, m % 12 + 1, 1)

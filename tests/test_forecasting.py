@@ -20,21 +20,25 @@ def _quarters_between(a: dt.date, b: dt.date) -> int:
     return (b.year - a.year) * 4 + (b.month - a.month) // 3
 
 
-def _model_forecast(calls, commitments, fq, max_age, kf, kp, targets=None):
+def _model_forecast(calls, commitments, fq, max_age, kf, kp, targets=None, basis="commitment"):
     """The call forecast written out in plain Python."""
     last = FC._add_quarters(fq, -1)
     calls = {k: v for k, v in calls.items() if k[2] < fq}
     first = {}
     for (o, e, q) in calls:
         first[(o, e)] = min(first.get((o, e), q), q)
-    panel = []
+    panel, paid_in = [], {}
     for pos, q0 in first.items():
         paid = 0.0
         for i in range(_quarters_between(q0, last) + 1):
             q = FC._add_quarters(q0, i)
             c = calls.get((*pos, q), 0.0)
-            panel.append((pos, min(i, max_age), commitments.get(pos), c))
+            com = commitments.get(pos)
+            if basis == "unfunded" and com is not None:
+                com = max(com - paid, 0.0)
+            panel.append((pos, min(i, max_age), com, c))
             paid += c
+        paid_in[pos] = paid
     num, den = defaultdict(float), defaultdict(float)
     for pos, age, com, c in panel:
         if com is not None and com > 0:
@@ -67,6 +71,8 @@ def _model_forecast(calls, commitments, fq, max_age, kf, kp, targets=None):
         q0 = first.get(pos, fq)
         age = min(_quarters_between(q0, fq), max_age)
         com = commitments.get(pos)
+        if basis == "unfunded" and com is not None:
+            com = max(com - paid_in.get(pos, 0.0), 0.0)
         r = min(rate.get(age, 0.0) * ff.get(pos[1], 1.0) * pf.get(pos, 1.0), 1.0)
         out[pos] = None if com is None else r * com
     return out
@@ -96,15 +102,18 @@ def _frames(spark):
     return quarterly, commitments
 
 
+@pytest.mark.parametrize("basis", ["commitment", "unfunded"])
 @pytest.mark.parametrize("targets", [None, [(1, 10), (4, 20), (6, 20), (7, 30)]])
-def test_call_forecast_matches_plain_python(spark, targets):
+def test_call_forecast_matches_plain_python(spark, targets, basis):
     quarterly, commitments = _frames(spark)
     t = None if targets is None else spark.createDataFrame(targets, "owner_id bigint, entity_id bigint")
     got = {
         (r.owner_id, r.entity_id): r.forecast_call
-        for r in FC.call_forecast(quarterly, commitments, Q[4], max_age=3, fund_weight=2.0, position_weight=1.5, targets=t).collect()
+        for r in FC.call_forecast(
+            quarterly, commitments, Q[4], max_age=3, fund_weight=2.0, position_weight=1.5, targets=t, basis=basis
+        ).collect()
     }
-    want = _model_forecast(CALLS, COMMITMENTS, Q[4], 3, 2.0, 1.5, targets)
+    want = _model_forecast(CALLS, COMMITMENTS, Q[4], 3, 2.0, 1.5, targets, basis)
     assert set(got) == set(want)
     for k, v in want.items():
         assert (got[k] is None) == (v is None), k
