@@ -119,16 +119,17 @@ def flatten_holdings(docs: DataFrame, drop_last: bool = True, keep: list[str] |
 
 
 def newest_snapshot(docs: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
-    """Result documents of the newest snapshot date within ``[as_of - days, as_of]``.
+    """Documents of the newest snapshot date within ``[as_of - days, as_of]`` that holds a result.
 
-    The newest date is a one-row aggregate joined back (broadcast: one row).
+    Only the date probe parses the bodies (a one-row aggregate, broadcast back);
+    the documents returned are unparsed and of every kind, so a following
+    :func:`flatten_holdings` parses each body once more and keeps the results.
     """
     lo, hi = F.date_sub(F.lit(as_of), days), F.lit(as_of)
     window = docs.filter(F.col("snapshot_date").between(lo, hi))
-    results = parse_bodies(window).filter(F.col("kind") == "result")
-    newest = results.agg(F.max("snapshot_date").alias("_newest"))
+    newest = parse_bodies(window).filter(F.col("kind") == "result").agg(F.max("snapshot_date").alias("_newest"))
     return (
-        results.join(F.broadcast(newest), F.col("snapshot_date") == F.col("_newest"), "inner")
+        window.join(F.broadcast(newest), F.col("snapshot_date") == F.col("_newest"), "inner")
         .select(*docs.columns)
     )
 
