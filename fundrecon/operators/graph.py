@@ -3,11 +3,12 @@
 Rows are linked through key values (an owner ID, an account, a household
 code).  Instead of emitting every pair of rows sharing a key, each row is
 linked to the smallest row of each of its keys (a star per key), which keeps
-the edge list linear in the rows.  Components are then found by min-label
-propagation with pointer jumping: each round takes, per node, the minimum
-label over its edges and then replaces each label by its label's label.
-Lineage is cut with reliable checkpoints into the session's checkpoint
-folder, so a lost executor recomputes one round, not the whole loop.
+the edge list linear in the rows.  Components are then found over a forest of
+parents: each round hooks a node's parent under the smallest grandparent among
+the node's neighbours and shortens every path, so the number of rounds grows
+with the logarithm of the longest chain.  Lineage is cut with reliable
+checkpoints into the session's checkpoint folder, so a lost executor
+recomputes one round, not the whole loop.
 """
 
 from __future__ import annotations
@@ -29,33 +30,35 @@ def star_edges(memberships: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _with_grandparents(parents: DataFrame) -> DataFrame:
+    """``(node, parent)`` with each parent's own parent; shared parents are looked up once."""
+    used = parents.select(F.col("parent").alias("node")).distinct()
+    above = parents.join(used, "node").select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+    return parents.join(above, "parent").select("node", "parent", "grandparent")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node; the component is its smallest node.
 
-    ``nodes`` has a ``node`` column of longs; ``edges`` has ``src`` and ``dst``.
+    ``nodes`` has a ``node`` column of distinct longs; ``edges`` has ``src`` and ``dst``, both among
+    the nodes.  Runs until a round changes nothing, whatever the shape of the graph.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        # smallest label among each node's neighbours and itself
-        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        merged = labels.unionByName(incoming).groupBy("node").agg(F.min("label").alias("label"))
-        # pointer jumping: follow the label one step
-        hop = merged.alias("m").join(
-            merged.select(F.col("node").alias("_n"), F.col("label").alias("_l")).alias("h"),
-            F.col("m.label") == F.col("h._n"),
-            "left",
-        )
-        nxt = hop.select("node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label"))
-        nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
-        )
+    both = both.filter("src <> dst").distinct().checkpoint()
+    linked = both.select(F.col("src").alias("node")).distinct()
+    forest = linked.select("node", F.col("node").alias("parent"), F.col("node").alias("grandparent")).checkpoint()
+    while True:
+        near = both.join(forest.select(F.col("node").alias("dst"), "grandparent"), "dst")
+        near = near.groupBy(F.col("src").alias("node")).agg(F.min("grandparent").alias("near"))
+        offers = forest.join(near, "node").select("node", "parent", F.least("near", "grandparent").alias("offer"))
+        hooked = offers.select("node", "offer").unionByName(offers.select(F.col("parent").alias("node"), "offer"))
+        parents = hooked.groupBy("node").agg(F.min("offer").alias("parent")).checkpoint()
+        following = _with_grandparents(parents).checkpoint()
+        before = forest.select("node", F.col("parent").alias("_p"), F.col("grandparent").alias("_g"))
+        changed = following.join(before, "node").filter("parent <> _p or grandparent <> _g")
+        forest = following
         if changed.isEmpty():
-            return nxt.withColumnRenamed("label", "component")
-        labels = nxt
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+            break
+    found = forest.select("node", F.col("parent").alias("component"))
+    return nodes.select("node").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
