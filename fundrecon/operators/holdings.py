@@ -2,8 +2,8 @@
 
 A result body is ``{"meta": ..., "data": {"attributes": {"total":
 {"children": [...]}}}}``; job-status bodies and truncated text sit between
-results.  Bodies are parsed once with a declared schema (``from_json``), so
-the work is a narrow map over documents with no shuffle.
+results.  Bodies are classified and parsed in place, so the work is a narrow
+map over documents with no shuffle.
 """
 
 from __future__ import annotations
@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 from fundrecon.functions import parse_id
 from fundrecon.schemas import MONEY
 
-_BODY_SCHEMA = (
-    "meta string, "
-    "data struct<type string, attributes struct<status string, total struct<children array<map<string,string>>>>>, "
-    "_corrupt_record string"
-)
+_CHILDREN_SCHEMA = "data struct<attributes struct<total struct<children array<string>>>>"
+# Stands behind the body when it is read, so text after a complete document shows.
+_END = "end of body"
 
 # Money fields of a child's ``columns`` object and the names we give them.
 MONEY_FIELDS = [
@@ -42,16 +40,31 @@ HOLDING_COLUMNS = (
 
 
 def parse_bodies(docs: DataFrame) -> DataFrame:
-    """Add ``_j`` (the parsed body) and ``kind``: result, status, unparseable or other."""
-    j = F.from_json("body", _BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = docs.withColumn("_j", j)
+    """Add ``kind`` (result, status, unparseable or other), ``job_status`` and ``_children``.
+
+    Whether the body is JSON and which keys it has is read from the untyped
+    document, so an unexpected value anywhere never loses the document.
+    ``_children`` holds each child's JSON text, null for other kinds.
+    """
+    parsed = docs.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]'))))
+
+    def value(path: str, kind: str) -> Column:
+        return F.try_variant_get("_v", path, kind)
+
     kind = (
-        F.when(F.col("_j._corrupt_record").isNotNull() | F.col("_j").isNull(), F.lit("unparseable"))
-        .when(F.col("_j.meta").isNotNull() & F.col("_j.data.attributes.total").isNotNull(), F.lit("result"))
-        .when(F.col("_j.data.type") == "jobs", F.lit("status"))
-        .otherwise(F.lit("other"))
+        F.when(~F.coalesce(value("$[1]", "string") == _END, F.lit(False)) | value("$[2]", "variant").isNotNull(), "unparseable")
+        .when(value("$[0].meta", "variant").isNotNull() & value("$[0].data.attributes.total", "map<string,variant>").isNotNull(), "result")
+        .when(value("$[0].data.type", "string") == "jobs", "status")
+        .otherwise("other")
+    )
+    status = F.when(F.col("kind") == "status", value("$[0].data.attributes.status", "string"))
+    children = F.from_json("body", _CHILDREN_SCHEMA)["data"]["attributes"]["total"]["children"]
+    return (
+        parsed.withColumn("kind", kind)
+        .withColumn("job_status", status)
+        .withColumn("_children", F.when(F.col("kind") == "result", children))
+        .drop("_v")
     )
-    return parsed.withColumn("kind", kind)
 
 
 def document_audit(docs: DataFrame) -> DataFrame:
@@ -61,13 +74,8 @@ def document_audit(docs: DataFrame) -> DataFrame:
         "doc_id",
         "snapshot_date",
         "kind",
-        F.when(F.col("kind") == "status", F.col("_j.data.attributes.status")).alias("job_status"),
-        F.when(
-            F.col("kind") == "result",
-            F.coalesce(F.size(F.col("_j.data.attributes.total.children")), F.lit(0)),
-        )
-        .cast("int")
-        .alias("children"),
+        "job_status",
+        F.when(F.col("kind") == "result", F.when(F.col("_children").isNull(), 0).otherwise(F.size("_children"))).alias("children"),
     )
 
 
@@ -95,17 +103,18 @@ def flatten_holdings(docs: DataFrame, drop_last: bool = True, keep: list[str] |
     """
     keep = keep or ["doc_id"]
     results = select_result_payloads(docs)
-    children = F.col("_j.data.attributes.total.children")
     exploded = results.select(
         *keep,
-        F.size(children).alias("n_children"),
-        F.posexplode(children).alias("pos", "_child"),
+        F.size("_children").alias("n_children"),
+        F.posexplode("_children").alias("pos", "_text"),
     )
     if drop_last:
         exploded = exploded.filter(F.col("pos") < F.col("n_children") - 1)
+    # a child that is no object reads as one without any key
+    none = F.create_map().cast("map<string,string>")
     child = F.col("_child")
-    cols = F.from_json(child["columns"], "map<string,string>")
-    typed = exploded.withColumn("_cols", F.coalesce(cols, F.create_map().cast("map<string,string>")))
+    read = exploded.withColumn("_child", F.coalesce(F.from_json("_text", "map<string,string>"), none))
+    typed = read.withColumn("_cols", F.coalesce(F.from_json(child["columns"], "map<string,string>"), none))
     m = F.col("_cols")
     return typed.select(
         *keep,
@@ -193,16 +202,20 @@ def snapshot_states(children: DataFrame) -> DataFrame:
 STATE_COLUMNS = ["market_value", "total_contributions", "capital_returned", "total_commitments"]
 
 
-def history_intervals(children: DataFrame) -> DataFrame:
+def result_dates(docs: DataFrame) -> DataFrame:
+    """The snapshot dates that have a result document, whatever it holds."""
+    return select_result_payloads(docs).select("snapshot_date").distinct()
+
+
+def history_intervals(children: DataFrame, dates: DataFrame) -> DataFrame:
     """Validity intervals of each position's reported figures across snapshots.
 
-    A run is a maximal stretch of consecutive snapshot dates (among all dates
-    with a result) in which the position is present with an unchanged state.
+    A run is a maximal stretch of consecutive snapshot dates (among ``dates``,
+    see :func:`result_dates`) in which the position is present with an unchanged state.
     ``valid_to`` is the next snapshot date after the run, null at the newest.
     Snapshot dates are numbered by a window over the distinct dates (one row
     per date); the runs are gaps-and-islands per position.
     """
-    dates = children.select("snapshot_date").distinct()
     numbered = dates.withColumn("_idx", F.row_number().over(Window.orderBy("snapshot_date")))
     states = snapshot_states(children).join(F.broadcast(numbered), "snapshot_date")
     w = Window.partitionBy("owner_id", "entity_id").orderBy("_idx")
