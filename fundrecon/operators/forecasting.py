@@ -19,6 +19,7 @@ training; the only broadcast is the age curve, whose size is bounded by
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -106,7 +107,7 @@ def call_forecast(
     quarterly: DataFrame,
     commitments: DataFrame,
     forecast_quarter: dt.date,
-    max_age: int = 40,
+    max_age: int | None = None,
     fund_weight: float = 20.0,
     position_weight: float = 2.0,
     targets: DataFrame | None = None,
@@ -126,12 +127,18 @@ def call_forecast(
     light position weight on this data, where many positions have paid in
     more than their commitment.
 
+    Ages of ``max_age`` quarters and more share one rate; by default none do.
+
     Without ``targets`` every position with earlier calls is forecast; with
     it, exactly the given positions, those without calls yet at age zero
     with nothing paid in.
     """
     last = _add_quarters(forecast_quarter, -1)
     past = quarterly.filter(F.col("quarter") < F.lit(forecast_quarter))
+    if max_age is None:
+        # every age has a rate of its own; the calendar bounds their number
+        first = past.agg(F.min("quarter")).first()[0]
+        max_age = 0 if first is None else (forecast_quarter.year - first.year) * 4 + (forecast_quarter.month - first.month) // 3
     if basis == "commitment":
         curve, funds, positions, state = _fit_on_commitment(past, commitments, last, max_age, fund_weight, position_weight)
     else:
@@ -383,10 +390,10 @@ def _quarterly_rate(annual: Column) -> Column:
 def pacing_projection(
     commitments: DataFrame,
     first_quarter: dt.date,
-    horizon: int = 12,
+    horizon: int | None = None,
     assumptions: PacingAssumptions = PacingAssumptions(),
 ) -> DataFrame:
-    """Project each commitment ``horizon`` quarters ahead.
+    """Project each commitment ``horizon`` quarters ahead, by default a whole fund life.
 
     ``commitments`` carries ``unfunded``, ``nav`` and ``age_years`` (age at the
     start of ``first_quarter``) beside any key columns, which are kept.  Per
@@ -401,6 +408,7 @@ def pacing_projection(
     row per quarter.
     """
     a = assumptions
+    horizon = math.ceil(4 * a.life_years) if horizon is None else horizon
     keys = [c for c in commitments.columns if c not in ("unfunded", "nav", "age_years")]
     rates = F.array(*[F.lit(float(r)) for r in a.call_rates])
     growth_q = (1.0 + a.growth) ** 0.25 - 1.0

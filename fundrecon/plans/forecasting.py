@@ -47,7 +47,9 @@ def _position_commitments(spark: SparkSession, folder: str, ledger: DataFrame, a
     platform = _platform_positions(spark, folder, as_of)
     led = _received_commitments(L.consolidate_positions(ledger))
     return platform.join(led, POSITION, "full").select(
-        *POSITION, F.coalesce("platform_commitment", "ledger_commitment").alias("commitment")
+        # the platform reports 0 where it knows no commitment
+        *POSITION,
+        F.coalesce(F.when(F.col("platform_commitment") != 0, F.col("platform_commitment")), "ledger_commitment").alias("commitment"),
     )
 
 
@@ -72,7 +74,8 @@ def capital_call_forecast(spark: SparkSession, folder: str, as_of: dt.date = I.A
     without calls yet start at age zero with their full commitment unfunded.
     """
     ledger = _ledger(spark, folder)
-    quarterly = FC.quarterly_calls(I.current_history(spark, folder))
+    # the fit reads the calls several times: upsert the history once
+    quarterly = FC.quarterly_calls(I.current_history(spark, folder)).checkpoint()
     commitments = _position_commitments(spark, folder, ledger, as_of)
     return FC.call_forecast(quarterly, commitments, FC.next_quarter(as_of), targets=_open_positions(ledger))
 
@@ -143,13 +146,13 @@ def commitment_pacing_projection(
     spark: SparkSession,
     folder: str,
     as_of: dt.date = I.AS_OF,
-    horizon: int = 12,
+    horizon: int | None = None,
     assumptions: FC.PacingAssumptions = FC.PacingAssumptions(),
 ) -> DataFrame:
     """Projected calls, distributions, value and unfunded amount per open commitment and quarter.
 
-    One row per commitment and quarter for ``horizon`` quarters from the
-    quarter after ``as_of``; totals per quarter are a plain group-by of this.
+    One row per commitment and quarter for ``horizon`` quarters (by default a whole fund
+    life) from the quarter after ``as_of``; totals per quarter are a plain group-by of this.
     """
     first = FC.next_quarter(as_of)
     return FC.pacing_projection(_pacing_inputs(spark, folder, first, as_of), first, horizon, assumptions)
