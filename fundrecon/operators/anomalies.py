@@ -9,7 +9,8 @@ Rules:
 - ``wrong_sign``: a call (Contribution, Buy) with a positive value, or a
   return (Distribution, Sell) with a negative one.
 - ``amount_outlier``: |value| above the fund-and-type upper fence
-  ``q3 + 3 * (q3 - q1)``, for groups of at least ``min_group`` rows.
+  ``q3 + 3 * (q3 - q1)``; groups of fewer than ``min_group`` rows use the
+  fence of all transactions of the type.
 - ``posted_before_trade``: posted on a day before its trade date.
 - ``stale_trade``: posted more than ``stale_days`` after its trade date.
 - ``return_before_first_call``: a Distribution or Sell dated before the
@@ -30,27 +31,26 @@ def anomaly_flags(tx: DataFrame, min_group: int = 20, stale_days: int = 365, acc
     returns = t.isin("Distribution", "Sell")
     amount = F.abs(F.col("value")).cast("double")
 
-    fences = (
-        tx.filter(F.col("entity_id").isNotNull() & F.col("value").isNotNull())
-        .groupBy("entity_id", "txn_type")
-        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(amount, [0.25, 0.75], accuracy).alias("_q"))
-        .filter(F.col("_n") >= min_group)
-        .select(
-            "entity_id",
-            "txn_type",
-            (F.col("_q")[1] + 3 * (F.col("_q")[1] - F.col("_q")[0])).alias("_fence"),
-        )
-    )
+    def fences(keys: list[str], name: str, least: int) -> DataFrame:
+        quartiles = F.percentile_approx(amount, [0.25, 0.75], accuracy).alias("_q")
+        groups = tx.filter(F.col("value").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), quartiles)
+        fence = F.col("_q")[1] + 3 * (F.col("_q")[1] - F.col("_q")[0])
+        return groups.filter(F.col("_n") >= least).select(*keys, fence.alias(name))
+
     first_call = (
         tx.filter(calls & F.col("owner_id").isNotNull() & F.col("entity_id").isNotNull())
         .groupBy(*POSITION)
         .agg(F.min("trade_date").alias("_first_call"))
     )
-    j = tx.join(fences, ["entity_id", "txn_type"], "left").join(first_call, POSITION, "left")
+    j = (
+        tx.join(fences(["entity_id", "txn_type"], "_fence", min_group), ["entity_id", "txn_type"], "left")
+        .join(fences(["txn_type"], "_type_fence", 1), ["txn_type"], "left")
+        .join(first_call, POSITION, "left")
+    )
     lag = F.datediff(F.to_date("posted_date"), F.col("trade_date"))
     rules = [
         ("wrong_sign", (calls & (F.col("value") > 0)) | (returns & (F.col("value") < 0))),
-        ("amount_outlier", amount > F.col("_fence")),
+        ("amount_outlier", amount > F.coalesce("_fence", "_type_fence")),
         ("posted_before_trade", lag < 0),
         ("stale_trade", lag > stale_days),
         ("return_before_first_call", returns & (F.col("trade_date") < F.col("_first_call"))),

@@ -24,6 +24,11 @@ def _key_match(left: DataFrame, right: DataFrame, null_safe: bool) -> list[Colum
     return [left[k] == right[k] for k in POSITION]
 
 
+def per_position(rows: DataFrame, amounts: list[str]) -> DataFrame:
+    """One row per position with its amounts added up; rows without IDs are one position."""
+    return rows.groupBy(*POSITION).agg(*[F.sum(c).cast(MONEY).alias(c) for c in amounts])
+
+
 def attach_holdings(ledger: DataFrame, holdings: DataFrame, match_null_ids: bool = True) -> DataFrame:
     """Every ledger row paired with every holding of its position; duplicates multiply rows."""
     h = holdings.select(*POSITION, *[F.col(c).alias(f"_h_{c}") for c in HOLDING_AMOUNTS]).alias("h")

@@ -69,8 +69,9 @@ def lookback_window(df: DataFrame, date_col: str, as_of: dt.date, days: int) ->
 
 def known_at(tx: DataFrame, moment: dt.datetime) -> DataFrame:
     """Rows of extracts that had fully landed by ``moment`` (extract date + 1 day <= moment)."""
-    extract_day = F.try_to_date(F.col("batch_seq").cast("string"), "yyyyMMdd")
-    return tx.filter(F.date_add(extract_day, 1).cast("timestamp_ntz") <= F.lit(moment).cast("timestamp_ntz"))
+    # a comparison of the stored number reaches the Parquet scan
+    newest = (moment - dt.timedelta(days=1)).strftime("%Y%m%d")
+    return tx.filter(F.col("batch_seq") <= int(newest))
 
 
 def drop_income_distributions(tx: DataFrame) -> DataFrame:
@@ -215,8 +216,11 @@ def revision_summary(tx: DataFrame) -> DataFrame:
         F.sum("_rows").alias("deliveries"),
         F.min("posted_date").alias("first_posted"),
         F.max("posted_date").alias("last_posted"),
-        # distinct values with null counted as its own value
-        (F.count_distinct(F.coalesce(F.col("value").cast("string"), F.lit("<null>"))) > 1).alias("value_changed"),
+        # two different values, or a value and a null
+        (
+            F.coalesce(F.min("value") < F.max("value"), F.lit(False))
+            | ((F.count("value") > 0) & (F.count("value") < F.count(F.lit(1))))
+        ).alias("value_changed"),
     )
 
 
@@ -294,13 +298,17 @@ def top_funds_by_called(tx: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "entity_id", "called")
 
 
-def owners_per_fund_estimate(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct owners per fund, with exact row counts."""
+def owners_per_fund_estimate(tx: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct owners per fund, with exact row counts.
+
+    The sketch keeps small sets exactly, so a fund with few owners is not
+    thrown off by one collision; ``2 ** precision`` slots hold a large one.
+    """
     return (
         tx.filter(F.col("entity_id").isNotNull() & F.col("owner_id").isNotNull())
         .groupBy("entity_id")
         .agg(
-            F.approx_count_distinct("owner_id", rsd).cast("double").alias("owners_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("owner_id", precision)).cast("double").alias("owners_estimate"),
             F.count(F.lit(1)).alias("rows"),
         )
     )

@@ -120,13 +120,18 @@ def classified_rows(
     """
     ledger = I.conformed_ledger(spark, folder)
     hist = history if history is not None else I.current_history(spark, folder)
-    base = ledger if grain == "row" else L.consolidate_positions(ledger)
+    base, holdings, adjustments = ledger, I.latest_holdings(spark, folder, as_of), I.adjustments(spark, folder)
+    if grain != "row":
+        # repeated holdings or adjustments must not repeat the commitment
+        base = L.consolidate_positions(ledger)
+        holdings = M.per_position(holdings, M.HOLDING_AMOUNTS)
+        adjustments = M.per_position(adjustments, ["prior_calls", "prior_returns"])
     metrics = M.position_metrics(
         base,
-        I.latest_holdings(spark, folder, as_of),
+        holdings,
         X.transaction_activity(hist),
         L.subscription_dates(ledger),
-        I.adjustments(spark, folder),
+        adjustments,
         L.open_flags(ledger),
     )
     ensure_checkpoint_dir(spark)
@@ -153,17 +158,16 @@ def publish_daily_report(
 ) -> DataFrame:
     """Write the day's lists once under the run date, then make that date current.
 
-    Returns the published lists read back, with a ``status`` column.
+    Returns the lists of ``as_of`` read back, with a ``status`` column.  A date
+    that is published already is not computed again.
     """
     store = ReportStore(spark, report_root or work_folder(spark, "reports"))
-    lists = position_report(spark, folder, as_of)
-    open_rows, closed_rows = R.split_open_closed(lists)
-    store.publish(open_rows, closed_rows, as_of)
-    current = store.current()
+    if not store.is_published(as_of):
+        store.publish(*R.split_open_closed(position_report(spark, folder, as_of)), as_of)
     return (
-        store.read("open", current)
+        store.read("open", as_of)
         .withColumn("status", F.lit("open"))
-        .unionByName(store.read("closed", current).withColumn("status", F.lit("closed")), allowMissingColumns=True)
+        .unionByName(store.read("closed", as_of).withColumn("status", F.lit("closed")), allowMissingColumns=True)
     )
 
 
@@ -176,8 +180,15 @@ def daily_reconciliation_run(
     2. compute metrics and reasons from that stored version, so later steps
        read a written table instead of recomputing the upsert;
     3. publish both lists and the statistics under the run date.
+
+    A run whose date is the last one published returns its stored statistics.
     """
     base = root or work_folder(spark, "daily_run")
+    reports, stats_store = ReportStore(spark, f"{base}/reports"), VersionedTable(spark, f"{base}/stats")
+    if reports.is_published(as_of):
+        done = stats_store.read()
+        if done is not None and not done.filter(F.col("as_of") == F.lit(as_of)).isEmpty():
+            return done
     history = ChunkedHistory(spark, f"{base}/history")
     feed = scan_table(spark, folder, "txn_feed")
     if history.latest_version() is None:
@@ -190,12 +201,10 @@ def daily_reconciliation_run(
     classified = classified_rows(spark, folder, as_of, history=current).checkpoint()
     lists = R.report_lists(classified)
     open_rows, closed_rows = R.split_open_closed(lists)
-    reports = ReportStore(spark, f"{base}/reports")
     reports.publish(open_rows, closed_rows, as_of)
     stats = R.reason_stats(classified).select(
         F.lit(as_of).alias("as_of"), F.lit(version).cast("bigint").alias("history_version"), "*"
     )
-    stats_store = VersionedTable(spark, f"{base}/stats")
     stats_store.commit(stats)
     return stats_store.read()
 

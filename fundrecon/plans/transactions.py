@@ -13,7 +13,7 @@ from fundrecon.plans import inputs as I
 from fundrecon.plans.sql_common import HISTORY_CTE, activity_cte
 from fundrecon.schemas import TRANSACTION_COLUMNS
 from fundrecon.sources.chunked import ChunkedHistory
-from fundrecon.sources.store import VersionedTable, work_folder
+from fundrecon.sources.store import VersionedTable, ensure_checkpoint_dir, work_folder
 from fundrecon.sources.tables import scan_table
 
 ACTIVITY_COLUMNS = [
@@ -235,4 +235,6 @@ def approx_value_quantiles_by_type(spark: SparkSession, folder: str) -> DataFram
 
 def transaction_anomaly_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Current transactions whose amount, timing or type is unusual, one row per rule hit."""
-    return anomaly_flags(I.current_history(spark, folder))
+    ensure_checkpoint_dir(spark)
+    # every rule's reference values read the history: upsert it once
+    return anomaly_flags(I.current_history(spark, folder).checkpoint())

@@ -9,7 +9,8 @@ it.
 
 A version is a manifest (``_manifests/v=<n>.json``) naming one folder per
 chunk.  A commit writes the touched chunks to a new folder, then publishes
-the manifest by an atomic rename; untouched chunks keep pointing at the
+the manifest by an atomic rename, which fails if another writer has taken the
+number; the upsert is then made anew on that writer's version.  Untouched chunks keep pointing at the
 folders of earlier versions.  Nothing is overwritten or deleted, so readers
 of an older version are never disturbed.
 """
@@ -84,7 +85,7 @@ class ChunkedHistory:
         Only the chunks holding ``delta``'s IDs are read, deduplicated and
         written.  A version that already exists is left as it is.
         """
-        latest = self.latest_version()
+        latest, named = self.latest_version(), number is not None
         if number is None:
             number = 0 if latest is None else latest + 1
         elif self.has_version(number):
@@ -110,12 +111,8 @@ class ChunkedHistory:
         written = {k for k in touched if self._fs.exists(f"{folder}/chunk={k}")}
         chunks = dict(old)
         chunks.update({k: f"{folder}/chunk={k}" for k in written})
-        self._publish(number, chunks)
+        manifest = json.dumps({"chunks": {str(k): v for k, v in sorted(chunks.items())}})
+        if not self._fs.write_new(f"{self.root}/_manifests/v={number:012d}.json", manifest) and not named:
+            # another writer took the number: its rows must be in the base
+            return self.commit_upsert(delta)
         return number
-
-    def _publish(self, number: int, chunks: dict[int, str]) -> None:
-        final = f"{self.root}/_manifests/v={number:012d}.json"
-        staged = f"{self.root}/_manifests/.v={number:012d}-{uuid.uuid4().hex[:8]}.tmp"
-        self._fs.write_text(staged, json.dumps({"chunks": {str(k): v for k, v in sorted(chunks.items())}}))
-        if not self._fs.fs.rename(self._fs._Path(staged), self._fs._Path(final)) and not self._fs.exists(final):
-            raise OSError(f"could not publish history version {number}")

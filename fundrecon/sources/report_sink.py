@@ -1,16 +1,18 @@
 """Publishing the daily Open and Closed lists under their run date.
 
-Layout: ``<root>/as_of=<yyyy-MM-dd>/open`` and ``/closed``.  A run date is
-published once: if both lists of that date are complete the write is
-skipped.  After both lists are written, a marker under ``_published`` makes the
-new date current, which retires every earlier report.  Retired reports are left in place
-for the storage's retention policy; the job never deletes files it did not
-write in the same run.
+Layout: ``<root>/as_of=<yyyy-MM-dd>/<attempt>/open`` and ``/closed``.  After
+both lists of an attempt are written, a marker ``_published/<yyyy-MM-dd>``
+names the attempt.  Only the marker makes a date published: a run that died
+before it leaves an attempt nobody reads, and the next run starts a new one.
+The newest published date is the current report.  Retired reports and dead
+attempts are left in place for the storage's retention policy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundrecon.sources.store import _FileSystem
@@ -22,16 +24,15 @@ class ReportStore:
         self.root = root.rstrip("/")
         self._fs = _FileSystem(spark, self.root)
 
-    def _folder(self, as_of: dt.date) -> str:
-        return f"{self.root}/as_of={as_of.isoformat()}"
+    def _marker(self, as_of: dt.date) -> str:
+        return f"{self.root}/_published/{as_of.isoformat()}"
 
     def is_published(self, as_of: dt.date) -> bool:
-        base = self._folder(as_of)
-        return all(self._fs.exists(f"{base}/{part}/_SUCCESS") for part in ("open", "closed"))
+        return self._fs.exists(self._marker(as_of))
 
     def current(self) -> dt.date | None:
         """The newest published run date; every earlier report is retired."""
-        names = [n for n in self._fs.files(f"{self.root}/_published")]
+        names = self._fs.files(f"{self.root}/_published")
         dates = [dt.date.fromisoformat(n) for n in names if len(n) == 10]
         return max(dates) if dates else None
 
@@ -39,19 +40,14 @@ class ReportStore:
         """Write both lists for ``as_of``; returns False if that date was already published."""
         if self.is_published(as_of):
             return False
-        base = self._folder(as_of)
+        attempt = f"as_of={as_of.isoformat()}/{uuid.uuid4().hex[:12]}"
         for part, df in (("open", open_rows), ("closed", closed_rows)):
-            if not self._fs.exists(f"{base}/{part}/_SUCCESS"):
-                df.write.mode("errorifexists").parquet(f"{base}/{part}")
-        # Only after both lists are complete does the date become current,
-        # which retires the earlier reports.
-        marker = f"{self.root}/_published/{as_of.isoformat()}"
-        if not self._fs.exists(marker):
-            self._fs.write_text(marker, as_of.isoformat())
-        return True
+            df.write.mode("errorifexists").parquet(f"{self.root}/{attempt}/{part}")
+        return self._fs.write_new(self._marker(as_of), attempt)
 
     def read(self, part: str, as_of: dt.date | None = None) -> DataFrame:
         as_of = as_of or self.current()
-        if as_of is None:
-            raise FileNotFoundError(f"no report published under {self.root}")
-        return self.spark.read.parquet(f"{self._folder(as_of)}/{part}")
+        attempt = as_of and self._fs.read_text(self._marker(as_of))
+        if not attempt:
+            raise FileNotFoundError(f"no report published under {self.root} for {as_of}")
+        return self.spark.read.parquet(f"{self.root}/{attempt}/{part}")

@@ -13,6 +13,7 @@ import re
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -48,6 +49,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 class _FileSystem:
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self.root = self._Path(path)
@@ -74,6 +76,25 @@ class _FileSystem:
         finally:
             out.close()
 
+    def write_new(self, p: str, text: str) -> bool:
+        """Write a complete file under a name nobody has used; False if another writer has it."""
+        staged = f"{p.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
+        self.write_text(staged, text)
+        jvm, gateway = self._spark.sparkContext._jvm, self._spark.sparkContext._gateway
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self.fs.getUri(), self._spark.sparkContext._jsc.hadoopConfiguration()
+        )
+        # without options a rename fails if the name is taken
+        options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            context.rename(self._Path(staged), self._Path(p), options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" not in error.java_exception.toString():
+                raise
+            self.fs.delete(self._Path(staged), False)
+            return False
+        return True
+
     def read_text(self, p: str) -> str | None:
         path = self._Path(p)
         if not self.fs.exists(path):

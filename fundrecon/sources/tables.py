@@ -30,8 +30,8 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
 def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load one of the known input tables from ``folder`` by name."""
     readers = {
-        "txn_history": lambda p: scan_transactions(spark, p),
-        "txn_feed": lambda p: scan_transactions(spark, p),
+        "txn_history": lambda p: scan_history(spark, p),
+        "txn_feed": lambda p: scan_history(spark, p),
         "holding_docs": lambda p: scan_holding_docs(spark, p),
         "transfer_adjustments": lambda p: scan_transfer_adjustments(spark, p),
         "ledger_current": lambda p: _read(spark, p, schemas.LEDGER_CURRENT, "parquet"),
@@ -46,9 +46,10 @@ def scan_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 
 def scan_history(spark: SparkSession, path: str | None) -> DataFrame:
-    """Load stored transactions; no store at all means an empty history.
+    """Load stored or landed transactions; no table at all means no rows yet.
 
-    A store that exists but cannot be read raises instead of being treated as
+    So a job runs before the first history is stored, and on a day without an
+    extract.  A table that exists but cannot be read raises instead of being treated as
     empty, so a damaged history is never silently replaced.
     """
     if path is None or not _exists(spark, path):

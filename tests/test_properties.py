@@ -1,6 +1,7 @@
 """Properties of the history upsert, the streams and the jobs without a SQL statement."""
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundrecon.operators import irr as IRR
 from fundrecon.operators import transactions as X
+from fundrecon.operators.metrics import per_position
 from fundrecon.plans import inputs as I
 from fundrecon.plans import ledger, performance, reconciliation, streams, transactions
 from fundrecon.sources.chunked import ChunkedHistory
@@ -241,9 +243,27 @@ def test_approximate_aggregates_within_bounds(spark, small_dir):
             assert lo - 1e-9 <= got <= hi + 1e-9
 
 
-@pytest.mark.parametrize("job", ["position_report_consolidated", "daily_reconciliation_run"])
-def test_composed_jobs_run(spark, small_dir, job):
-    assert getattr(reconciliation, job)(spark, small_dir).count() > 0
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_a_commitment_has_one_consolidated_row(spark, small_dir, table_set):
+    folder = small_dir.replace("sf0.001", table_set)
+    rows = reconciliation.classified_rows(spark, folder, grain="position")
+    assert rows.count() > 0
+    assert rows.groupBy("sheet", "row_seq").count().filter("count > 1").isEmpty()
+
+
+def test_repeated_holdings_add_up(spark):
+    rows = spark.createDataFrame([(1, 2, 5, None), (1, 2, 7, None), (None, None, 1, 3), (None, None, None, 4)], "owner_id long, entity_id long, a int, b int")
+    found = per_position(rows, ["a", "b"]).collect()
+    assert sorted((r.owner_id or 0, r.a, r.b) for r in found) == [(0, 1, 7), (1, 12, None)]
+
+
+def test_the_daily_run_reports_the_statistics_of_its_lists(spark, small_dir, scratch_dir):
+    run = reconciliation.daily_reconciliation_run(spark, small_dir, root=scratch_dir).collect()
+    expected = reconciliation.open_reason_stats(spark, small_dir).first().asDict()
+    assert len(run) == 1 and {k: run[0][k] for k in expected} == expected
+    files = sorted(os.walk(scratch_dir))
+    assert reconciliation.daily_reconciliation_run(spark, small_dir, root=scratch_dir).collect() == run
+    assert sorted(os.walk(scratch_dir)) == files
 
 
 def test_irr_groups_split_across_batches(spark, small_dir):

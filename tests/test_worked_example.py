@@ -102,11 +102,11 @@ def test_publish_once_then_current(spark, book, tmp_path):
     root = str(tmp_path / "reports")
     first = reconciliation.publish_daily_report(spark, book, as_of=AS_OF, report_root=root)
     assert first.count() == 6
-    files_before = sorted(os.listdir(os.path.join(root, f"as_of={AS_OF.isoformat()}", "open")))
+    written = os.path.join(root, f"as_of={AS_OF.isoformat()}")
+    files_before = sorted(os.walk(written))
     again = reconciliation.publish_daily_report(spark, book, as_of=AS_OF, report_root=root)
     assert again.count() == 6
-    files_after = sorted(os.listdir(os.path.join(root, f"as_of={AS_OF.isoformat()}", "open")))
-    assert files_before == files_after
+    assert files_before == sorted(os.walk(written)) and any(files for _, _, files in files_before)
     later = AS_OF + dt.timedelta(days=1)
     reconciliation.publish_daily_report(spark, book, as_of=later, report_root=root)
     from fundrecon.sources.report_sink import ReportStore
