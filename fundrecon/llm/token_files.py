@@ -10,6 +10,7 @@ number.
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
 import zlib
@@ -36,6 +37,10 @@ DOCUMENT = np.dtype([("known", "u1"), ("doc_id", "<i8")])
 _WIDE_SPACE_ENDS = np.zeros(256, dtype=bool)
 _WIDE_SPACE_ENDS[[0x85, 0xA0, 0x9F, 0xA8, 0xA9, 0xAF, *range(0x80, 0x8B)]] = True
 
+_LETTER = np.array([chr(i).isascii() and chr(i).isalpha() for i in range(256)])
+#: ASCII signs that end a run of letters.  The bar stands inside the special token <|endoftext|>.
+_SIGN = np.array([33 <= i < 127 and not chr(i).isalnum() and chr(i) != "|" for i in range(256)])
+
 
 def open_path(path: str) -> tuple[pa.fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
@@ -45,34 +50,48 @@ def open_path(path: str) -> tuple[pa.fs.FileSystem, str]:
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once.
 
-    A piece begins where white space follows other text.  The tokenizer's own split pattern never
-    joins text across such a place, so the pieces' IDs one after another are the text's IDs.
+    A piece begins where white space follows other text, or another sign follows a letter.  The
+    tokenizer's own split pattern never joins text across such a place, so the pieces' IDs one after
+    another are the text's IDs.
     """
 
     def __init__(self, tokenizer_file: str, max_pieces: int = 2_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.max_pieces = Tokenizer.from_file(tokenizer_file), max_pieces
+        # In a byte-level vocabulary every character of a token stands for one byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.at, self.n = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int32)
-
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int32, len(found))
-        total, first = int(sizes.sum()), len(self.known)
-        while self.used + total > len(self.ids):
+        self.keys, self.at, self.n = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
+
+    def _encoded(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The IDs of pieces that may stand next to each other, and the number of each piece's IDs."""
+        groups = [b"".join(pieces[i : i + 200]).decode() for i in range(0, len(pieces), 200)]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *found])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))) + 1
+        return ids, np.diff(ends, prepend=0)
+
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        # Pieces that begin with a space keep apart when joined; the others are encoded one by one.
+        spaced = np.fromiter((p[0] == 32 and 32 < p[-1] < 128 for p in pieces), bool, len(pieces))
+        joined, joined_n = self._encoded([p for p, s in zip(pieces, spaced) if s])
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p, s in zip(pieces, spaced) if not s], add_special_tokens=False)]
+        ids = np.concatenate([joined, np.fromiter((i for x in alone for i in x), np.uint32)])
+        n = np.concatenate([joined_n, np.fromiter(map(len, alone), np.int64, len(alone))])
+        while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while first + len(found) > len(self.at):
-            self.at, self.n = (np.concatenate([x, np.zeros_like(x)]) for x in (self.at, self.n))
-        self.ids[self.used : self.used + total] = np.fromiter((i for e in found for i in e), np.uint32, total)
-        self.at[first : first + len(found)] = self.used + np.cumsum(sizes) - sizes
-        self.n[first : first + len(found)] = sizes
-        self.used += total
-        self.known.update(zip(hashes, range(first, first + len(found))))
+        self.ids[self.used : self.used + len(ids)] = ids
+        keys = np.concatenate([self.keys, hashes[spaced], hashes[~spaced]])
+        at = np.concatenate([self.at, (self.used + np.cumsum(n) - n).astype(np.int32)])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.at, self.n = keys[order], at[order], np.concatenate([self.n, n.astype(np.int32)])[order]
+        self.used += len(ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All token IDs of the texts one after another, and each text's number of them."""
@@ -80,21 +99,19 @@ class PieceEncoder:
         if len(data) == 0:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         begins = np.zeros(len(data), dtype=bool)
-        space = SEPARATOR[data]
-        begins[1:] = space[1:] & ~space[:-1] & ~_WIDE_SPACE_ENDS[data[:-1]]
+        space, letter = SEPARATOR[data], _LETTER[data]
+        begins[1:] = (space[1:] & ~space[:-1] & ~_WIDE_SPACE_ENDS[data[:-1]]) | (letter[:-1] & _SIGN[data[1:]])
         begins[bounds[:-1][bounds[:-1] < len(data)]] = True
         starts = np.flatnonzero(begins)
         stops = np.append(starts[1:], len(data))
         hashes, where, piece = np.unique(hash_runs(data, starts, stops, BYTE_VALUES), return_index=True, return_inverse=True)
-        if len(self.known) + len(hashes) > self.max_pieces:
+        if len(self.keys) + len(hashes) > self.max_pieces:
             self._forget()
-        keys = hashes.tolist()
-        missing = [i for i, h in enumerate(keys) if h not in self.known]
-        if missing:
-            raw = data.tobytes()
-            at = where[missing]
-            self._learn([keys[i] for i in missing], [raw[a:b].decode() for a, b in zip(starts[at].tolist(), stops[at].tolist())])
-        index = np.fromiter((self.known[h] for h in keys), np.int64, len(keys))[piece]
+        missing = ~np.isin(hashes, self.keys, assume_unique=True)
+        if missing.any():
+            raw, at = data.tobytes(), where[missing]
+            self._learn(hashes[missing], [raw[a:b] for a, b in zip(starts[at].tolist(), stops[at].tolist())])
+        index = np.searchsorted(self.keys, hashes)[piece]
         sizes = self.n[index]
         heads = np.cumsum(sizes, dtype=np.int64)
         ids = self.ids[np.repeat(self.at[index] - heads + sizes, sizes) + np.arange(heads[-1])]
@@ -102,6 +119,12 @@ class PieceEncoder:
         return ids, np.diff(ends)
 
 
+@functools.cache
+def shared_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python process, so later tasks know the pieces of earlier ones."""
+    return PieceEncoder(tokenizer_file)
+
+
 class TokenFileWriter:
     """Writes one file, frame by frame."""
 
@@ -180,7 +203,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, inner = open_path(folder)
-        encoder, writer, tokens = PieceEncoder(tokenizer_file), None, 0
+        encoder, writer, tokens = shared_encoder(tokenizer_file), None, 0
         part = TaskContext.get().partitionId()
         path = f"part-{part:06d}-{uuid.uuid4().hex}.tokens"
         for batch in batches:

@@ -27,7 +27,7 @@ def made_up_texts(n):
 def test_pieces_give_the_same_ids_as_whole_texts():
     texts = made_up_texts(3000)
     plain = Tokenizer.from_file(tokenizer_path())
-    encoder = PieceEncoder(tokenizer_path(), max_pieces=2000)
+    encoder = PieceEncoder(tokenizer_path(), max_pieces=900)
     for a in range(0, len(texts), 500):
         ids, sizes = encoder.encode(as_texts(pa.array(texts[a : a + 500])))
         ends = np.cumsum(sizes)
