@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrecon.llm.storage import small, stored
+from fundrecon.llm.storage import free_prefix, small, stored
 from fundrecon.llm.words import STEP, Words, as_texts, hash_words, mix, slices
 
 #: 1 marks a compared word, 0 an ignored one.  Every mask compares six words.
@@ -118,10 +118,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_equal: int = 1
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark text, with all their columns."""
+    own = free_prefix(docs)
     row = F.xxhash64("doc_id", "text")
     found = benchmark_overlaps(docs.select(row.alias("doc_id"), "text"), benchmark)
-    found = stored(found.select(F.col("doc_id").alias("_found")).distinct(), "benchmark-documents")
-    return docs.join(small(found), row == F.col("_found"), "left_anti")
+    found = stored(found.select(F.col("doc_id").alias(f"{own}found")).distinct(), "benchmark-documents")
+    return docs.join(small(found), row == F.col(f"{own}found"), "left_anti")
 
 
 def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:

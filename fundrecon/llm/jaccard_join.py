@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundrecon.llm.storage import small, stored
+from fundrecon.llm.storage import free_prefix, small, stored
 from fundrecon.llm.words import STEP, as_texts, hash_words, mix, slices, window_hashes
 from fundrecon.operators.graph import connected_components
 
@@ -216,18 +216,19 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
 
     Rows that are equal in ID and text are copies too.  Rows without words all stay.
     """
+    own = free_prefix(docs)
     groups = stored(jaccard_groups(docs, words, percent).filter("n_shingles > 0"), "near-copies")
     rows = groups.groupBy("component_id", "key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
     marked = rows.join(first, rows["component_id"].eqNullSafe(first["component_id"])).withColumn("stays", F.col("key") == F.col("first.key"))
     # Of a chosen row that is repeated, all leave and one comes back.
-    gone = stored(marked.filter("not stays or copies > 1").select(F.col("key").alias("_key"), "stays"), "near-copies-gone")
-    key = F.xxhash64("doc_id", "text") == F.col("_key")
+    gone = stored(marked.filter("not stays or copies > 1").select(F.col("key").alias(f"{own}key"), "stays"), "near-copies-gone")
+    key = F.xxhash64("doc_id", "text") == F.col(f"{own}key")
     kept = docs.join(small(gone, 1_000_000), key, "left_anti")
-    again = gone.filter("stays")
+    again = gone.filter("stays").drop("stays")
     if again.isEmpty():
         return kept
-    return kept.unionByName(docs.join(small(again, 1_000_000), key).dropDuplicates(["_key"]).select(*docs.columns))
+    return kept.unionByName(docs.join(small(again, 1_000_000), key).dropDuplicates([f"{own}key"]).select(*docs.columns))
 
 
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrecon.llm.storage import small, stored
+from fundrecon.llm.storage import free_prefix, small, stored
 
 
 def source_sizes(docs: DataFrame) -> DataFrame:
@@ -63,14 +63,15 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     get equal numbers of copies.  A null source matches the null source of ``rates``; a source that
     ``rates`` lacks gives no copies.
     """
-    table = stored(rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")), "mixing-rates")
-    joined = docs.join(small(table), F.col("source").eqNullSafe(F.col("_source")))
-    drawn = joined.withColumn("_at", uniform(seed, "doc_id", "text"))
-    copies = F.size(F.filter("_steps", lambda step: step <= F.col("_at")))
+    own = free_prefix(docs)
+    table = stored(rates.select(F.col("source").alias(f"{own}source"), poisson_steps(F.col("rate")).alias(f"{own}steps")), "mixing-rates")
+    joined = docs.join(small(table), F.col("source").eqNullSafe(F.col(f"{own}source")))
+    drawn = joined.withColumn(f"{own}at", uniform(seed, "doc_id", "text"))
+    copies = F.size(F.filter(f"{own}steps", lambda step: step <= F.col(f"{own}at")))
     kept = [c for c in docs.columns if c != "copy"]
-    repeated = drawn.withColumn("_copies", copies).filter("_copies > 0").select(*kept, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
+    repeated = drawn.withColumn(f"{own}copies", copies).filter(f"{own}copies > 0").select(*kept, F.explode(F.sequence(F.lit(1), f"{own}copies")).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy")
-    return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    return repeated.withColumn(f"{own}place", place).repartition(f"{own}place").sortWithinPartitions(f"{own}place").drop(f"{own}place")
 
 
 def mix_to_tempered_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:

@@ -25,3 +25,11 @@ def small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
     A larger table is returned as it is, for a join that shuffles.
     """
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+
+
+def free_prefix(table: DataFrame) -> str:
+    """Underscores that no column name of the table begins with, for columns added on the way."""
+    prefix = "_"
+    while any(name.startswith(prefix) for name in table.columns):
+        prefix += "_"
+    return prefix

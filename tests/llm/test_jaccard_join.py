@@ -6,7 +6,7 @@ import pytest
 
 from fundrecon.llm.jaccard_join import jaccard_groups, links_within, without_near_copies
 
-SCHEMA = "doc_id long, text string, key string, node int, n int"
+SCHEMA = "doc_id long, text string, key string, stays int, _key int"
 
 
 def shingles(text, size):

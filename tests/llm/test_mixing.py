@@ -28,10 +28,10 @@ def test_steps_are_the_poisson_distribution_function(spark):
 
 
 def test_sources_reach_their_target_shares(spark):
-    docs = corpus(spark).drop("_source")
+    docs = corpus(spark)
     weights = spark.createDataFrame([("large", 1.0), ("tiny", 3.0)], "source string, weight double")
     mixed = mix_sources(docs, repetition_rates(source_sizes(docs), weights))
-    assert mixed.columns == ["doc_id", "text", "source", "rate", "copy"]
+    assert mixed.columns == ["doc_id", "text", "source", "rate", "_source", "copy"]
     rows = mixed.collect()
     sizes = Counter()
     for r in rows:
@@ -49,6 +49,6 @@ def test_sources_reach_their_target_shares(spark):
 
 
 def test_null_sources_and_empty_tables(spark):
-    docs = corpus(spark).drop("_source")
+    docs = corpus(spark)
     assert mix_to_tempered_weights(docs, 1.0).filter("source is null").count() >= 0
     assert mix_to_tempered_weights(docs.limit(0)).count() == 0
