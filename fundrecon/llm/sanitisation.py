@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrecon.llm.storage import small, stored
+from fundrecon.llm.storage import free_prefix, small, stored
 
 #: The text patterns of each kind, in the order of the results.  Repeats never give characters back, and
 #: a run of characters is only tried from its start, so long runs take linear time and constant stack.
@@ -87,22 +87,27 @@ def revealing_terms(found: DataFrame, min_contexts: int, threshold: float) -> Da
     document are no evidence, and a word must stand near the entity in ``min_contexts`` different ones.
     """
     n_docs = found.count()
-    near = found.filter("size(spans) > 0").select("text", F.explode("spans").alias("span"))
+    near = found.filter("size(spans) > 0").select("text", F.xxhash64("text").alias("doc"), F.explode("spans").alias("span"))
     before = F.expr(f"substring(text, greatest(1, span.start + 1 - {NEAR}), least(span.start, {NEAR}))")
     context = F.lower(F.concat_ws(" ", before, F.expr(f"substring(text, span.end + 1, {NEAR})")))
-    contexts = near.select(F.col("span.value").alias("entity"), context.alias("context")).distinct()
+    contexts = stored(near.select("doc", F.col("span.value").alias("entity"), context.alias("context")), "entity-contexts")
+    held = contexts.select("doc", F.explode(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))).alias("term")).distinct()
+    held = held.groupBy("term").agg(F.count("*").alias("n_near"))
+    contexts = contexts.select("entity", "context").distinct()
     sizes = contexts.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= min_contexts)
     terms = contexts.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
     pairs = terms.groupBy("entity", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= min_contexts)
-    pairs = stored(pairs.join(sizes, "entity"), "entity-terms")
+    # A word is in at least as many documents as have it near some entity, which rules out common words.
+    information = F.log2(F.lit(float(max(n_docs, 2))) / F.col("n_entity"))
+    share = lambda n: information + F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col(n)))
+    discloses = lambda n: (information > 0) & (share(n) >= threshold * information)
+    pairs = stored(pairs.join(sizes, "entity").join(held, "term").filter(discloses("n_near")), "entity-terms")
     if pairs.isEmpty():
         return pairs.select("term")
     asked = small(stored(pairs.select("term").distinct(), "asked-terms"))
     words = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     frequency = words.join(asked, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    information = F.log2(F.lit(float(max(n_docs, 2))) / F.col("n_entity"))
-    mutual = information + F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col("n_term")))
-    return pairs.join(frequency, "term").filter((information > 0) & (mutual >= threshold * information)).select("term").distinct()
+    return pairs.join(frequency, "term").filter(discloses("n_term")).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, min_contexts: int = 3, threshold: float = 0.9) -> DataFrame:
@@ -111,18 +116,19 @@ def find_personal_data(docs: DataFrame, min_contexts: int = 3, threshold: float
     ``docs`` needs ``text``; a null text has no spans.  Direct identifiers come first, then the
     revealing words as kind ``term``.  An input column named ``spans`` is replaced.
     """
+    own = free_prefix(docs)
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.withColumn("spans", direct_identifiers(text))
     terms = stored(revealing_terms(found.select(text.alias("text"), "spans"), min_contexts, threshold), "revealing-terms")
     if terms.isEmpty():
         return found
     key = F.xxhash64("text")
-    words = docs.select(key.alias("_key"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))).alias("term")).distinct()
-    of_text = stored(words.join(small(terms), "term").groupBy("_key").agg(F.array_sort(F.collect_set("term")).alias("_terms")), "texts-with-terms")
-    marked = found.join(small(of_text), key == F.col("_key"), "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
-    spans = F.when(F.col("_terms").isNotNull(), F.concat("spans", located(text, pattern, "term"))).otherwise(F.col("spans"))
-    return marked.withColumn("spans", spans).drop("_key", "_terms")
+    words = docs.select(key.alias(f"{own}key"), F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))).alias("term"))
+    of_text = stored(words.join(small(terms), "term").groupBy(f"{own}key").agg(F.array_sort(F.collect_set("term")).alias(f"{own}terms")), "texts-with-terms")
+    marked = found.join(small(of_text), key == F.col(f"{own}key"), "left")
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(f"{own}terms", "|"), F.lit(r")(?!\p{L})"))
+    spans = F.when(F.col(f"{own}terms").isNotNull(), F.concat("spans", located(text, pattern, "term"))).otherwise(F.col("spans"))
+    return marked.withColumn("spans", spans).drop(f"{own}key", f"{own}terms")
 
 
 def masked_text(text: Column, spans: Column) -> Column:
@@ -141,9 +147,10 @@ def masked_text(text: Column, spans: Column) -> Column:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """Replace the personal data in ``text`` by its kind; null stays null and all columns are kept."""
-    found = find_personal_data(docs.withColumn("_row", F.struct(*docs.columns)).select("text", "_row"))
-    cleaned = found.select("_row", F.when(F.col("text").isNotNull(), masked_text(F.col("text"), F.col("spans"))).alias("text"))
-    return cleaned.select(*(F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))
+    own = free_prefix(docs)
+    found = find_personal_data(docs.withColumn(f"{own}row", F.struct(*docs.columns)).select("text", f"{own}row"))
+    cleaned = found.select(f"{own}row", F.when(F.col("text").isNotNull(), masked_text(F.col("text"), F.col("spans"))).alias("text"))
+    return cleaned.select(*(F.col("text") if c == "text" else F.col(f"{own}row")[c].alias(c) for c in docs.columns))
 
 
 def sanitise_documents(spark: SparkSession, folder: str) -> DataFrame:
