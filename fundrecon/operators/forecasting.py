@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -455,16 +455,18 @@ def pacing_projection(
 
 
 FUNDING_CATEGORIES = ["txn_type", "advisor"]
-FUNDING_NUMBERS = ["log_commitment", "no_commitment", "received_yes", "executed_yes", "historical_sheet", "fund_paid_in"]
+FUNDING_NUMBERS = ["log_commitment", "no_commitment", "received_yes", "executed_yes", "historical_sheet", "fund_paid_in", "log_called", "called_share", "age"]
 
 
 def funding_features(rows: DataFrame) -> DataFrame:
     """Model inputs of ledger rows: categories with blanks named, and numeric columns.
 
     ``rows`` carries the conformed ledger columns plus ``received_reading``,
-    ``executed_reading`` and ``fund_paid_in_share`` (the fund's pooled paid-in share).
+    ``executed_reading``, ``fund_paid_in_share`` (the fund's pooled paid-in share), ``called`` (the
+    position's capital called to date) and ``age_years``.
     """
     c = F.col("original_commitment").cast("double")
+    called = F.greatest(F.coalesce(F.col("called").cast("double"), F.lit(0.0)), F.lit(0.0))
     return rows.select(
         "*",
         *[F.when(is_blank(c), F.lit("(blank)")).otherwise(normalize_text(c)).alias(f"_{c}") for c in FUNDING_CATEGORIES],
@@ -474,23 +476,30 @@ def funding_features(rows: DataFrame) -> DataFrame:
         F.when(F.col("executed_reading") == "true", 1.0).otherwise(0.0).alias("executed_yes"),
         F.when(F.col("sheet") == 1, 1.0).otherwise(0.0).alias("historical_sheet"),
         F.coalesce(F.col("fund_paid_in_share").cast("double"), F.lit(0.0)).alias("fund_paid_in"),
+        F.log1p(called).alias("log_called"),
+        F.when(c > 0, F.least(called / c, F.lit(2.0))).otherwise(0.0).alias("called_share"),
+        F.coalesce(F.col("age_years").cast("double"), F.lit(0.0)).alias("age"),
     )
 
 
+def funded_by_age(rows: DataFrame) -> DataFrame:
+    """Per ``age_years``: ``next_year``, an open row's chance of being funded a year on, and ``open_rows``.
+
+    A flag tells only whether its row was funded by its present age.  The share funded at each age,
+    raised where it would fall with age, is therefore read as the share funded by that age.
+    """
+    known = rows.filter((F.col("funded_reading") != "blank") & F.col("age_years").isNotNull())
+    is_open = (F.col("funded_reading") == "false").cast("double")
+    shares = known.groupBy("age_years").agg((1 - F.avg(is_open)).alias("share"), F.sum(is_open).alias("open_rows"))
+    by_age = Window.orderBy("age_years")  # one row per year of age
+    now = F.max("share").over(by_age.rangeBetween(Window.unboundedPreceding, 0))
+    later = F.max("share").over(by_age.rangeBetween(Window.unboundedPreceding, 1))
+    return shares.select("age_years", "open_rows", F.when(now < 1, (later - now) / (1 - now)).otherwise(0.0).alias("next_year"))
+
+
 def funding_completion_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
-    """Index and one-hot the categories (unseen values kept), assemble, logistic regression on ``label``."""
-    indexer = StringIndexer(
-        inputCols=[f"_{c}" for c in FUNDING_CATEGORIES],
-        outputCols=[f"_{c}_index" for c in FUNDING_CATEGORIES],
-        handleInvalid="keep",
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"_{c}_index" for c in FUNDING_CATEGORIES],
-        outputCols=[f"_{c}_vector" for c in FUNDING_CATEGORIES],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"_{c}_vector" for c in FUNDING_CATEGORIES] + FUNDING_NUMBERS, outputCol="features"
-    )
+    """Hash the categories (free text, any number of spellings), assemble, logistic regression on ``label``."""
+    hasher = FeatureHasher(inputCols=[f"_{c}" for c in FUNDING_CATEGORIES], outputCol="_categories", numFeatures=1024)
+    assembler = VectorAssembler(inputCols=["_categories", *FUNDING_NUMBERS], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[indexer, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, model])

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundrecon.functions import flag_reading, is_false
+from fundrecon.functions import flag_reading
 from fundrecon.operators import forecasting as FC
 from fundrecon.operators import holdings as H
 from fundrecon.operators import ledger as L
@@ -166,9 +166,13 @@ def _funding_rows(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame
             F.sum("total_commitments") > 0, F.sum("total_contributions") / F.sum("total_commitments")
         ).cast("double").alias("fund_paid_in_share")
     )
-    rows = ledger.join(fund, "entity_id", "left").select(
+    called = FC.quarterly_calls(I.current_history(spark, folder)).groupBy(*POSITION).agg(F.sum("called").alias("called"))
+    age = F.greatest(F.floor(F.datediff(F.lit(as_of), "instruction_date") / 365), F.lit(0)).cast("int")
+    rows = ledger.join(fund, "entity_id", "left").join(called, POSITION, "left").select(
         *ledger.columns,
         "fund_paid_in_share",
+        "called",
+        F.when(F.col("instruction_date").isNotNull(), age).alias("age_years"),
         flag_reading("received").alias("received_reading"),
         flag_reading("trade_executed").alias("executed_reading"),
         flag_reading("fully_funded").alias("funded_reading"),
@@ -176,54 +180,46 @@ def _funding_rows(spark: SparkSession, folder: str, as_of: dt.date) -> DataFrame
     return FC.funding_features(rows)
 
 
-def _labelled(rows: DataFrame, as_of: dt.date, window_days: int) -> DataFrame:
-    # rows whose year has passed and whose flag reads true or false
-    return rows.filter(
-        F.col("funded_reading").isin("true", "false")
-        & (F.col("instruction_date") <= F.date_sub(F.lit(as_of), window_days))
-    ).withColumn("label", F.when(F.col("funded_reading") == "true", 1.0).otherwise(0.0))
+def _labelled(rows: DataFrame) -> DataFrame:
+    label = F.when(F.col("funded_reading") == "false", 0.0).otherwise(1.0)
+    return rows.filter(F.col("funded_reading") != "blank").withColumn("label", label)
 
 
-SCORE_COLUMNS = [
-    "sheet", "row_seq", "owner_id", "entity_id", "owner_name", "advisor", "txn_type",
-    "instruction_date", "original_commitment",
-]
+def funding_completion_model(spark: SparkSession, folder: str, as_of: dt.date = I.AS_OF) -> DataFrame:
+    """Chance of every open ledger row to be fully funded a year after ``as_of``.
 
-
-def funding_completion_model(
-    spark: SparkSession, folder: str, as_of: dt.date = I.AS_OF, window_days: int = 365
-) -> DataFrame:
-    """Score every open ledger row by its chance of being fully funded within a year.
-
-    Trained on ledger rows instructed at least ``window_days`` before ``as_of``
-    whose fully-funded flag reads true or false: for them the year has passed
-    and the flag is the outcome.  The inputs are what is known when a row is
-    entered or shortly after (transaction type, advisor, commitment size,
-    received and executed flags, sheet) and the fund's pooled paid-in share
-    on the platform.  Open rows are those whose flag reads false.  When the
-    training rows hold fewer than two outcomes the score is null.
+    The ledger has no funding dates, so the level comes from how the funded share grows with age
+    (:func:`~fundrecon.operators.forecasting.funded_by_age`).  Within an age, rows that look more like
+    funded ones get a higher chance: a logistic regression on today's flags compares them by commitment,
+    capital called to date, received and executed flags, advisor and the fund's paid-in share.  A row
+    without an instruction date is rated at the mean level of all open rows.
     """
     ensure_checkpoint_dir(spark)
     rows = _funding_rows(spark, folder, as_of).checkpoint()
-    train = _labelled(rows, as_of, window_days)
-    scored = rows.filter(is_false("fully_funded"))
+    train, scored = _labelled(rows), rows.filter(F.col("funded_reading") == "false")
     if train.select("label").distinct().count() < 2:
-        return scored.select(*SCORE_COLUMNS, F.lit(None).cast("double").alias("completion_probability"))
-    model = FC.funding_completion_pipeline().fit(train)
-    return model.transform(scored).select(
-        *SCORE_COLUMNS, vector_to_array("probability")[1].alias("completion_probability")
-    )
+        scored = scored.withColumn("likeness", F.lit(1.0))
+    else:
+        model = FC.funding_completion_pipeline().fit(train)
+        scored = model.transform(scored).withColumn("likeness", vector_to_array("probability")[1])
+    ages = FC.funded_by_age(rows).checkpoint()
+    mean_level = ages.agg(F.sum(F.col("next_year") * F.col("open_rows")) / F.nullif(F.sum("open_rows"), F.lit(0.0))).first()[0] or 0.0
+    # one row per year of age, and one for rows of unknown age
+    scored = scored.select("sheet", "row_seq", *POSITION, F.coalesce("age_years", F.lit(-1)).alias("age_years"), "likeness")
+    means = scored.groupBy("age_years").agg(F.avg("likeness").alias("mean_likeness")).join(ages, "age_years", "left")
+    level = F.coalesce("next_year", F.lit(mean_level))
+    chance = F.least(level * F.col("likeness") / F.col("mean_likeness"), F.lit(1.0))
+    return scored.join(F.broadcast(means), "age_years").select("sheet", "row_seq", *POSITION, chance.alias("chance"))
 
 
 def funding_completion_evaluation(
     spark: SparkSession,
     folder: str,
     as_of: dt.date = I.AS_OF,
-    window_days: int = 365,
     holdout_share: float = 0.2,
     seed: int = 7,
 ) -> DataFrame:
-    """Held-out accuracy of the funding-completion model (one row).
+    """Held-out accuracy of the regression behind the funding-completion chances (one row).
 
     The labelled rows are split at random (seeded) into training and held-out
     rows; the model is fitted on the first and scored on the second: area
@@ -232,7 +228,7 @@ def funding_completion_evaluation(
     rate.
     """
     ensure_checkpoint_dir(spark)
-    labelled = _labelled(_funding_rows(spark, folder, as_of), as_of, window_days).checkpoint()
+    labelled = _labelled(_funding_rows(spark, folder, as_of)).checkpoint()
     train, held = labelled.randomSplit([1.0 - holdout_share, holdout_share], seed)
     train, held = train.checkpoint(), held.checkpoint()
     base = train.agg(F.avg("label")).first()[0] or 0.0

@@ -211,7 +211,23 @@ def test_funding_model_scores_every_open_row(spark, small_dir):
     scored = P.funding_completion_model(spark, small_dir)
     ledger = I.conformed_ledger(spark, small_dir)
     assert scored.count() == ledger.filter(is_false("fully_funded")).count()
-    assert scored.filter(~F.col("completion_probability").between(0.0, 1.0)).count() == 0
+    assert scored.filter(F.col("chance").isNull() | ~F.col("chance").between(0.0, 1.0)).count() == 0
+
+
+def test_funding_chances_follow_the_growth_of_the_funded_share(spark, medium_dir):
+    rows = I.conformed_ledger(spark, medium_dir).select("sheet", "row_seq", "instruction_date", "fully_funded").collect()
+    flags = defaultdict(list)
+    for r in rows:
+        flag = (r.fully_funded or "").strip().lower()
+        if flag and r.instruction_date:
+            flags[max((I.AS_OF - r.instruction_date).days // 365, 0)].append(flag not in ("false", "0", "0.0", "no", "n"))
+    funded, so_far = {}, 0.0
+    for age in range(max(flags) + 1):
+        so_far = max(so_far, sum(flags[age]) / len(flags[age]) if flags[age] else 0.0)
+        funded[age] = so_far
+    want = [0.0 if funded[a] == 1 or a == max(funded) else (funded[a + 1] - funded[a]) / (1 - funded[a]) for a in funded for f in flags[a] if not f]
+    got = P.funding_completion_model(spark, medium_dir).agg(F.avg("chance")).first()[0]
+    assert got == pytest.approx(sum(want) / len(want), abs=0.05)
 
 
 @pytest.mark.parametrize(
