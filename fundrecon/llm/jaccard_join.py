@@ -183,7 +183,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A text with fewer words is one
     shingle; a null text, or one without words, has an empty set and no links.  Returns one row per row
     of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ID of the group; null only if
-    no member has an ID) and ``key``, a hash of the row's ID and text.
+    no member has an ID), ``component``, which tells groups apart even if IDs are null or repeated (null
+    for an empty set), and ``key``, a hash of the row's ID and text.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
     sketches = stored(keyed.mapInArrow(*_sketch(words, percent)), "shingle-samples")
@@ -207,8 +208,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = named.select("node", "component").join(named.groupBy("component").agg(F.min("least").alias("component_id")), "component")
     rows = sketches.select("doc_id", "key", F.col("n").cast("long").alias("n_shingles"), "node")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    joined = rows.join(groups.select("node", "component_id"), "node", "left")
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), "key")
+    joined = rows.join(groups, "node", "left")
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), "component", "key")
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -218,9 +219,9 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     """
     own = free_prefix(docs)
     groups = stored(jaccard_groups(docs, words, percent).filter("n_shingles > 0"), "near-copies")
-    rows = groups.groupBy("component_id", "key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
-    marked = rows.join(first, rows["component_id"].eqNullSafe(first["component_id"])).withColumn("stays", F.col("key") == F.col("first.key"))
+    rows = groups.groupBy("component", "key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    marked = rows.join(first, "component").withColumn("stays", F.col("key") == F.col("first.key"))
     # Of a chosen row that is repeated, all leave and one comes back.
     gone = stored(marked.filter("not stays or copies > 1").select(F.col("key").alias(f"{own}key"), "stays"), "near-copies-gone")
     key = F.xxhash64("doc_id", "text") == F.col(f"{own}key")
@@ -234,4 +235,4 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> D
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group the rows of ``documents`` by sets of four-word shingles that are 85 percent equal."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return jaccard_groups(docs, words=4, percent=85).drop("key")
+    return jaccard_groups(docs, words=4, percent=85).drop("component", "key")

@@ -86,6 +86,12 @@ def test_one_row_of_each_group_stays(spark):
     assert sum(not shingles(r.text, 5) for r in rows) == 3
 
 
+def test_unlike_texts_stay_though_their_ids_are_null_or_equal(spark):
+    texts = ["one two three four five six", "red green blue black white grey", "north east south west up down", "oak elm ash fir pine yew"]
+    table = spark.createDataFrame([(i, t, "", 1, 1) for i, t in zip([None, None, 7, 7], texts)], SCHEMA)
+    assert sorted(r.text for r in without_near_copies(table).collect()) == sorted(texts)
+
+
 def test_an_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert jaccard_groups(empty).count() == 0 and without_near_copies(empty).count() == 0
