@@ -3,7 +3,7 @@
 Equal sets count once.  Candidate sets are brought together through shared rare shingles, and each
 group of candidates is joined in one place or, if it is large, block by block.  Within a group an index
 lists the sets that hold each shingle by position in size order, so the part of a list that cannot
-qualify is skipped.  The overlaps of a set are not counted anew: they follow from those of a similar
+qualify is skipped.  Every link is found; as a large group has very many, each set's are counted.  The overlaps of a set are not counted anew: they follow from those of a similar
 set by the few shingles in which the two differ.
 """
 
@@ -105,72 +105,92 @@ def _candidate_groups(sketches: DataFrame) -> DataFrame:
     return connected_components(nodes, edges)
 
 
-def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect every two linked sets of the group, directly or over others.
+def links_within(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every link of the group once: a set, and the sets no larger than it that it is linked to.
 
-    A link joins sets ``i`` and ``j`` with ``100 * |i & j| >= percent * |i | j|``; links between sets
-    that are connected already are left out.
+    A link joins sets ``i`` and ``j`` with ``100 * |i & j| >= percent * |i | j|``.
     """
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
-    tokens, number = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    holder = np.repeat(np.arange(len(sets)), sizes)
-    index = holder[np.argsort(number, kind="stable")]  # the sets of each token, ascending in size
-    lists = np.append(0, np.cumsum(np.bincount(number, minlength=len(tokens))))
+    _, number = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    # The sets of each token, ascending in size, as one number for both.
+    index = np.sort(number * len(sets) + np.repeat(np.arange(len(sets)), sizes))
     own = np.split(number, np.cumsum(sizes)[:-1])
-    group = np.arange(len(sets))
-
-    def held(which: np.ndarray) -> np.ndarray:
-        """For each set, how many of the tokens it holds."""
-        lengths = lists[which + 1] - lists[which]
-        ends = np.cumsum(lengths)
-        at = np.repeat(lists[which] - ends + lengths, lengths) + np.arange(int(ends[-1]) if len(ends) else 0)
-        return np.bincount(index[at], minlength=len(sets))
-
-    links = []
-    base = answers = None
-    for i in range(len(sets)):
-        # Only sets of a size that can qualify, and not connected yet, are open questions.
-        low, high = np.searchsorted(sizes, [-(-sizes[i] * percent // 100), sizes[i] * 100 // percent + 1])
-        if (group[low:high] == group[i]).all():
+
+    def held(which: np.ndarray, low: int, high: int) -> np.ndarray:
+        """For each set from ``low`` to ``high``, how many of the tokens it holds."""
+        starts, ends = (np.searchsorted(index, which * len(sets) + place) for place in (low, high))
+        lengths = ends - starts
+        total = np.cumsum(lengths)
+        at = np.repeat(starts - total + lengths, lengths) + np.arange(int(total[-1]) if len(total) else 0)
+        return np.bincount(index[at] % len(sets) - low, minlength=high - low)
+
+    lows = np.searchsorted(sizes, -(-sizes * percent // 100))
+    highs = np.searchsorted(sizes, sizes * 100 // percent + 1)
+    base, first, last, answers = None, 0, 0, None
+    for i, low in enumerate(lows):
+        if low == i and highs[i] == i + 1:
             continue
         gone = new = own[i]
-        if base is not None:
+        if i < last:
             gone, new = np.setdiff1d(base, own[i], assume_unique=True), np.setdiff1d(own[i], base, assume_unique=True)
-        if base is None or len(gone) + len(new) >= len(own[i]):
-            base, answers = own[i], held(own[i])
-            overlap = answers
+        if i >= last or len(gone) + len(new) >= len(own[i]):
+            # Later sets that can be like this one ask for no others than these.
+            base, first, last = own[i], low, highs[i]
+            answers = held(base, first, last)
+            both = answers[: i - low]
         else:
-            overlap = answers - held(gone) + held(new)
-        both = overlap[low:high]
-        for j in low + np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[low:high] - both)):
-            if group[j] != group[i]:
-                links.append((int(order[i]), int(order[j])))
-                group[group == group[j]] = group[i]
-    return links
+            both = answers[low - first : i - first] - held(gone, low, i) + held(new, low, i)
+        linked = low + np.flatnonzero(100 * both >= percent * (sizes[i] + sizes[low:i] - both))
+        if len(linked):
+            yield int(order[i]), order[linked]
 
 
 def _join_groups(words: int, percent: int):
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, nodes, sets = None, [], []
+        """Links that connect what all links connect, and for each set the rows that it is linked to."""
+        current, members, sets, seen = None, [], [], set()
 
         def finish() -> Iterator[pa.RecordBatch]:
-            if len(sets) > 1 and (found := links_within(sets, percent)):
-                a, b = np.array(nodes)[np.array(found)].T
-                yield pa.RecordBatch.from_pydict({"src": a, "dst": b})
+            if len(sets) < 2:
+                return
+            nodes, copies, blocks, home = (np.array(x) for x in zip(*members))
+            group, counts, links = np.arange(len(sets)), np.zeros(len(sets), np.int64), []
+            for i, linked in links_within(sets, percent):
+                # Two sets of one block meet in several places and are counted in one.
+                here = linked[(blocks[linked] != blocks[i]) | home[i]]
+                counts[i] += copies[here].sum()
+                counts[here] += copies[i]
+                _, once = np.unique(group[linked], return_index=True)
+                for j in linked[once]:
+                    if group[j] != group[i]:
+                        links.append((i, j))
+                        group[group == group[j]] = group[i]
+            some = np.flatnonzero(counts)
+            a, b = nodes[np.array(links, dtype=np.int64).reshape(-1, 2)].T
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "src": np.append(a, nodes[some]),
+                    "dst": pa.array(np.append(b, nodes[some]), mask=np.arange(len(a) + len(some)) >= len(a)),
+                    "rows": np.append(np.zeros_like(a), counts[some]),
+                }
+            )
 
         for batch in batches:
-            texts, keys = as_texts(batch["text"]), zip(*(batch[c].to_pylist() for c in ("cluster", "a", "b")))
-            members, keys = batch["node"].to_numpy(), list(keys)
+            texts, keys = as_texts(batch["text"]), list(zip(*(batch[c].to_pylist() for c in ("cluster", "a", "b"))))
+            found = list(zip(*(batch[c].to_pylist() for c in ("node", "copies", "own", "home"))))
             for a, b in slices(texts):
                 hashes, sizes, _ = shingle_sets(texts.slice(a, b - a), words)
                 for i, one in enumerate(np.split(hashes, np.cumsum(sizes)[:-1]), a):
                     if keys[i] != current:
                         yield from finish()
-                        current, nodes, sets = keys[i], [], []
-                    nodes.append(members[i])
-                    sets.append(one)
+                        current, members, sets, seen = keys[i], [], [], set()
+                    # A row that is repeated brings its set again.
+                    if found[i] not in seen:
+                        seen.add(found[i])
+                        members.append(found[i])
+                        sets.append(one)
         yield from finish()
 
     return join
@@ -183,33 +203,37 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A text with fewer words is one
     shingle; a null text, or one without words, has an empty set and no links.  Returns one row per row
     of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ID of the group; null only if
-    no member has an ID), ``component``, which tells groups apart even if IDs are null or repeated (null
+    no member has an ID), ``n_links``, the number of other rows that it is linked to, ``component``, which tells groups apart even if IDs are null or repeated (null
     for an empty set), and ``key``, a hash of the row's ID and text.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
     sketches = stored(keyed.mapInArrow(*_sketch(words, percent)), "shingle-samples")
     clusters = _candidate_groups(sketches.filter("size(sample) > 0"))
-    sets = sketches.filter("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.max("n").alias("n"), F.min("doc_id").alias("least"))
+    sets = sketches.filter("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.max("n").alias("n"), F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     sets = stored(sets.join(clusters.withColumnRenamed("component", "cluster"), "node", "left"), "distinct-sets")
 
     sizes = sets.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
-    members = stored(sets.filter("cluster is not null").join(sizes, "cluster").select("key", "node", "cluster", "blocks"), "candidate-sets")
+    members = stored(sets.filter("cluster is not null").join(sizes, "cluster").select("key", "node", "copies", "cluster", "blocks"), "candidate-sets")
     own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own))
-    placed = keyed.select("key", "text").join(small(members), "key").select("node", "cluster", "text", own.alias("own"), F.explode(others).alias("other"))
+    placed = keyed.select("key", "text").join(small(members), "key").select("node", "copies", "cluster", "blocks", "text", own.alias("own"), F.explode(others).alias("other"))
     place = ["cluster", "a", "b"]
-    pairs = placed.select("cluster", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "node", "text")
-    joined = pairs.repartition(*place).sortWithinPartitions(*place).mapInArrow(_join_groups(words, percent), "src long, dst long")
-    links = stored(joined, "shingle-links")
+    home = (F.col("other") == (F.col("own") + 1) % F.col("blocks")).alias("home")
+    pairs = placed.select("cluster", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "node", "copies", "own", home, "text")
+    joined = pairs.repartition(*place).sortWithinPartitions(*place).mapInArrow(_join_groups(words, percent), "src long, dst long, rows long")
+    found = stored(joined, "shingle-links")
+    links = found.filter("dst is not null").select("src", "dst")
+    counted = found.filter("dst is null").groupBy(F.col("src").alias("node")).agg(F.sum("rows").alias("linked"))
 
     linked = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), links)
-    named = sets.select("node", "least").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = sets.select("node", "least", "copies").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = named.join(counted, "node", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("linked", F.lit(0)))
     named = stored(named, "linked-sets")
-    groups = named.select("node", "component").join(named.groupBy("component").agg(F.min("least").alias("component_id")), "component")
+    groups = named.select("node", "component", "n_links").join(named.groupBy("component").agg(F.min("least").alias("component_id")), "component")
     rows = sketches.select("doc_id", "key", F.col("n").cast("long").alias("n_shingles"), "node")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     joined = rows.join(groups, "node", "left")
-    return joined.select("doc_id", "n_shingles", component.alias("component_id"), "component", "key")
+    return joined.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component", "key")
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

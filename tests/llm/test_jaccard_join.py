@@ -53,23 +53,21 @@ def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, size, percen
     monkeypatch.setattr("fundrecon.llm.jaccard_join.BLOCK", 900)
     docs = made_up_documents(size)
     found = jaccard_groups(spark.createDataFrame(docs, SCHEMA), size, percent)
+    sets = [shingles(text, size) for _, text, *_ in docs]
+    links = [sum(100 * len(a & b) >= percent * len(a | b) for b in sets if b) - 1 if a else 0 for a in sets]
+    assert sorted((r.n_shingles, r.n_links) for r in found.collect()) == sorted(zip(map(len, sets), links))
     known = lambda rows: sorted(rows, key=lambda r: tuple((x is None, x or 0) for x in r))
     assert known((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == known(expected_groups(docs, size, percent))
 
 
-def test_links_connect_what_all_pairs_connect():
+def test_links_are_those_of_a_comparison_of_all_pairs():
     rng = np.random.RandomState(3)
     for _ in range(60):
         base = rng.randint(0, 10**6, 60)
         sets = [np.unique(np.append(rng.permutation(base)[: rng.randint(40, 61)], rng.randint(0, 50, rng.randint(0, 8)))) for _ in range(25)]
-        root = list(range(25))
-        for a, b in links_within(sets, 80):
-            assert 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
-            root = [root[a] if r == root[b] else r for r in root]
-        for a in range(25):
-            for b in range(a):
-                if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b])):
-                    assert root[a] == root[b]
+        links = [tuple(sorted((a, int(b)))) for a, linked in links_within(sets, 80) for b in linked]
+        expected = [(b, a) for a in range(25) for b in range(a) if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
+        assert sorted(links) == sorted(expected)
 
 
 def test_one_row_of_each_group_stays(spark):
