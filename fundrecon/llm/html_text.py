@@ -1,9 +1,9 @@
 """Main text of web pages by differencing each page with its nearest neighbour on the same host.
 
 Pages of a host are paired in the order of their URL paths.  A longest common subsequence aligns the
-text lines of a pair, and lines that both pages share are taken for the site's frame and deleted.
-Markup then corrects the choice where it is plain: a line inside an article stays though a copy of the
-article stands next to it, and a menu or notice goes though no neighbour has it.
+text lines of a pair, and lines that both pages share are taken for the site's frame and deleted, inside
+articles too.  Markup corrects the choice where it is plain: an article stays though a copy of it stands
+next to it, and a menu or notice goes though no neighbour has it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from fundrecon.llm.storage import small, stored
 from fundrecon.llm.url_filter import url_host, url_path
 
-UNSURE, ARTICLE, FRAME = 0, 1, 2
+#: What markup says of a line.  An element named like a frame may hold the article, one of a frame's tags may not.
+UNSURE, ARTICLE, NAMED_FRAME, FRAME = 0, 1, 2, 3
 
 FRAME_TAGS = frozenset("aside button dialog footer form header menu nav noscript select".split())
 DROPPED_TAGS = frozenset("script style template textarea title iframe svg noembed noframes object canvas math".split())
@@ -46,9 +47,7 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_frame(tag: str, attributes: str) -> bool:
-    if tag in FRAME_TAGS:
-        return True
+def _has_frame_name(tag: str, attributes: str) -> bool:
     names = (x for groups in _NAMES.findall(attributes) for x in groups if x) if attributes else ()
     return tag not in ("html", "body") and any(w.lower() in FRAME_NAMES for x in names for w in _WORD.findall(x))
 
@@ -93,9 +92,13 @@ def page_lines(source: str | None) -> tuple[list[str], list[int]]:
             elif open_tags and open_tags[-1][0] == "p" and name not in INLINE_TAGS:
                 open_tags.pop()
             kind = open_tags[-1][1] if open_tags else UNSURE
-            if _is_frame(name, attributes):
+            if kind == FRAME or name in FRAME_TAGS:
                 inner = FRAME
-            elif name in ("article", "main") or "articleBody" in attributes:
+            elif _has_frame_name(name, attributes):
+                inner = NAMED_FRAME
+            elif name in ("article", "main"):
+                inner = ARTICLE
+            elif "articleBody" in attributes:
                 inner = max(kind, ARTICLE)
             else:
                 inner = kind
@@ -152,25 +155,37 @@ def _line_hashes(lines: list[str]) -> list[int]:
 
 
 def _shared(pages: Iterator[tuple]) -> Iterator[tuple[int, list[int]]]:
-    """For each two successive pages of one host, ``(key, lines)`` that they share, for both."""
+    """For each two successive pages of one host, ``(key, lines)`` that they share, for both.
+
+    Lines of both articles do not count if they are half of the shorter article or more: it is a copy then.
+    """
     before = None
     for page in pages:
         # A page that equals its neighbour line by line says nothing about either's frame.
         if before and before[1] == page[1] and list(before[2]) != list(page[2]):
-            pairs = common_lines(list(before[2]), list(page[2]))
+            a, b = before[3], page[3]
+            # An article's line in the frame of its neighbour is a link to it.
+            pairs = [(i, j) for i, j in common_lines(list(before[2]), list(page[2])) if min(a[i], b[j]) >= 0 or max(a[i], b[j]) <= 0]
+            inside = sum(a[i] for i, j in pairs if a[i] > 0 and b[j] > 0)
+            if 2 * inside >= min(sum(x for x in sizes if x > 0) for sizes in (a, b)):
+                pairs = [(i, j) for i, j in pairs if a[i] <= 0 or b[j] <= 0]
             if pairs:
                 yield before[0], [i for i, _ in pairs]
                 yield page[0], [j for _, j in pairs]
         before = page
 
 
-_PAGE = ["key", "host", "lines"]
+_PAGE = ["key", "host", "lines", "sizes"]
 
 
 def _hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each page's lines as hashes, and their sizes: characters in an article, -1 in a marked frame, else 0."""
+    size = lambda line, kind: len(line) if kind == ARTICLE else -1 if kind in (NAMED_FRAME, FRAME) else 0
     for frame in frames:
-        frame["lines"] = [_line_hashes(page_lines(source)[0]) for source in frame["html"]]
-        yield frame[["key", "host", "path", "lines"]]
+        pages = [page_lines(source) for source in frame["html"]]
+        frame["lines"] = [_line_hashes(lines) for lines, _ in pages]
+        frame["sizes"] = [list(map(size, *page)) for page in pages]
+        yield frame[["key", "host", "path", "lines", "sizes"]]
 
 
 def _difference(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,13 +195,13 @@ def _difference(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pages = list(frame[_PAGE].itertuples(index=False, name=None))
         if not pages:
             continue
-        out = [(key, shared, -1, None, None) for key, shared in _shared(([last] if last else []) + pages)]
+        out = [(key, shared, -1, None, None, None) for key, shared in _shared(([last] if last else []) + pages)]
         if last is None:
-            out.append((pages[0][0], None, 2 * part, pages[0][1], pages[0][2]))
+            out.append((pages[0][0], None, 2 * part, *pages[0][1:]))
         last = pages[-1]
-        yield pd.DataFrame(out, columns=["key", "shared", "edge", "host", "lines"])
+        yield pd.DataFrame(out, columns=["key", "shared", "edge", *_PAGE[1:]])
     if last is not None:
-        yield pd.DataFrame([(last[0], None, 2 * part + 1, last[1], last[2])], columns=["key", "shared", "edge", "host", "lines"])
+        yield pd.DataFrame([(last[0], None, 2 * part + 1, *last[1:])], columns=["key", "shared", "edge", *_PAGE[1:]])
 
 
 def neighbour_lines(pages: DataFrame) -> DataFrame:
@@ -197,11 +212,11 @@ def neighbour_lines(pages: DataFrame) -> DataFrame:
     host of any size is spread over many tasks; pairs that a partition border parts are compared from
     the borders' pages alone.
     """
-    lines = pages.mapInPandas(_hashed, "key long, host string, path string, lines array<long>")
-    least = F.min_by(F.struct("host", "path", "lines"), F.struct("host", "path")).alias("page")
+    lines = pages.mapInPandas(_hashed, "key long, host string, path string, lines array<long>, sizes array<int>")
+    least = F.min_by(F.struct("host", "path", "lines", "sizes"), F.struct("host", "path")).alias("page")
     lines = lines.filter("size(lines) > 0").groupBy("key").agg(least).select("key", "page.*")
     ordered = lines.repartitionByRange("host", "path", "key").sortWithinPartitions("host", "path", "key")
-    schema = "key long, shared array<int>, edge int, host string, lines array<long>"
+    schema = "key long, shared array<int>, edge int, host string, lines array<long>, sizes array<int>"
     found = stored(ordered.mapInPandas(_difference, schema), "shared-lines")
     edges = found.filter("edge >= 0")
     order = Window.orderBy("edge")  # two pages for each partition
@@ -213,7 +228,7 @@ def neighbour_lines(pages: DataFrame) -> DataFrame:
             out = []
             for row in frame.itertuples(index=False):
                 following = row.next if isinstance(row.next, dict) else row.next.asDict()
-                out += _shared(iter([(row.key, row.host, row.lines), tuple(following[c] for c in _PAGE)]))
+                out += _shared(iter([tuple(getattr(row, c) for c in _PAGE), tuple(following[c] for c in _PAGE)]))
             yield pd.DataFrame(out, columns=["key", "shared"])
 
     both = found.filter("edge < 0").select("key", "shared").unionByName(borders.mapInPandas(compare, "key long, shared array<int>"))
@@ -223,15 +238,14 @@ def neighbour_lines(pages: DataFrame) -> DataFrame:
 def main_text(source: str | None, shared: list[int] | None) -> str:
     """The page's main text, given the lines it shares with its neighbours.
 
-    If markup names an article, its lines are the text.  Else the text is every line that is neither
-    shared nor in a marked frame; a page that would lose all its lines that way keeps the shared ones.
+    The text is every line that is not shared: of the article if markup names one, else of all that is
+    not in a marked frame.  A page that would lose all its lines that way keeps the shared ones.
     """
     lines, kinds = page_lines(source)
-    if ARTICLE in kinds:
-        return " ".join(line for line, kind in zip(lines, kinds) if kind == ARTICLE)
-    unsure = [i for i, kind in enumerate(kinds) if kind == UNSURE]
+    wanted = ARTICLE if ARTICLE in kinds else UNSURE
+    inside = [i for i, kind in enumerate(kinds) if kind == wanted]
     common = set(() if shared is None else shared)
-    return " ".join(lines[i] for i in [i for i in unsure if i not in common] or unsure)
+    return " ".join(lines[i] for i in [i for i in inside if i not in common] or inside)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
