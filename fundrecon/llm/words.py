@@ -107,11 +107,15 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Split and hash the words of every text (an array from ``as_texts`` or a slice of one)."""
+def hash_words(texts: pa.Array, separator: np.ndarray = SEPARATOR, values: np.ndarray = FOLDED_VALUES) -> Words:
+    """Split and hash the words of every text (an array from ``as_texts`` or a slice of one).
+
+    ``separator`` tells for each byte whether it stands between words.  With ``BYTE_VALUES`` as
+    ``values``, capital letters differ from small ones.
+    """
     data, text_starts = text_bytes(texts)
     outside = np.ones(len(data) + 1, dtype=bool)
-    np.take(SEPARATOR, data, out=outside[1:])
+    np.take(separator, data, out=outside[1:])
     begins = outside[:-1] & ~outside[1:]
     cuts = text_starts[(text_starts > 0) & (text_starts < len(data))]
     begins[cuts] = ~outside[cuts + 1]
@@ -122,7 +126,7 @@ def hash_words(texts: pa.Array) -> Words:
     ends[len(data)] = len(data) > 0 and not outside[len(data)]
     stops = np.flatnonzero(ends)
     first = np.searchsorted(starts, text_starts)
-    return Words(hash_runs(data, starts, stops, FOLDED_VALUES), starts, stops, first, data, text_starts)
+    return Words(hash_runs(data, starts, stops, values), starts, stops, first, data, text_starts)
 
 
 def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
