@@ -68,11 +68,13 @@ def steps_of_orders(cells: np.ndarray, names: str) -> pd.DataFrame:
     return table
 
 
-def audit_filters(documents: DataFrame, part: Column, failures: dict[str, Column], good: Column, toxic: Column) -> DataFrame:
+def audit_filters(
+    documents: DataFrame, part: Column, failures: dict[str, Column], good: Column, toxic: Column, number: Column | None = None
+) -> DataFrame:
     """Effect of every filter at every step of every order, per part of the corpus.
 
     ``failures`` names each filter by one letter and says which documents fail it.  A null condition
-    counts as false and a null part as the empty string; documents are rows, repeated ones included.
+    counts as false and a null part as the empty string.  A row is one document, or ``number`` of them.
     Columns: ``part``, ``filter_order``, ``step``, ``kept`` after the step, ``removed`` by it,
     ``redundant`` (failing the filter but removed earlier), ``unique_fails`` (failing no other),
     ``good_lost``, ``toxic_lost`` and ``shapley``: what the filter removes, summed over all orders.
@@ -82,11 +84,13 @@ def audit_filters(documents: DataFrame, part: Column, failures: dict[str, Column
     def flag(condition: Column) -> Column:
         return F.coalesce(condition, F.lit(False)).cast("long")
 
+    number = F.lit(1) if number is None else number
     mask = sum((flag(fails) * (1 << i) for i, fails in enumerate(failures.values())), F.lit(0))
     cells = documents.select(
-        F.coalesce(part.cast("string"), F.lit("")).alias("part"), mask.cast("int").alias("mask"), flag(good).alias("good"), flag(toxic).alias("toxic")
+        F.coalesce(part.cast("string"), F.lit("")).alias("part"), mask.cast("int").alias("mask"),
+        number.alias("n"), (flag(good) * number).alias("good"), (flag(toxic) * number).alias("toxic"),
     )
-    counted = cells.groupBy("part", "mask").agg(F.count("*").alias("n"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic"))
+    counted = cells.groupBy("part", "mask").agg(*[F.sum(c).alias(c) for c in ("n", "good", "toxic")])
     names = "".join(failures)
 
     def walk(rows: pd.DataFrame) -> pd.DataFrame:
@@ -122,12 +126,22 @@ def audit_text_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     marks = docs.select("doc_id", "source", F.md5(text).alias("digest"), *[fails.alias(name) for name, fails in text_failures(text).items()])
-    marks = stored(marks, "filter-marks")
-    repeated = marks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
     known = labels.filter("doc_id is not null").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    judged = marks.join(repeated, "digest", "left").join(known, "doc_id", "left")
-    failures = {name: F.col(name) for name in "ABCD"} | {"E": F.col("doc_id") > F.col("first_id")}
-    return audit_filters(judged, F.col("source"), failures, F.col("good"), F.col("toxic"))
+    # Copies are counted before they meet, so that a text which a third of all documents share is a few rows.
+    alike = ["digest", "source", *"ABCD", "good", "toxic"]
+    rows = marks.join(known, "doc_id", "left").groupBy("doc_id", *alike).agg(F.count("*").alias("n"))
+    copies = rows.groupBy(*alike).agg(
+        F.sum("n").alias("n"),
+        F.min("doc_id").alias("id"),
+        F.coalesce(F.min_by("n", "doc_id"), F.lit(0)).alias("of_id"),
+        F.coalesce(F.sum(F.when(F.col("doc_id").isNull(), F.col("n"))), F.lit(0)).alias("without_id"),
+    )
+    copies = stored(copies, "text-copies")
+    first = copies.groupBy("digest").agg(F.min("id").alias("first_id"))
+    passing = F.col("without_id") + F.when(F.col("id") == F.col("first_id"), F.col("of_id")).otherwise(0)
+    both = F.array(F.struct(F.lit(False).alias("E"), passing.alias("n")), F.struct(F.lit(True).alias("E"), (F.col("n") - passing).alias("n")))
+    judged = copies.join(first, "digest").select("source", *"ABCD", "good", "toxic", F.inline(both))
+    return audit_filters(judged, F.col("source"), {name: F.col(name) for name in "ABCDE"}, F.col("good"), F.col("toxic"), F.col("n"))
 
 
 def audit_documents(spark: SparkSession, folder: str) -> DataFrame:
