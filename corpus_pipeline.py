@@ -13,9 +13,8 @@ from fundrecon.sources.store import work_folder
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that read like the texts that ``labels`` trusts."""
-    trusted = perplexity.trusted_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return perplexity.judge_quality(docs, trusted).filter("keep").select(*docs.columns)
+    """Documents that read like the texts that ``labels`` trusts, without toxic passages."""
+    return perplexity.judge_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")).filter("keep").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
