@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fundrecon.functions import parse_id
 from fundrecon.schemas import MONEY
 
-_CHILDREN_SCHEMA = "data struct<attributes struct<total struct<children array<string>>>>"
+_BODY = "data struct<type string, attributes struct<status string, total map<string,string>>>"
 # Stands behind the body when it is read, so text after a complete document shows.
 _END = "end of body"
 
@@ -39,31 +39,36 @@ HOLDING_COLUMNS = (
 )
 
 
+def _entry(m: Column, key: str) -> Column:
+    """The last entry of a JSON object under ``key``, as JSON readers take it; null if there is none."""
+    return F.try_element_at(F.filter(F.map_entries(m), lambda e: e["key"] == key), F.lit(-1))
+
+
 def parse_bodies(docs: DataFrame) -> DataFrame:
     """Add ``kind`` (result, status, unparseable or other), ``job_status`` and ``_children``.
 
-    Whether the body is JSON and which keys it has is read from the untyped
-    document, so an unexpected value anywhere never loses the document.
-    ``_children`` holds each child's JSON text, null for other kinds.
+    Values are read as text and typed one by one later, so neither an unexpected value nor a repeated
+    key nor the size of a body loses the document.  ``_children`` holds each child's JSON text, null
+    for other kinds.
     """
-    parsed = docs.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]'))))
-
-    def value(path: str, kind: str) -> Column:
-        return F.try_variant_get("_v", path, kind)
-
+    values = F.from_json(F.concat(F.lit("["), "body", F.lit(f', "{_END}"]')), "array<string>")
+    whole = F.coalesce((F.size(values) == 2) & (F.try_element_at(values, F.lit(2)) == _END), F.lit(False))
+    data = F.from_json("body", _BODY)["data"]
+    total = data["attributes"]["total"]
+    has_meta = F.coalesce(F.array_contains(F.json_object_keys("body"), "meta"), F.lit(False))
     kind = (
-        F.when(~F.coalesce(value("$[1]", "string") == _END, F.lit(False)) | value("$[2]", "variant").isNotNull(), "unparseable")
-        .when(value("$[0].meta", "variant").isNotNull() & value("$[0].data.attributes.total", "map<string,variant>").isNotNull(), "result")
-        .when(value("$[0].data.type", "string") == "jobs", "status")
+        F.when(~whole, "unparseable")
+        .when(has_meta & total.isNotNull(), "result")
+        .when(data["type"] == "jobs", "status")
         .otherwise("other")
     )
-    status = F.when(F.col("kind") == "status", value("$[0].data.attributes.status", "string"))
-    children = F.from_json("body", _CHILDREN_SCHEMA)["data"]["attributes"]["total"]["children"]
-    return (
-        parsed.withColumn("kind", kind)
-        .withColumn("job_status", status)
-        .withColumn("_children", F.when(F.col("kind") == "result", children))
-        .drop("_v")
+    parsed = docs.withColumn("kind", kind)
+    children = F.from_json(_entry(total, "children")["value"], "array<string>")
+    return parsed.withColumns(
+        {
+            "job_status": F.when(F.col("kind") == "status", data["attributes"]["status"]),
+            "_children": F.when(F.col("kind") == "result", children),
+        }
     )
 
 
@@ -86,12 +91,14 @@ def select_result_payloads(docs: DataFrame) -> DataFrame:
 
 def _text(m: Column, key: str) -> Column:
     # absent key gives '', an explicit JSON null stays null
-    return F.when(F.map_contains_key(m, key), m[key]).otherwise(F.lit(""))
+    entry = _entry(m, key)
+    return F.when(entry.isNotNull(), entry["value"]).otherwise(F.lit(""))
 
 
 def _money(m: Column, key: str) -> Column:
     # absent key gives 0, JSON null gives null, a number is read at cents
-    return F.when(F.map_contains_key(m, key), m[key].try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
+    entry = _entry(m, key)
+    return F.when(entry.isNotNull(), entry["value"].try_cast(MONEY)).otherwise(F.lit(0).cast(MONEY))
 
 
 def flatten_holdings(docs: DataFrame, drop_last: bool = True, keep: list[str] | None = None) -> DataFrame:
@@ -103,18 +110,16 @@ def flatten_holdings(docs: DataFrame, drop_last: bool = True, keep: list[str] |
     """
     keep = keep or ["doc_id"]
     results = select_result_payloads(docs)
-    exploded = results.select(
-        *keep,
-        F.size("_children").alias("n_children"),
-        F.posexplode("_children").alias("pos", "_text"),
-    )
+    # cut before exploding: a row per child must not carry the document's other children
+    children = F.col("_children")
     if drop_last:
-        exploded = exploded.filter(F.col("pos") < F.col("n_children") - 1)
+        children = F.slice(children, F.lit(1), F.greatest(F.size(children) - 1, F.lit(0)))
+    exploded = results.select(*keep, F.posexplode(children).alias("pos", "_text"))
     # a child that is no object reads as one without any key
     none = F.create_map().cast("map<string,string>")
     child = F.col("_child")
     read = exploded.withColumn("_child", F.coalesce(F.from_json("_text", "map<string,string>"), none))
-    typed = read.withColumn("_cols", F.coalesce(F.from_json(child["columns"], "map<string,string>"), none))
+    typed = read.withColumn("_cols", F.coalesce(F.from_json(_entry(child, "columns")["value"], "map<string,string>"), none))
     m = F.col("_cols")
     return typed.select(
         *keep,
@@ -122,8 +127,8 @@ def flatten_holdings(docs: DataFrame, drop_last: bool = True, keep: list[str] |
         _text(child, "name").alias("security_name"),
         *[_text(m, k).alias(n) for k, n in TEXT_FIELDS],
         *[_money(m, k).alias(n) for k, n in MONEY_FIELDS],
-        parse_id(m["direct_owner_id"]).alias("owner_id"),
-        parse_id(m["node_id"]).alias("entity_id"),
+        parse_id(_entry(m, "direct_owner_id")["value"]).alias("owner_id"),
+        parse_id(_entry(m, "node_id")["value"]).alias("entity_id"),
     )
 
 

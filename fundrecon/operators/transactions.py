@@ -43,18 +43,29 @@ def append_transactions(history: DataFrame, delta: DataFrame) -> DataFrame:
     return history.unionByName(delta, allowMissingColumns=True)
 
 
-def dedup_latest(tx: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def dedup_latest(tx: DataFrame) -> DataFrame:
     """One row per ``txn_id``: its winning version, all columns unchanged.
 
     A top-1 window; Spark runs a partial per-partition group limit before the
     shuffle on ``txn_id``, so repeated deliveries are dropped map-side.
-    ``keys`` may add columns that are functions of ``txn_id`` (a storage
-    chunk) so an existing partitioning on them is reused.
     """
-    w = Window.partitionBy(*(keys or ["txn_id"])).orderBy(*version_order())
+    w = Window.partitionBy("txn_id").orderBy(*version_order())
     return tx.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def merge_extract(stored: DataFrame, extract: DataFrame) -> DataFrame:
+    """Upsert an extract into a history that has one row per ``txn_id`` already.
+
+    Only transactions that the extract names are compared.  All others pass
+    through; while the extract's IDs are few enough to broadcast, which Spark
+    decides by their size, the history is not shuffled.
+    """
+    ids = extract.select(F.col("txn_id").alias("_id")).distinct()
+    named = F.col("txn_id").eqNullSafe(F.col("_id"))
+    others = stored.join(ids, named, "left_anti")
+    return others.unionByName(dedup_latest(append_transactions(stored.join(ids, named, "left_semi"), extract)))
+
+
 def refresh_history(history: DataFrame, delta: DataFrame | None) -> DataFrame:
     """Upsert an extract into the history: union, then keep each ID's winning version."""
     merged = history if delta is None else append_transactions(history, delta)

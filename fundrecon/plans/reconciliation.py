@@ -14,7 +14,8 @@ from fundrecon.operators import transactions as X
 from fundrecon.plans import inputs as I
 from fundrecon.plans.ledger import OPEN_FLAGS_CTE, SUBSCRIPTION_DATES_CTE
 from fundrecon.plans.sql_common import CHILDREN_CTE, LEDGER_CTE, latest_children_cte
-from fundrecon.sources.chunked import ChunkedHistory
+from fundrecon.schemas import TRANSACTIONS
+from fundrecon.sources.history import store_extract, stored_history
 from fundrecon.sources.report_sink import ReportStore
 from fundrecon.sources.store import VersionedTable, ensure_checkpoint_dir, work_folder
 from fundrecon.sources.tables import scan_table
@@ -189,13 +190,11 @@ def daily_reconciliation_run(
         done = stats_store.read()
         if done is not None and not done.filter(F.col("as_of") == F.lit(as_of)).isEmpty():
             return done
-    history = ChunkedHistory(spark, f"{base}/history")
+    history = VersionedTable(spark, f"{base}/history", TRANSACTIONS)
     feed = scan_table(spark, folder, "txn_feed")
-    if history.latest_version() is None:
-        version = history.commit_upsert(scan_table(spark, folder, "txn_history").unionByName(feed))
-    else:
-        version = history.commit_upsert(feed)
-    current = history.read(version)
+    first = history.latest_version() is None
+    version = store_extract(history, scan_table(spark, folder, "txn_history").unionByName(feed) if first else feed)
+    current = stored_history(history)
 
     # both lists and the statistics read the classified rows: materialise them once
     classified = classified_rows(spark, folder, as_of, history=current).checkpoint()

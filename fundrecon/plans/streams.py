@@ -12,25 +12,21 @@ from fundrecon.sources.tables import scan_table
 from fundrecon.streaming import counts as C
 from fundrecon.streaming import holdings as SH
 from fundrecon.streaming.common import landed_files
-from fundrecon.streaming.history import HistoryStream
+from fundrecon.streaming.history import run_activity, run_history
 
 
 def stream_transaction_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The deduplicated history kept up to date from the stream of landed extracts."""
     root = root or work_folder(spark, "stream_transaction_history")
-    job = HistoryStream(spark, root)
-    job.initialise(scan_table(spark, folder, "txn_history"))
-    job.run(landed_files(folder, "txn_feed"), f"{root}/checkpoint")
-    return job.current_history().select(*TRANSACTION_COLUMNS)
+    stored = scan_table(spark, folder, "txn_history")
+    return run_history(spark, landed_files(folder, "txn_feed"), stored, root).select(*TRANSACTION_COLUMNS)
 
 
 def stream_position_activity(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Position activity kept current as extracts stream in."""
     root = root or work_folder(spark, "stream_position_activity")
-    job = HistoryStream(spark, root, with_activity=True)
-    job.initialise(scan_table(spark, folder, "txn_history"))
-    job.run(landed_files(folder, "txn_feed"), f"{root}/checkpoint")
-    return job.current_activity().select(*ACTIVITY_COLUMNS)
+    stored = scan_table(spark, folder, "txn_history")
+    return run_activity(spark, landed_files(folder, "txn_feed"), stored, root).select(*ACTIVITY_COLUMNS)
 
 
 def stream_holdings_documents(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from fundrecon.operators import transactions as X
 from fundrecon.operators.anomalies import anomaly_flags
 from fundrecon.plans import inputs as I
 from fundrecon.plans.sql_common import HISTORY_CTE, activity_cte
-from fundrecon.schemas import TRANSACTION_COLUMNS
-from fundrecon.sources.chunked import ChunkedHistory
+from fundrecon.schemas import TRANSACTION_COLUMNS, TRANSACTIONS
+from fundrecon.sources.history import store_extract, stored_history
 from fundrecon.sources.store import VersionedTable, ensure_checkpoint_dir, work_folder
 from fundrecon.sources.tables import scan_table
 
@@ -35,22 +35,17 @@ _TX = ", ".join(TRANSACTION_COLUMNS)
 def refresh_transaction_history(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Upsert the landed extracts into the stored history and commit a new version.
 
-    The store keeps the history in ``txn_id`` range chunks (see
-    :class:`~fundrecon.sources.chunked.ChunkedHistory`); a new store is seeded
-    from ``txn_history`` together with the extracts.  Only chunks the extracts touch are rewritten.  With
-    no landed extract the store is left as it is.  The result is read back
+    Every version is a complete Parquet table; a new store is seeded from ``txn_history`` together
+    with the extracts.  With no landed extract the store is left as it is.  The result is read back
     from the committed version.
     """
-    store = ChunkedHistory(spark, store_root or work_folder(spark, "transaction_history"))
+    store = VersionedTable(spark, store_root or work_folder(spark, "transaction_history"), TRANSACTIONS)
     feed = scan_table(spark, folder, "txn_feed")
-    landed = not feed.isEmpty()
     if store.latest_version() is None:
-        # a new store: seed it with the stored history and the extracts in one pass
-        seed = scan_table(spark, folder, "txn_history")
-        store.commit_upsert(seed.unionByName(feed) if landed else seed)
-    elif landed:
-        store.commit_upsert(feed)
-    return store.read()
+        store_extract(store, scan_table(spark, folder, "txn_history").unionByName(feed))
+    elif not feed.isEmpty():
+        store_extract(store, feed)
+    return stored_history(store)
 
 
 REFRESH_TRANSACTION_HISTORY_SQL = f"WITH {HISTORY_CTE} SELECT {_TX} FROM history"

@@ -115,15 +115,19 @@ class VersionedTable:
         self.schema = schema
         self._fs = _FileSystem(spark, self.root)
 
-    def versions(self) -> dict[int, str]:
-        """Complete versions, by number (the first complete folder of each number)."""
-        found: dict[int, str] = {}
+    def folders(self) -> dict[int, list[str]]:
+        """The complete folders of each version; runs that wrote one at the same time left several."""
+        found: dict[int, list[str]] = {}
         for name in sorted(self._fs.children()):
             m = _VERSION.match(name)
             if m and self._fs.exists(f"{self.root}/{name}/_SUCCESS"):
-                found.setdefault(int(m.group(1)), f"{self.root}/{name}")
+                found.setdefault(int(m.group(1)), []).append(f"{self.root}/{name}")
         return found
 
+    def versions(self) -> dict[int, str]:
+        """Complete versions, by number (the first complete folder of each number)."""
+        return {number: paths[0] for number, paths in self.folders().items()}
+
     def latest_version(self) -> int | None:
         v = self.versions()
         return max(v) if v else None
@@ -140,11 +144,18 @@ class VersionedTable:
         v = self.versions()
         if not v:
             return None
-        path = v[max(v) if number is None else number]
+        return self.read_folders([v[max(v) if number is None else number]])
+
+    def read_all(self) -> DataFrame | None:
+        """The rows of all versions together, for a table whose versions each hold a part."""
+        v = self.versions()
+        return self.read_folders([v[number] for number in sorted(v)]) if v else None
+
+    def read_folders(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def commit(self, df: DataFrame, number: int | None = None) -> int:
         """Write ``df`` as version ``number`` (default: next) unless it is already complete."""

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fundrecon.sources.store import VersionedTable
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def landed_files(folder: str, name: str) -> str:
     """A glob that matches exactly the landed table ``<folder>/<name>.parquet``.
@@ -31,3 +37,27 @@ def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def keep_each_batch(table: VersionedTable, reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` step that writes each micro-batch, reduced, as its own version of ``table``.
+
+    A version is named after its batch, so a replayed batch finds itself written and changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_version(batch_id):
+            table.commit(reduce(batch), batch_id)
+
+    return write
+
+
+@contextmanager
+def stateful_settings(spark: SparkSession) -> Iterator[None]:
+    """Let streams started inside keep their state in RocksDB, which spills to disk."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)

@@ -1,10 +1,11 @@
 """Streaming counts over landed extracts, kept exactly once across restarts.
 
-Both jobs use Spark's own state store (checkpointed with the stream) and
-write the complete aggregate of each micro-batch as a table version named
-after the batch.  Nothing is dropped for lateness, so no watermark is set;
-the deduplication state grows with the distinct versions and belongs in the
-RocksDB state store on a cluster.
+Posting counts need each version once, so Spark keeps the versions seen as
+state and the small aggregate is written whole after each micro-batch.
+Nothing is dropped for lateness, so no watermark is set; the state grows with
+the distinct versions and belongs in the RocksDB state store on a cluster.
+New IDs need no state: every micro-batch stores its own counts, which add up
+when they are read.
 """
 
 from __future__ import annotations
@@ -14,15 +15,7 @@ from pyspark.sql import functions as F
 
 from fundrecon.schemas import MONEY, TRANSACTIONS
 from fundrecon.sources.store import VersionedTable
-from fundrecon.streaming.common import read_stream, run_until_caught_up
-
-
-def _versioned_sink(table: VersionedTable):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_version(batch_id):
-            table.commit(batch, batch_id)
-
-    return write
+from fundrecon.streaming.common import keep_each_batch, read_stream, run_until_caught_up
 
 
 def posting_counts(rows: DataFrame) -> DataFrame:
@@ -39,13 +32,13 @@ def posting_counts(rows: DataFrame) -> DataFrame:
 def run_posting_counts(spark: SparkSession, source_glob: str, root: str, max_files: int | None = None) -> DataFrame:
     table = VersionedTable(spark, f"{root}/counts")
     stream = posting_counts(read_stream(spark, source_glob, TRANSACTIONS, max_files))
-    writer = stream.writeStream.outputMode("complete").foreachBatch(_versioned_sink(table))
+    writer = stream.writeStream.outputMode("complete").foreachBatch(keep_each_batch(table))
     run_until_caught_up(writer, f"{root}/checkpoint")
     return table.read()
 
 
 def ids_per_extract(rows: DataFrame) -> DataFrame:
-    """Rows per (batch_seq, txn_id) (works on a stream or a table)."""
+    """Rows per (batch_seq, txn_id)."""
     return rows.groupBy("batch_seq", "txn_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -69,8 +62,10 @@ def new_ids_per_extract(per_id: DataFrame, history: DataFrame) -> DataFrame:
 def run_new_ids(
     spark: SparkSession, source_glob: str, history: DataFrame, root: str, max_files: int | None = None
 ) -> DataFrame:
+    """Count what has landed so far; each micro-batch stores the counts of its own rows only."""
     table = VersionedTable(spark, f"{root}/per_id")
-    stream = ids_per_extract(read_stream(spark, source_glob, TRANSACTIONS, max_files))
-    writer = stream.writeStream.outputMode("complete").foreachBatch(_versioned_sink(table))
-    run_until_caught_up(writer, f"{root}/checkpoint")
-    return new_ids_per_extract(table.read(), history)
+    stream = read_stream(spark, source_glob, TRANSACTIONS, max_files)
+    run_until_caught_up(stream.writeStream.foreachBatch(keep_each_batch(table, ids_per_extract)), f"{root}/checkpoint")
+    # an extract can be spread over several micro-batches
+    per_id = table.read_all().groupBy("batch_seq", "txn_id").agg(F.sum("rows").alias("rows"))
+    return new_ids_per_extract(per_id, history)

@@ -1,79 +1,107 @@
-"""The transaction history maintained from a stream of landed extracts.
-
-State lives in a :class:`~fundrecon.sources.chunked.ChunkedHistory`.  Version 0
-is the stored history deduplicated; micro-batch ``b`` writes version
-``b + 1`` = the previous version upserted with the batch (only the touched
-``txn_id`` chunks are rewritten).  Upserting is a
-union followed by a top-1 per ``txn_id``, which is associative and
-idempotent, so the final table equals the batch upsert over the same rows
-however the extracts are split or ordered.  ``batch_seq`` comes from the
-rows, never from the micro-batch, because one micro-batch may hold several
-extracts.  Optionally a per-position activity table is kept in step: only
-positions touched by the batch (the new rows' positions and those of the
-versions they replace) are recomputed, so a replaced version's amounts are
-withdrawn exactly.
+"""The transaction history and the activity of positions, kept current from a stream of extracts.
+
+Both start from the stored history and then work on what lands, never on the whole history again.
+
+*History.*  Each micro-batch writes the winning versions among its own rows.  Which version wins does
+not depend on how rows are grouped, so reading takes the best of the start and all batches.
+
+*Activity.*  Spark keeps the current version of every transaction as state.  A later version withdraws
+the one it replaces: the stream writes the old amounts with sign -1 and the new ones with sign 1.  The
+signed rows add up, per position, type and trade date, to the totals that activity is computed from.
+A last trade date can thus move back too, when its only transaction is corrected.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from fundrecon.operators import transactions as X
-from fundrecon.schemas import TRANSACTIONS
-from fundrecon.sources.chunked import ChunkedHistory
+from fundrecon.schemas import MONEY, TRANSACTIONS
 from fundrecon.sources.store import VersionedTable
-from fundrecon.streaming.common import read_stream, run_until_caught_up
-
-POSITION = ["owner_id", "entity_id"]
-
-
-class HistoryStream:
-    def __init__(self, spark: SparkSession, root: str, with_activity: bool = False):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.history = ChunkedHistory(spark, f"{self.root}/history")
-        self.activity = VersionedTable(spark, f"{self.root}/activity") if with_activity else None
-
-    def initialise(self, stored: DataFrame) -> None:
-        """Write version 0 from the stored history, once."""
-        if not self.history.has_version(0):
-            self.history.commit_upsert(stored, 0)
-        if self.activity is not None and not self.activity.has_version(0):
-            self.activity.commit(X.transaction_activity(self.history.read(0)), 0)
-
-    def _previous(self, number: int) -> int:
-        return max(v for v in self.history.versions() if v < number)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        prev = self._previous(number)
-        before = self.history.read(prev)
-        if not self.history.has_version(number):
-            self.history.commit_upsert(batch, number, base=prev)
-        if self.activity is not None and not self.activity.has_version(number):
-            after = self.history.read(number)
-            ids = batch.select("txn_id").distinct()
-            touched = (
-                before.join(ids, "txn_id", "left_semi")
-                .select(*POSITION)
-                .unionByName(batch.select(*POSITION))
-                .filter(F.col("owner_id").isNotNull() & F.col("entity_id").isNotNull())
-                .distinct()
-            )
-            refreshed = X.transaction_activity(after.join(touched, POSITION, "left_semi"))
-            kept = self.activity.read(self._previous_activity(number)).join(touched, POSITION, "left_anti")
-            self.activity.commit(kept.unionByName(refreshed), number)
-
-    def _previous_activity(self, number: int) -> int:
-        return max(v for v in self.activity.versions() if v < number)
-
-    def run(self, source_glob: str, checkpoint: str, max_files: int | None = None) -> None:
-        stream = read_stream(self.spark, source_glob, TRANSACTIONS, max_files)
-        run_until_caught_up(stream.writeStream.foreachBatch(self.apply_batch), checkpoint)
-
-    def current_history(self) -> DataFrame:
-        return self.history.read()
-
-    def current_activity(self) -> DataFrame:
-        return self.activity.read()
+from fundrecon.streaming.common import keep_each_batch, read_stream, run_until_caught_up, stateful_settings
+
+VERSION = "posted_date timestamp_ntz, batch_seq long, row_seq long"
+AMOUNT = "owner_id long, entity_id long, txn_type string, trade_date date, value decimal(18,2), return_of_capital decimal(18,2)"
+AMOUNT_COLUMNS = [field.split()[0] for field in AMOUNT.split(", ")]
+TOTAL_KEYS = ["owner_id", "entity_id", "txn_type", "trade_date"]
+
+
+def start_of(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
+    """The stored history when the stream first ran, one row per transaction, written once."""
+    start = VersionedTable(spark, f"{root}/start", TRANSACTIONS)
+    if not start.has_version(0):
+        start.commit(X.dedup_latest(stored), 0)
+    return start.read(0)
+
+
+def run_history(spark: SparkSession, source_glob: str, stored: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
+    """Take in everything landed so far and return the current history."""
+    start = start_of(spark, root, stored)
+    landed = VersionedTable(spark, f"{root}/landed", TRANSACTIONS)
+    stream = read_stream(spark, source_glob, TRANSACTIONS, max_files)
+    run_until_caught_up(stream.writeStream.foreachBatch(keep_each_batch(landed, X.dedup_latest)), f"{root}/checkpoint")
+    return X.refresh_history(start, landed.read_all())
+
+
+def current_versions() -> StatefulProcessor:
+    """Remembers each transaction's winning version and emits what changes when another one wins.
+
+    The class is built here so that it travels whole to Spark's Python processes for streams, which
+    need not find this package.
+    """
+
+    def fields(row: Row) -> tuple:
+        return tuple(row[c] for c in ("posted_date", "batch_seq", "row_seq", *AMOUNT_COLUMNS))
+
+    def signed(version: tuple, sign: int) -> Row:
+        return Row(**dict(zip(AMOUNT_COLUMNS, version[3:])), sign=sign)
+
+    def rank(version: tuple) -> tuple:
+        posted, *order = version[:3]
+        return (posted is None, 0 if posted is None else posted, *[(n is not None, n or 0) for n in order])
+
+    class CurrentVersion(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.current = handle.getValueState("current", f"{VERSION}, {AMOUNT}")
+
+        def handleInitialState(self, key, initialState, timerValues) -> None:
+            self.current.update(fields(initialState))
+
+        def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+            best = max(map(fields, rows), key=rank)
+            known = self.current.get()
+            if known is None or rank(best) > rank(known):
+                self.current.update(best)
+                if known is not None:
+                    yield signed(known, -1)
+                yield signed(best, 1)
+
+    return CurrentVersion()
+
+
+def signed_totals(changes: DataFrame) -> DataFrame:
+    """Sum of ``value`` and number of transactions per position, type and trade date."""
+    known = F.col("owner_id").isNotNull() & F.col("entity_id").isNotNull() & F.col("txn_type").isNotNull()
+    amount = F.coalesce(F.col("value"), F.lit(0)) * F.col("sign")
+    return X.drop_income_distributions(changes).filter(known).groupBy(*TOTAL_KEYS).agg(F.sum(amount).cast(MONEY).alias("value"), F.sum("sign").alias("n"))
+
+
+def run_activity(spark: SparkSession, source_glob: str, stored: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
+    """Take in everything landed so far and return the current activity of every position."""
+    start = start_of(spark, root, stored)
+    totals = VersionedTable(spark, f"{root}/totals")
+    if not totals.has_version(0):
+        totals.commit(signed_totals(start.withColumn("sign", F.lit(1))), 0)
+    stream = read_stream(spark, source_glob, TRANSACTIONS, max_files)
+    changes = stream.groupBy("txn_id").transformWithState(
+        current_versions(), f"{AMOUNT}, sign int", outputMode="Append", timeMode="None", initialState=start.groupBy("txn_id")
+    )
+    with stateful_settings(spark):
+        run_until_caught_up(changes.writeStream.format("parquet").option("path", f"{root}/changes"), f"{root}/checkpoint")
+    changed = signed_totals(spark.read.schema(f"{AMOUNT}, sign int").parquet(f"{root}/changes"))
+    current = totals.read(0).unionByName(changed).groupBy(*TOTAL_KEYS).agg(F.sum("value").cast(MONEY).alias("value"), F.sum("n").alias("n"))
+    return X.transaction_activity(current.filter("n > 0").withColumn("return_of_capital", F.lit(None).cast(MONEY)))

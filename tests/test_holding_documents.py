@@ -47,6 +47,23 @@ def test_an_odd_child_costs_only_itself(spark):
     ]
 
 
+def test_a_repeated_key_keeps_all_children_and_its_last_value(spark):
+    twice = '{"name": "A", "name": "B", "columns": {"value": 1}, "columns": {"value": 2, "node_id": 3, "value": 4}}'
+    body = result([CHILD, "here", CHILD]).replace('"here"', twice)
+    docs = documents(spark, [body])
+    assert H.document_audit(docs).first().children == 3
+    rows = H.flatten_holdings(docs).orderBy("pos").collect()
+    assert [(r.security_name, r.market_value, r.entity_id) for r in rows] == [("Fund", 5, 2), ("B", 4, 3)]
+
+
+def test_a_large_body_keeps_all_children(spark):
+    n = 60_000
+    body = result([{"name": "Fund " + "x" * 300, "columns": {"value": 5, "direct_owner_id": i, "node_id": "2"}} for i in range(n)])
+    docs = documents(spark, [body])
+    assert H.document_audit(docs).first().children == n
+    assert H.flatten_holdings(docs).agg({"owner_id": "sum"}).first()[0] == (n - 1) * (n - 2) // 2
+
+
 def test_a_date_with_only_a_dropped_child_ends_a_run(spark):
     days = [DAY + dt.timedelta(days=i) for i in range(3)]
     bodies = [result([CHILD, CHILD]), result([CHILD]), result([CHILD, CHILD])]

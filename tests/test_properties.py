@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 from collections import defaultdict
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -13,9 +14,11 @@ from fundrecon.operators import transactions as X
 from fundrecon.operators.metrics import per_position
 from fundrecon.plans import inputs as I
 from fundrecon.plans import ledger, performance, reconciliation, streams, transactions
-from fundrecon.sources.chunked import ChunkedHistory
+from fundrecon.schemas import TRANSACTIONS
+from fundrecon.sources.history import store_extract, stored_history
+from fundrecon.sources.store import VersionedTable
 from fundrecon.sources.tables import scan_table
-from fundrecon.streaming.history import HistoryStream
+from fundrecon.streaming.history import run_activity, run_history
 from fundrecon.streaming.common import landed_files
 
 
@@ -44,59 +47,59 @@ def test_history_job_keeps_store_when_nothing_landed(spark, small_dir, tmp_path)
     scan_table(spark, small_dir, "txn_feed").limit(0).write.parquet(str(folder / "txn_feed.parquet"))
     store = str(tmp_path / "store")
     first = transactions.refresh_transaction_history(spark, str(folder), store_root=store)
-    versions = ChunkedHistory(spark, store).versions()
+    versions = list(VersionedTable(spark, store).versions())
     again = transactions.refresh_transaction_history(spark, str(folder), store_root=store)
-    assert ChunkedHistory(spark, store).versions() == versions == [0]
+    assert list(VersionedTable(spark, store).versions()) == versions == [0]
     assert _rows(first) == _rows(again)
 
 
-def test_chunked_upsert_rewrites_only_touched_chunks(spark, small_dir, tmp_path):
+def test_upsert_of_a_stored_history_compares_only_named_transactions(spark, small_dir, tmp_path):
     hist = scan_table(spark, small_dir, "txn_history")
     feed = scan_table(spark, small_dir, "txn_feed")
-    store = ChunkedHistory(spark, str(tmp_path / "chunks"), chunk_ids=500)
-    store.commit_upsert(hist)
-    before = store.manifest()
-    assert len(before) > 3
-    store.commit_upsert(feed)
-    after = store.manifest()
-    touched = {r[0] for r in feed.select(F.expr("txn_id div 500")).distinct().collect()}
-    for k, path in after.items():
-        if k not in touched:
-            assert before[k] == path
-        else:
-            assert before.get(k) != path
-    assert _rows(store.read()) == _rows(X.refresh_history(hist, feed))
+    store = VersionedTable(spark, str(tmp_path / "history"))
+    assert [store_extract(store, rows) for rows in (hist, feed, feed)] == [0, 1, 2]
+    assert _rows(stored_history(store)) == _rows(X.refresh_history(hist, feed))
     assert _rows(store.read(0)) == _rows(X.refresh_history(hist, None))
+    plan = X.merge_extract(store.read(0), feed)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
 
 
-def test_stream_restart_and_replay_change_nothing(spark, small_dir, tmp_path):
-    root = str(tmp_path / "stream")
-    first = _rows(streams.stream_transaction_history(spark, small_dir, root=root))
-    second = _rows(streams.stream_transaction_history(spark, small_dir, root=root))
-    assert first == second
-    # replaying an already written batch is a no-op
-    job = HistoryStream(spark, root)
-    latest = job.history.latest_version()
-    feed = scan_table(spark, small_dir, "txn_feed")
-    job.apply_batch(feed, latest - 1)
-    assert job.history.latest_version() == latest
-    assert _rows(job.current_history()) == first
-    assert first == _rows(I.current_history(spark, small_dir))
+def _land(feed, landing, batches):
+    for b in batches:
+        feed.filter(F.col("batch_seq") == b).coalesce(1).write.parquet(str(landing / f"extract={b}"))
 
 
-def test_stream_activity_one_file_per_batch(spark, small_dir, tmp_path):
+def test_stream_restarts_continue_where_they_stopped(spark, small_dir, tmp_path):
+    feed, stored = scan_table(spark, small_dir, "txn_feed"), scan_table(spark, small_dir, "txn_history")
+    batches = [r[0] for r in feed.select("batch_seq").distinct().orderBy(F.desc("batch_seq")).collect()]
     landing = tmp_path / "landing"
-    feed = scan_table(spark, small_dir, "txn_feed")
-    for b in [r[0] for r in feed.select("batch_seq").distinct().collect()]:
-        feed.filter(F.col("batch_seq") == b).coalesce(1).write.parquet(str(landing / f"extract={b}"))
-    job = HistoryStream(spark, str(tmp_path / "state"), with_activity=True)
-    job.initialise(scan_table(spark, small_dir, "txn_history"))
-    job.run(str(landing / "*"), str(tmp_path / "state" / "checkpoint"), max_files=2)
-    want = _rows(transactions.position_activity(spark, small_dir))
-    assert _rows(job.current_activity().select(*transactions.ACTIVITY_COLUMNS)) == want
+    for some in (batches[:9], batches[9:], []):
+        _land(feed, landing, some)
+        history = run_history(spark, str(landing / "*"), stored, str(tmp_path / "history"), max_files=4)
+        activity = run_activity(spark, str(landing / "*"), stored, str(tmp_path / "activity"), max_files=4)
+    assert _rows(history) == _rows(I.current_history(spark, small_dir))
+    assert _rows(activity.select(*transactions.ACTIVITY_COLUMNS)) == _rows(transactions.position_activity(spark, small_dir))
     assert landed_files(small_dir, "txn_feed").endswith("txn_fee[d].parquet")
 
 
+def test_a_corrected_version_withdraws_the_amounts_dates_and_types_it_replaces(spark, tmp_path):
+    def version(row_seq, txn_type, day, value, owner=1):
+        known = {"txn_id": 7, "batch_seq": 20260101, "row_seq": row_seq, "owner_id": owner, "entity_id": 5, "txn_type": txn_type}
+        known |= {"posted_date": dt.datetime(2026, 1, row_seq), "trade_date": dt.date(2026, 1, day), "value": Decimal(value)}
+        return tuple(known.get(f.name) for f in TRANSACTIONS.fields)
+
+    other = list(version(1, "Buy", 3, -10))
+    other[TRANSACTIONS.fieldNames().index("txn_id")] = 8
+    stored = spark.createDataFrame([version(2, "Buy", 20, -100), tuple(other)], TRANSACTIONS)
+    landing, root = tmp_path / "landing", str(tmp_path / "state")
+    seen = []
+    for n, rows in enumerate(([version(3, "Transfer In", 9, 50)], [version(2, "Buy", 20, -100)], [version(4, "Sell", 9, 50, owner=2)])):
+        spark.createDataFrame(rows, TRANSACTIONS).coalesce(1).write.parquet(str(landing / f"n={n}"))
+        found = run_activity(spark, str(landing / "*"), stored, root).collect()
+        seen.append({r.owner_id: (int(r.buy), int(r.transfer_in), int(r.sell), r.last_buy_date.day if r.last_buy_date else None, r.transfer_marker) for r in found})
+    assert seen == [{1: (10, 50, 0, 3, 1)}] * 2 + [{1: (10, 0, 0, 3, None), 2: (0, 0, 50, None, None)}]
+
+
 def test_netted_totals_never_negative(spark, small_dir):
     act = transactions.position_activity(spark, small_dir)
     cols = ["buy", "contribution", "distribution", "sell", "corporate_action", "transfer_in"]

@@ -8,8 +8,9 @@ from fundrecon.operators.transactions import known_at, owners_per_fund_estimate,
 from fundrecon.operators.anomalies import anomaly_flags
 from fundrecon.plans import transactions as T
 from fundrecon.schemas import TRANSACTIONS
-from fundrecon.sources.chunked import ChunkedHistory
+from fundrecon.sources.history import store_extract, stored_history
 from fundrecon.sources.report_sink import ReportStore
+from fundrecon.sources.store import VersionedTable
 
 DAY = dt.date(2026, 12, 31)
 
@@ -36,18 +37,20 @@ def test_a_run_that_died_before_its_marker_is_made_up_for(spark, scratch_dir, mo
 
 
 def test_two_writers_of_one_history_version_keep_all_rows(spark, scratch_dir, monkeypatch):
-    one, other = (transactions(spark, [{"txn_id": i, "batch_seq": 20260101, "row_seq": 2}]) for i in (1, 2))
-    store, rival = ChunkedHistory(spark, scratch_dir), ChunkedHistory(spark, scratch_dir)
-    write = store._fs.write_new
-
-    def late(path, text):
-        monkeypatch.setattr(store._fs, "write_new", write)
-        rival.commit_upsert(other)
-        return write(path, text)
-
-    monkeypatch.setattr(store._fs, "write_new", late)
-    assert store.commit_upsert(one) == 1
-    assert {r.txn_id for r in store.read().collect()} == {1, 2}
+    first, one, other = (transactions(spark, [{"txn_id": i, "batch_seq": 20260101, "row_seq": 2}]) for i in (0, 1, 2))
+    store, rival = VersionedTable(spark, scratch_dir), VersionedTable(spark, scratch_dir)
+    store_extract(store, first)
+    commit = store.commit
+
+    def late(rows, number=None):
+        number = store.latest_version() + 1
+        store_extract(rival, other)
+        monkeypatch.setattr(store, "has_version", lambda _: False)
+        return commit(rows, number)
+
+    monkeypatch.setattr(store, "commit", late)
+    assert store_extract(store, one) == 1
+    assert sorted(r.txn_id for r in stored_history(store).collect()) == [0, 1, 2]
 
 
 def test_a_missing_extract_is_an_empty_one_but_damage_fails(spark, scratch_dir):
