@@ -194,21 +194,23 @@ def pasted_duplicates(raw: DataFrame, source_cols: list[str] | None = None) -> D
     )
 
 
-def latest_buy(ledger: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group, instruction, approval and trade dates of the Buy or New Pos row
-    with the latest approval date (nulls last, ties to the earlier row)."""
-    buys = ledger.filter(F.col("txn_type").isin("Buy", "New Pos"))
-    order = F.struct(
-        F.col("approval_date").isNotNull().alias("_has"),
-        F.coalesce(F.col("approval_date"), F.lit("0001-01-01").cast("date")).alias("_d"),
-        (-F.col("sheet")).alias("_s"),
-        (-F.col("row_seq")).alias("_r"),
-    )
-    picked = F.struct("instruction_date", "approval_date", "last_trade_date")
-    return buys.groupBy(*keys).agg(
-        F.max_by(picked, order).alias("_buy"),
-        F.sum(F.coalesce(F.col("original_commitment"), F.lit(0))).alias("_commitment"),
-    )
+#: Row numbers of both sheets lie below this in :func:`ledger_order`.
+_ORDER_END = 1 << 41
+
+
+def latest_buy_row() -> Column:
+    """Aggregate: place of the Buy or New Pos row with the latest approval date.
+
+    A row without a date comes last, and of equal dates the earlier row wins.
+    Date and place share one long, so the aggregate has a fixed width.
+    """
+    day = F.coalesce(F.datediff("approval_date", F.lit("0001-01-01").cast("date")) + 1, F.lit(0)).cast("bigint")
+    rank = F.max(F.when(_is_buy(), day * _ORDER_END + (_ORDER_END - 1 - ledger_order())))
+    return _ORDER_END - 1 - rank.bitwiseAND(F.lit(_ORDER_END - 1))
+
+
+def _is_buy() -> Column:
+    return F.col("txn_type").isin("Buy", "New Pos")
 
 
 def consolidate_positions(ledger: DataFrame) -> DataFrame:
@@ -218,48 +220,44 @@ def consolidate_positions(ledger: DataFrame) -> DataFrame:
     instrument), dropping groups where either is ``''``.  Received rows need
     both IDs.  Identity columns come from the group's first row in ledger
     order; names take the first non-blank value.  The commitment sums Buy and
-    New Pos rows (junk as 0); the dates come from :func:`latest_buy`.
-    All steps are aggregates keyed by the group, combined map-side.
+    New Pos rows (junk as 0); the dates come from :func:`latest_buy_row`.
+    A hash aggregate finds the places of the rows that matter, at most five a
+    group, and one join fetches what they hold.
     """
     pending = ledger.filter(F.col("pending")).withColumn("instrument", F.col("investment"))
     pending = pending.filter(~F.col("owner_name").eqNullSafe("") & ~F.col("instrument").eqNullSafe(""))
     received = ledger.filter(~F.col("pending") & F.col("owner_id").isNotNull() & F.col("entity_id").isNotNull())
+    names = ["owner_name", "owner_code", "advisor"]
+    fetched = [*POSITION, "account", "instrument", "completed", *names, "instruction_date", "approval_date", "last_trade_date"]
 
     def one(kind: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        order = F.struct(*[F.col(c) for c in ORDER])
-        first = F.struct("owner_id", "entity_id", "account", "instrument", "completed")
-
-        def first_nonblank(c: str) -> Column:
-            return F.coalesce(
-                F.min_by(normalize_text(c), F.when(~is_blank(c), order)), F.lit("")
-            )
-
-        ident = rows.groupBy(*keys).agg(
-            F.min_by(first, order).alias("_first"),
-            F.min(order).alias("_order"),
-            first_nonblank("owner_name").alias("_owner_name"),
-            first_nonblank("owner_code").alias("owner_code"),
-            first_nonblank("advisor").alias("advisor"),
-        )
-        buys = latest_buy(rows, keys)
-        joined = ident.join(buys, [ident[k].eqNullSafe(buys[k]) for k in keys], "left")
-        return joined.select(
+        places = {"_first": F.min(ledger_order()), "_buy": latest_buy_row()}
+        places |= {f"_{c}": F.min(F.when(~is_blank(c), ledger_order())) for c in names}
+        commitment = F.sum(F.when(_is_buy(), F.coalesce(F.col("original_commitment"), F.lit(0))))
+        groups = rows.groupBy(*keys).agg(*[c.alias(name) for name, c in places.items()], commitment.alias("_commitment"))
+        groups = groups.drop(*keys)
+        wanted = groups.withColumn("_place", F.explode(F.array_distinct(F.array_compact(F.array(*places)))))
+        held = rows.select(ledger_order().alias("_place"), *fetched)
+        found = wanted.join(held, "_place").groupBy(*groups.columns).agg(F.collect_list(F.struct("_place", *fetched)).alias("_rows"))
+
+        def at(place: str, c: str) -> Column:
+            return F.try_element_at(F.filter("_rows", lambda r: r["_place"] == F.col(place)), F.lit(1))[c]
+
+        def name(c: str) -> Column:
+            return F.coalesce(normalize_text(at(f"_{c}", c)), F.lit(""))
+
+        return found.select(
             F.lit(kind).alias("group_kind"),
-            F.col("_first.owner_id").alias("owner_id"),
-            F.col("_first.entity_id").alias("entity_id"),
-            F.col("_owner_name").alias("owner_name"),
-            "owner_code",
-            F.col("_owner_name").alias("legal_entity"),
-            "advisor",
-            F.col("_first.account").alias("account"),
-            F.col("_first.instrument").alias("instrument"),
-            F.col("_first.completed").alias("completed"),
+            *[at("_first", c).alias(c) for c in POSITION],
+            name("owner_name").alias("owner_name"),
+            name("owner_code").alias("owner_code"),
+            name("owner_name").alias("legal_entity"),
+            name("advisor").alias("advisor"),
+            *[at("_first", c).alias(c) for c in ("account", "instrument", "completed")],
             F.coalesce(F.col("_commitment"), F.lit(0)).cast(MONEY).alias("original_commitment"),
-            F.col("_buy.instruction_date").alias("instruction_date"),
-            F.col("_buy.approval_date").alias("approval_date"),
-            F.col("_buy.last_trade_date").alias("last_trade_date"),
-            F.col("_order.sheet").alias("sheet"),
-            F.col("_order.row_seq").alias("row_seq"),
+            *[at("_buy", c).alias(c) for c in ("instruction_date", "approval_date", "last_trade_date")],
+            F.shiftright("_first", 40).cast("int").alias("sheet"),
+            F.col("_first").bitwiseAND(F.lit((1 << 40) - 1)).alias("row_seq"),
         )
 
     return one("pending", pending, ["owner_name", "instrument"]).unionByName(

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundrecon.functions import flag_reading
@@ -47,12 +47,16 @@ def _position_commitments(spark: SparkSession, folder: str, ledger: DataFrame, a
     platform = _platform_positions(spark, folder, as_of)
     led = _received_commitments(L.consolidate_positions(ledger))
     return platform.join(led, POSITION, "full").select(
-        # the platform reports 0 where it knows no commitment
         *POSITION,
-        F.coalesce(F.when(F.col("platform_commitment") != 0, F.col("platform_commitment")), "ledger_commitment").alias("commitment"),
+        _known_commitment().alias("commitment"),
     )
 
 
+def _known_commitment() -> Column:
+    """The platform's commitment, or the ledger's where the platform reports 0, which means it knows none."""
+    return F.coalesce(F.nullif(F.col("platform_commitment"), F.lit(0)), F.col("ledger_commitment"))
+
+
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     # the typed ledger feeds several branches; a sheet is small, so write it once
     ensure_checkpoint_dir(spark)
@@ -119,7 +123,7 @@ def _pacing_inputs(spark: SparkSession, folder: str, first_quarter: dt.date, as_
         .join(_platform_positions(spark, folder, as_of), POSITION, "left")
         .join(hist_calls, POSITION, "left")
     )
-    commitment = F.coalesce("platform_commitment", "ledger_commitment")
+    commitment = _known_commitment()
     paid = F.coalesce("platform_contributions", "history_called", F.lit(0.0))
     start = F.coalesce("first_call", "subscribed")
     keys = [F.lit("received").alias("group_kind"), *POSITION,
