@@ -74,6 +74,23 @@ def pending_flag(received: Column) -> Column:
     return normalize_text(received, lower=True).eqNullSafe("false")
 
 
+#: What a column holds that a whole workbook lacks; the others are null then.
+ABSENT_COLUMNS = {"owner_code": "", "investment": "", "advisor": "", "received": ""}
+
+
+def add_absent_columns(ledger: DataFrame) -> DataFrame:
+    """Give a ledger of an older layout the columns of today's.
+
+    The legal entity is the owner's name and the last trade date the first one, if the workbook has
+    that.  Null and blank cells of columns that exist stay as they are.
+    """
+    defaults = {c: F.lit(ABSENT_COLUMNS.get(c)).cast("string") for c in LEDGER_SOURCE_COLUMNS}
+    for c, stand_in in (("legal_entity", "owner_name"), ("last_trade_date", "first_trade_date")):
+        if stand_in in ledger.columns:
+            defaults[c] = F.col(stand_in)
+    return ledger.withColumns({c: value for c, value in defaults.items() if c not in ledger.columns})
+
+
 def conform_ledger(ledger: DataFrame) -> DataFrame:
     """Type every column of the stacked sheets.
 
@@ -83,14 +100,14 @@ def conform_ledger(ledger: DataFrame) -> DataFrame:
     the other texts stay as typed.  ``pending`` and ``instrument_match`` (the
     subscribed investment for pending rows, the instrument otherwise) are
     added.  The completion flag and notes are carried for later steps.
+    Columns that the ledger lacks altogether get the values of
+    :func:`add_absent_columns`; rows blank in all others are dropped first.
     """
-    for c in ("investment", "completed", "notes", "owner_code", "advisor", "legal_entity", "last_trade_date"):
-        if c not in ledger.columns:
-            ledger = ledger.withColumn(c, F.lit(None).cast("string"))
+    ledger = add_absent_columns(drop_blank_rows(ledger, [c for c in ledger.columns if c not in ORDER]))
     pending = pending_flag(F.col("received"))
     investment = normalize_text("investment")
     instrument = normalize_text("instrument")
-    return drop_blank_rows(ledger).select(
+    return ledger.select(
         F.col("sheet").cast("int").alias("sheet"),
         "row_seq",
         parse_id("owner_id").alias("owner_id"),

@@ -56,6 +56,22 @@ flags AS (SELECT owner_id, entity_id, bool_or({is_false_sql('fully_funded')}) AS
 OPEN_POSITION_FLAGS_SQL = f"WITH {LEDGER_CTE}, {OPEN_FLAGS_CTE} SELECT * FROM flags"
 
 
+def import_workbooks(workbooks: dict[str, DataFrame]) -> DataFrame:
+    """Typed rows of ledger workbooks of any layout, with each position's open flag in its workbook.
+
+    A workbook holds the rows of its sheets with ``sheet``, ``row_seq`` and whichever ledger columns it
+    has, all as text.
+    """
+    imported = None
+    for name, rows in workbooks.items():
+        typed = L.conform_ledger(rows)
+        flags = L.open_flags(typed).select(F.col("owner_id").alias("_owner"), F.col("entity_id").alias("_entity"), "is_open")
+        same = F.col("owner_id").eqNullSafe(F.col("_owner")) & F.col("entity_id").eqNullSafe(F.col("_entity"))
+        found = typed.join(flags, same, "left").select(F.lit(name).alias("workbook"), *L.CONFORMED_COLUMNS, "is_open")
+        imported = found if imported is None else imported.unionByName(found)
+    return imported
+
+
 def consolidate_positions(spark: SparkSession, folder: str) -> DataFrame:
     """One row per commitment: per position when received, per owner and fund when pending."""
     return L.consolidate_positions(I.conformed_ledger(spark, folder)).select(*L.CONSOLIDATED_COLUMNS)

@@ -112,3 +112,16 @@ def test_publish_once_then_current(spark, book, tmp_path):
     from fundrecon.sources.report_sink import ReportStore
 
     assert ReportStore(spark, root).current() == later
+
+
+def test_columns_a_ledger_lacks_get_defaults_and_blank_cells_stay(spark):
+    from fundrecon.operators.ledger import conform_ledger
+
+    ledger = spark.createDataFrame(
+        [(0, 1, "Ada", "1", "2", "FALSE", "2026-01-02"), (0, 2, None, None, None, None, None), (0, 3, None, "1", "2", None, None)],
+        "sheet int, row_seq long, owner_name string, owner_id string, entity_id string, received string, first_trade_date string",
+    )
+    first, third = conform_ledger(ledger).orderBy("row_seq").collect()
+    assert (first.legal_entity, first.owner_code, first.advisor, first.investment, first.fully_funded) == ("Ada", "", "", "", None)
+    assert first.last_trade_date.isoformat() == "2026-01-02" and first.pending and first.instrument_match == ""
+    assert (third.row_seq, third.legal_entity, third.received, third.last_trade_date) == (3, None, None, None)
