@@ -43,13 +43,13 @@ def append_transactions(history: DataFrame, delta: DataFrame) -> DataFrame:
     return history.unionByName(delta, allowMissingColumns=True)
 
 
-def dedup_latest(tx: DataFrame) -> DataFrame:
-    """One row per ``txn_id``: its winning version, all columns unchanged.
+def dedup_latest(tx: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per ``txn_id``, or per ``keys``: its winning version, all columns unchanged.
 
     A top-1 window; Spark runs a partial per-partition group limit before the
     shuffle on ``txn_id``, so repeated deliveries are dropped map-side.
     """
-    w = Window.partitionBy("txn_id").orderBy(*version_order())
+    w = Window.partitionBy(*(keys or ["txn_id"])).orderBy(*version_order())
     return tx.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
