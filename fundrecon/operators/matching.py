@@ -62,19 +62,24 @@ def returned_capital(tx: DataFrame) -> DataFrame:
 _INSTRUCTION = ["sheet", "row_seq"]
 
 
-def _first_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of candidates in order of choice, those whose instruction and transaction are both still free."""
-    position, served, taken = None, None, set()
-    for batch in batches:
-        chosen = []
-        for row, (owner, entity, sheet, row_seq, txn_id) in enumerate(zip(*(batch[c].to_pylist() for c in (*POSITION, *_INSTRUCTION, "txn_id")))):
-            if position != (owner, entity):
-                position, served, taken = (owner, entity), None, set()
-            if served != (sheet, row_seq) and txn_id not in taken:
-                served = sheet, row_seq
-                taken.add(txn_id)
-                chosen.append(row)
-        yield batch.take(pa.array(chosen, pa.int64()))
+def _choice():
+    """The step that lets instructions choose, built here so that it travels whole to Python workers."""
+
+    def first_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of candidates in order of choice, those whose instruction and transaction are both still free."""
+        position, served, taken = None, None, set()
+        for batch in batches:
+            chosen = []
+            for row, (owner, entity, sheet, row_seq, txn_id) in enumerate(zip(*(batch[c].to_pylist() for c in (*POSITION, *_INSTRUCTION, "txn_id")))):
+                if position != (owner, entity):
+                    position, served, taken = (owner, entity), None, set()
+                if served != (sheet, row_seq) and txn_id not in taken:
+                    served = sheet, row_seq
+                    taken.add(txn_id)
+                    chosen.append(row)
+            yield batch.take(pa.array(chosen, pa.int64()))
+
+    return first_free
 
 
 def instruction_executions(ledger: DataFrame, tx: DataFrame, days: int = 180) -> DataFrame:
@@ -93,7 +98,7 @@ def instruction_executions(ledger: DataFrame, tx: DataFrame, days: int = 180) ->
     fits = in_time & (-F.col("value") <= F.col("original_commitment"))
     choices = instructions.join(calls, POSITION).filter(fits).select(*POSITION, "instruction_date", *_INSTRUCTION, "trade_date", "txn_id")
     ordered = choices.repartition(*POSITION).sortWithinPartitions(*choices.columns)
-    found = ordered.mapInArrow(_first_free, ordered.schema).select(*_INSTRUCTION, "txn_id", "trade_date")
+    found = ordered.mapInArrow(_choice(), ordered.schema).select(*_INSTRUCTION, "txn_id", "trade_date")
     return instructions.join(found, _INSTRUCTION, "left").select(
         *_INSTRUCTION, *POSITION, "instruction_date", "txn_id", "trade_date", F.datediff("trade_date", "instruction_date").alias("days_taken")
     )
