@@ -50,5 +50,6 @@ def test_sources_reach_their_target_shares(spark):
 
 def test_null_sources_and_empty_tables(spark):
     docs = corpus(spark)
-    assert mix_to_tempered_weights(docs, 1.0).filter("source is null").count() >= 0
+    unnamed = docs.withColumn("source", F.when(F.col("source") == "large", "large"))
+    assert mix_to_tempered_weights(unnamed, 1.0).filter("source is null").count() == pytest.approx(2000, rel=0.1)
     assert mix_to_tempered_weights(docs.limit(0)).count() == 0
