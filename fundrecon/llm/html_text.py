@@ -1,9 +1,9 @@
 """Main text of web pages by differencing each page with its nearest neighbour on the same host.
 
 Pages of a host are paired in the order of their URL paths.  A longest common subsequence aligns the
-text lines of a pair, and lines that both pages share are taken for the site's frame and deleted, inside
-articles too.  Markup corrects the choice where it is plain: an article stays though a copy of it stands
-next to it, and a menu or notice goes though no neighbour has it.
+text lines of a pair, and lines that both pages share are taken for the site's frame and deleted.  Markup
+corrects the choice where it is plain: a menu or notice goes though no neighbour has it, and an article
+keeps the sentences that others share.  Inside articles only whole sections go, such as an unmarked notice.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that set a section of an article apart from its own text.
+SECTION_TAGS = frozenset(("div", "section"))
 #: Elements that an opening tag of the named kinds ends when they were left open.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -52,19 +54,24 @@ def _has_frame_name(tag: str, attributes: str) -> bool:
     return tag not in ("html", "body") and any(w.lower() in FRAME_NAMES for x in names for w in _WORD.findall(x))
 
 
-def page_lines(source: str | None) -> tuple[list[str], list[int]]:
-    """The page's text blocks in order, white space runs as one space, and what markup says of each."""
+def page_lines(source: str | None) -> tuple[list[str], list[int], list[int]]:
+    """The page's lines of text in order, what markup says of each, and the number of each one's section.
+
+    Runs of white space become one space.
+    """
     lines: list[str] = []
     kinds: list[int] = []
+    sections: list[int] = []
     piece: list[str] = []
-    open_tags: list[tuple[str, int]] = []
-    at, kind = 0, UNSURE
+    open_tags: list[tuple[str, int, int]] = []
+    at, kind, section, n_sections = 0, UNSURE, 0, 0
     source = source or ""
 
     def end_line() -> None:
         if text := " ".join(html.unescape("".join(piece)).split()):
             lines.append(text)
             kinds.append(kind)
+            sections.append(section)
         piece.clear()
 
     while tag := _TAG.search(source, at):
@@ -104,11 +111,15 @@ def page_lines(source: str | None) -> tuple[list[str], list[int]]:
                 inner = kind
             if inner != kind:
                 end_line()
-            open_tags.append((name, inner))
-        kind = open_tags[-1][1] if open_tags else UNSURE
+            section = open_tags[-1][2] if open_tags else 0
+            if name in SECTION_TAGS:
+                n_sections += 1
+                section = n_sections
+            open_tags.append((name, inner, section))
+        kind, section = open_tags[-1][1:] if open_tags else (UNSURE, 0)
     piece.append(source[at:])
     end_line()
-    return lines, kinds
+    return lines, kinds, sections
 
 
 def _prefix_lengths(a: list[int], b: list[int]) -> np.ndarray:
@@ -183,8 +194,8 @@ def _hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     size = lambda line, kind: len(line) if kind == ARTICLE else -1 if kind in (NAMED_FRAME, FRAME) else 0
     for frame in frames:
         pages = [page_lines(source) for source in frame["html"]]
-        frame["lines"] = [_line_hashes(lines) for lines, _ in pages]
-        frame["sizes"] = [list(map(size, *page)) for page in pages]
+        frame["lines"] = [_line_hashes(lines) for lines, _, _ in pages]
+        frame["sizes"] = [list(map(size, lines, kinds)) for lines, kinds, _ in pages]
         yield frame[["key", "host", "path", "lines", "sizes"]]
 
 
@@ -238,13 +249,20 @@ def neighbour_lines(pages: DataFrame) -> DataFrame:
 def main_text(source: str | None, shared: list[int] | None) -> str:
     """The page's main text, given the lines it shares with its neighbours.
 
-    The text is every line that is not shared: of the article if markup names one, else of all that is
-    not in a marked frame.  A page that would lose all its lines that way keeps the shared ones.
+    If markup names an article, the text is that article without the sections of which every line is
+    shared; the section with the most text stays.  Otherwise it is every line that is neither shared nor
+    in a marked frame.  A page that would lose all its lines that way keeps the shared ones.
     """
-    lines, kinds = page_lines(source)
+    lines, kinds, sections = page_lines(source)
     wanted = ARTICLE if ARTICLE in kinds else UNSURE
     inside = [i for i, kind in enumerate(kinds) if kind == wanted]
     common = set(() if shared is None else shared)
+    if wanted == ARTICLE:
+        sizes: dict[int, int] = {}
+        for i in inside:
+            sizes[sections[i]] = sizes.get(sections[i], 0) + len(lines[i])
+        own = {sections[i] for i in inside if i not in common} | {max(sizes, key=sizes.get)}
+        return " ".join(lines[i] for i in inside if sections[i] in own)
     return " ".join(lines[i] for i in [i for i in inside if i not in common] or inside)
 
 

@@ -29,7 +29,7 @@ def test_markup_of_an_article_page():
     <article><h1>Ti&amp;tle</h1><p><b>One&nbsp;
     two<br><p>th<i>re</i>e &lt;b&gt; a < b<form>Email<input></form><div id="comments"><p>Nice!</div><p>last</article>
     <aside>Side</aside><footer>&copy; F</footer></body></html>"""
-    lines, kinds = page_lines(page)
+    lines, kinds, _ = page_lines(page)
     assert [line for line, kind in zip(lines, kinds) if kind == ARTICLE] == ["Ti&tle", "One two", "three <b> a < b", "last"]
 
 
@@ -53,18 +53,18 @@ def test_pages_without_articles_lose_what_their_neighbours_share(spark):
 
 
 def test_an_article_in_a_wrapper_named_like_a_frame_is_found():
-    lines, kinds = page_lines('<div class="has-sidebar"><p>Menu</p><article><p>Text</p></article></div><nav><article>Link</article></nav>')
+    lines, kinds, _ = page_lines('<div class="has-sidebar"><p>Menu</p><article><p>Text</p></article></div><nav><article>Link</article></nav>')
     assert [line for line, kind in zip(lines, kinds) if kind == ARTICLE] == ["Text"]
 
 
-def test_articles_lose_what_their_neighbours_share_unless_they_are_copies(spark):
-    page = "<nav>{}</nav><article><h1>Title {}</h1><p>{}</p><p>Read our terms</p></article>"
+def test_articles_keep_shared_sentences_and_lose_shared_sections(spark):
+    page = "<nav>{}</nav><article><h1>{}</h1><p>{}</p><p>A common saying</p><div><p>Read our terms</p></div></article>"
     text = lambda i: f"A long paragraph that only page {i} has"
-    rows = [(i, f"http://h.org/{i:03d}", page.format(f"Title {i + 1}", i, text(i)), "", 0, "") for i in range(40)]
-    rows += [(100 + i, f"http://copies.org/{i}", page.format(i, 0, text(0)), "", 0, "") for i in range(2)]
+    rows = [(i, f"http://h.org/{i:03d}", page.format(f"Title {i + 1}", "News", text(i)), "", 0, "") for i in range(40)]
+    rows += [(100 + i, f"http://copies.org/{i}", page.format(i, "News", text(0)), "", 0, "") for i in range(2)]
     texts = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()}
-    assert all(texts[i] == f"Title {i} {text(i)}" for i in range(40))
-    assert texts[100] == texts[101] == f"Title 0 {text(0)} Read our terms"
+    assert all(texts[i] == f"News {text(i)} A common saying" for i in range(40))
+    assert texts[100] == texts[101] == f"News {text(0)} A common saying Read our terms"
 
 
 def test_an_empty_table_gives_no_rows(spark):
