@@ -1,10 +1,11 @@
 """Personal data: patterns for direct identifiers, and words that give the persons behind them away.
 
-Emails, IP addresses, card numbers and phone numbers are found by pattern.  They are the protected
-entities.  Corpus statistics then measure how much a word that stands near an entity tells about it:
-the pointwise mutual information of word and entity, as a share of the entity's own information.  A
-word near one would reveal the entity wherever it stands, so it is masked in every document.
-Everything runs as DataFrame expressions.
+Emails, IP addresses, card numbers and phone numbers are found by pattern, and secrets such as access
+keys by their form.  They are the protected entities.  Corpus statistics then measure how much a word
+that stands near an entity tells about it: the bits of the entity's information that are still hidden from
+someone who knows the word.  Where few are left, the word would reveal the entity wherever it stands, so
+it is masked in every document.  Words are judged by single entities, as names are, and by kinds, as
+words are that announce a secret.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ PATTERNS = {
 #: What every match of a kind contains; texts without it are not searched.
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
+#: Runs of 20 or more letters and digits, with both among them: no word and no number, but a key.
+SECRET = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{20,}+"
+
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
@@ -80,46 +84,54 @@ def direct_identifiers(text: Column) -> Column:
     return F.concat(*spans)
 
 
-def revealing_terms(found: DataFrame, min_contexts: int, threshold: float) -> DataFrame:
-    """``term``: words whose presence discloses at least ``threshold`` of some entity's information.
+def protected_entities(text: Column) -> Column:
+    """The direct identifiers, then the secrets."""
+    none = F.array().cast(f"array<{SPAN}>")
+    return F.concat(direct_identifiers(text), F.when(text.rlike(SECRET), located(text, F.lit(SECRET), "secret")).otherwise(none))
+
+
+def revealing_terms(found: DataFrame, hidden_bits: float, smoothing: float = 1.0) -> DataFrame:
+    """``term``: words that leave at most ``hidden_bits`` of some entity's information hidden.
 
-    ``found`` has ``text`` and ``spans``.  Equal surroundings of an entity count once, so copies of a
-    document are no evidence, and a word must stand near the entity in ``min_contexts`` different ones.
+    ``found`` has ``text`` and ``spans``.  The chance of meeting the entity near the word is taken as the
+    number of texts that have both together, over all texts with the word plus ``smoothing``, so one
+    meeting is no proof.  Equal surroundings and equal texts count once.  A word must also tell at least
+    one bit, so none reveals what most texts hold anyway.
     """
     n_docs = found.count()
+    words_of = lambda text: F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))).alias("term")
     near = found.filter("size(spans) > 0").select("text", F.xxhash64("text").alias("doc"), F.explode("spans").alias("span"))
     before = F.expr(f"substring(text, greatest(1, span.start + 1 - {NEAR}), least(span.start, {NEAR}))")
     context = F.lower(F.concat_ws(" ", before, F.expr(f"substring(text, span.end + 1, {NEAR})")))
-    contexts = stored(near.select("doc", F.col("span.value").alias("entity"), context.alias("context")), "entity-contexts")
-    held = contexts.select("doc", F.explode(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))).alias("term")).distinct()
-    held = held.groupBy("term").agg(F.count("*").alias("n_near"))
-    contexts = contexts.select("entity", "context").distinct()
-    sizes = contexts.groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= min_contexts)
-    terms = contexts.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
-    pairs = terms.groupBy("entity", "term").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= min_contexts)
-    # A word is in at least as many documents as have it near some entity, which rules out common words.
-    information = F.log2(F.lit(float(max(n_docs, 2))) / F.col("n_entity"))
-    share = lambda n: information + F.log2(F.least(F.lit(1.0), F.col("n_both") / F.col(n)))
-    discloses = lambda n: (information > 0) & (share(n) >= threshold * information)
-    pairs = stored(pairs.join(sizes, "entity").join(held, "term").filter(discloses("n_near")), "entity-terms")
+    entities = F.explode(F.array("span.value", "span.kind")).alias("entity")
+    contexts = stored(near.select("doc", entities, context.alias("context")), "entity-contexts")
+    held = contexts.select("doc", words_of("context")).distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    contexts = contexts.groupBy("entity", "context").agg(F.min("doc").alias("doc"))
+    pairs = contexts.select("entity", "doc", words_of("context")).distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both"))
+    hidden = lambda n: F.log2((F.col(n) + smoothing) / F.col("n_both"))
+    # A word is in at least as many texts as have it near some entity, which rules out most words.
+    pairs = pairs.join(held, "term").filter(hidden("n_near") <= hidden_bits)
+    sizes = contexts.select("entity", "doc").distinct().groupBy("entity").agg(F.log2(F.lit(float(max(n_docs, 1))) / F.count("*")).alias("information"))
+    pairs = stored(pairs.join(sizes, "entity").filter(F.col("information") - hidden("n_near") >= 1), "entity-terms")
     if pairs.isEmpty():
         return pairs.select("term")
     asked = small(stored(pairs.select("term").distinct(), "asked-terms"))
-    words = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    frequency = words.join(asked, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    return pairs.join(frequency, "term").filter(discloses("n_term")).select("term").distinct()
+    words = found.select(F.xxhash64("text").alias("doc"), words_of(F.lower("text"))).join(asked, "term").distinct()
+    frequency = words.groupBy("term").agg(F.count("*").alias("n_term"))
+    reveals = (hidden("n_term") <= hidden_bits) & (F.col("information") - hidden("n_term") >= 1)
+    return pairs.join(frequency, "term").filter(reveals).select("term").distinct()
 
 
-def find_personal_data(docs: DataFrame, min_contexts: int = 3, threshold: float = 0.9) -> DataFrame:
+def find_personal_data(docs: DataFrame, hidden_bits: float = 0.75) -> DataFrame:
     """Add ``spans``, an array of ``SPAN``, to every row of ``docs``.
 
-    ``docs`` needs ``text``; a null text has no spans.  Direct identifiers come first, then the
-    revealing words as kind ``term``.  An input column named ``spans`` is replaced.
+    ``docs`` needs ``text``; a null text has no spans.  Direct identifiers come first, then
+    secrets, then the revealing words as kind ``term``.  An input column named ``spans`` is replaced.
     """
     own = free_prefix(docs)
     text = F.coalesce(F.col("text"), F.lit(""))
-    found = docs.withColumn("spans", direct_identifiers(text))
-    terms = stored(revealing_terms(found.select(text.alias("text"), "spans"), min_contexts, threshold), "revealing-terms")
+    found = docs.withColumn("spans", protected_entities(text))
+    terms = stored(revealing_terms(found.select(text.alias("text"), "spans"), hidden_bits), "revealing-terms")
     if terms.isEmpty():
         return found
     key = F.xxhash64("text")
@@ -160,5 +172,5 @@ def sanitise_documents(spark: SparkSession, folder: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
-    direct = F.filter("spans", lambda s: s["kind"] != "term")
+    direct = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
     return found.select("doc_id", *counts, F.sha2(written(direct), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

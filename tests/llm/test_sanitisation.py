@@ -42,14 +42,14 @@ def test_direct_identifiers_match_the_plain_patterns(spark):
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(14))) for _ in range(4000)]
     texts += [None, "", "9" * 900, "a" * 900 + "@", "a." * 500 + "@", "1 " * 500, "+1" + "(" * 500, "x@y" + ".z" * 500]
     docs = spark.createDataFrame([(i, t, 0, "", "") for i, t in enumerate(texts)], SCHEMA)
-    for r in find_personal_data(docs, min_contexts=10**9).collect():
-        assert [(s.kind, s.start, s.end) for s in r.spans] == expected_spans(texts[r.doc_id]), texts[r.doc_id][:200]
+    for r in find_personal_data(docs, hidden_bits=0).collect():
+        assert [(s.kind, s.start, s.end) for s in r.spans if s.kind in PATTERNS] == expected_spans(texts[r.doc_id]), texts[r.doc_id][:200]
 
 
 def test_long_runs_take_neither_time_nor_stack(spark):
     texts = ["9" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "+1" + "(" * 100_000, "x@y" + ".z" * 100_000]
     docs = spark.createDataFrame([(i, t, 0, "", "") for i, t in enumerate(texts)], SCHEMA)
-    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_personal_data(docs, min_contexts=10**9).collect()}
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_personal_data(docs, hidden_bits=0).collect()}
     assert found == {0: [], 1: [], 2: [], 3: [], 4: [("email", 0, 200_003)]}
 
 
@@ -67,6 +67,15 @@ def test_words_that_reveal_an_entity_are_masked_everywhere(spark):
     assert rows[len(texts) - 1] == "copied Onlyhere text <email>"
 
 
+def test_secrets_and_the_words_that_announce_them_are_masked(spark):
+    # Made-up keys.
+    texts = [f'text {w} passkey = "{w}{i}a8bbeeb08a385de42c3ee7{i}" goes on' for i, w in enumerate(("x", "Y", "z"))]
+    texts += [f"text goes on with number {i:030d} and word {'abcdefghij' * 3}" for i in range(40)]
+    rows = {r.doc_id: r.text for r in sanitise(spark.createDataFrame([(i, t, 0, "", "") for i, t in enumerate(texts)], SCHEMA)).collect()}
+    assert [rows[i] for i in range(3)] == [f'text {w} <term> = "<secret>" goes on' for w in "xYz"]
+    assert all(rows[i] == texts[i] for i in range(3, len(texts)))
+
+
 def test_no_python_runs_on_the_executors(spark):
     docs = spark.createDataFrame([(1, "a@b.c", 0, "", "")], SCHEMA)
     plan = find_personal_data(docs)._jdf.queryExecution().toString()
