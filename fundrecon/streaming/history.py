@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from fundrecon.operators import rounds as R
 from fundrecon.operators import transactions as X
 from fundrecon.schemas import MONEY, TRANSACTIONS
 from fundrecon.sources.store import VersionedTable
@@ -90,8 +91,8 @@ def signed_totals(changes: DataFrame) -> DataFrame:
     return X.drop_income_distributions(changes).filter(known).groupBy(*TOTAL_KEYS).agg(F.sum(amount).cast(MONEY).alias("value"), F.sum("sign").alias("n"))
 
 
-def run_activity(spark: SparkSession, source_glob: str, stored: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
-    """Take in everything landed so far and return the current activity of every position."""
+def run_totals(spark: SparkSession, source_glob: str, stored: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
+    """Take in everything landed so far and return the current totals by ``TOTAL_KEYS``."""
     start = start_of(spark, root, stored)
     totals = VersionedTable(spark, f"{root}/totals")
     if not totals.has_version(0):
@@ -104,4 +105,23 @@ def run_activity(spark: SparkSession, source_glob: str, stored: DataFrame, root:
         run_until_caught_up(changes.writeStream.format("parquet").option("path", f"{root}/changes"), f"{root}/checkpoint")
     changed = signed_totals(spark.read.schema(f"{AMOUNT}, sign int").parquet(f"{root}/changes"))
     current = totals.read(0).unionByName(changed).groupBy(*TOTAL_KEYS).agg(F.sum("value").cast(MONEY).alias("value"), F.sum("n").alias("n"))
-    return X.transaction_activity(current.filter("n > 0").withColumn("return_of_capital", F.lit(None).cast(MONEY)))
+    return current.filter("n > 0")
+
+
+def run_activity(spark: SparkSession, source_glob: str, stored: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
+    """Take in everything landed so far and return the current activity of every position."""
+    current = run_totals(spark, source_glob, stored, root, max_files)
+    return X.transaction_activity(current.withColumn("return_of_capital", F.lit(None).cast(MONEY)))
+
+
+def run_call_rounds(spark: SparkSession, source_glob: str, stored: DataFrame, root: str, max_files: int | None = None) -> DataFrame:
+    """Take in everything landed so far and return the funds' rounds of capital calls.
+
+    Owners that a round missed are written beside it, as the newest version of ``missed-owners``.
+    """
+    calls = run_totals(spark, source_glob, stored, root, max_files).filter(F.col("txn_type").isin("Contribution", "Buy"))
+    placed, rounds = VersionedTable(spark, f"{root}/placed-calls"), VersionedTable(spark, f"{root}/rounds")
+    placed.commit(R.placed_calls(calls))
+    rounds.commit(R.call_rounds(placed.read()))
+    VersionedTable(spark, f"{root}/missed-owners").commit(R.missed_owners(placed.read(), rounds.read()))
+    return rounds.read()
