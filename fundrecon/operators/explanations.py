@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundrecon.operators.transactions import POSITION
+from fundrecon.sources.store import ensure_checkpoint_dir
 
 BREAK = ["break_type", *POSITION]
 _FOUND = "break_type string, owner_id long, entity_id long, size int, turn int, sets long, items array<struct<sheet:int,id:long>>"
@@ -40,12 +41,13 @@ def _search():
             i = int(np.argmax(count > 0))
             return 2, int(count.sum()), [int(first[i]), int(second[i])]
         sets, best = 0, []
-        for i in first:
-            others = np.arange(i + 1, n)
-            count, third = later(total - worth[i] - worth[others], others)
+        for some in np.array_split(first, len(first) * n // 1_000_000 + 1):
+            a, b = np.repeat(some, n), np.tile(np.arange(n), len(some))
+            a, b = a[a < b], b[a < b]
+            count, third = later(total - worth[a] - worth[b], b)
             if count.any():
-                j = int(np.argmax(count > 0))
-                best = best or [int(i), int(others[j]), int(third[j])]
+                i = int(np.argmax(count > 0))
+                best = best or [int(a[i]), int(b[i]), int(third[i])]
                 sets += int(count.sum())
         return 3, sets, best
 
@@ -75,7 +77,9 @@ def explain_breaks(breaks: DataFrame, items: DataFrame) -> DataFrame:
     The third item of a set is looked up by its worth, so a position takes time by the square of its items
     and memory by their number.  Tasks share the first items of a position with very many.
     """
-    items = items.filter("worth <> 0")
+    ensure_checkpoint_dir(breaks.sparkSession)
+    breaks = breaks.checkpoint()
+    items = items.filter("worth <> 0").join(breaks.select(*BREAK), BREAK).checkpoint()
     cents = lambda c: (F.col(c) * 100).cast("long")
     parts = (F.floor(F.pow(F.count("*").cast("double"), 2) / PAIRS_IN_TASK) + 1).cast("int")
     tasks = breaks.join(items.groupBy(*BREAK).agg(parts.alias("parts")), BREAK)
