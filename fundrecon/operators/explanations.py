@@ -85,7 +85,9 @@ def explain_breaks(breaks: DataFrame, items: DataFrame) -> DataFrame:
     tasks = breaks.join(items.groupBy(*BREAK).agg(parts.alias("parts")), BREAK)
     tasks = tasks.select(*BREAK, cents("difference").alias("total"), "parts", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
     searched = tasks.join(items.select(*BREAK, "sheet", "id", cents("worth").alias("cents")), BREAK)
-    found = searched.groupBy(*BREAK, "part").applyInPandas(_search(), _FOUND)
+    # A stated number of partitions keeps Spark from merging this small but slow stage into one task.
+    n_tasks = int(breaks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = searched.repartition(n_tasks, *BREAK, "part").groupBy(*BREAK, "part").applyInPandas(_search(), _FOUND)
     by_size = found.groupBy(*BREAK, "size").agg(F.sum("sets").alias("sets"), F.min(F.struct("turn", "items")).alias("named"))
     best = by_size.groupBy(*BREAK).agg(F.min_by(F.struct("sets", "named"), "size").alias("best"))
     return breaks.join(best, BREAK, "left").select(
