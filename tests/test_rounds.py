@@ -10,7 +10,7 @@ from fundrecon.operators.rounds import call_rounds, missed_owners, placed_calls
 from fundrecon.plans import inputs as I
 from fundrecon.sources.store import VersionedTable
 from fundrecon.sources.tables import scan_table
-from fundrecon.streaming.history import run_call_rounds
+from fundrecon.streaming.history import TOTAL_KEYS, keep_totals, run_call_rounds, signed_totals, start_of
 
 DAY = dt.date(2026, 1, 1)
 
@@ -58,3 +58,21 @@ def test_a_stream_of_rounds_ends_where_the_whole_history_ends(spark, small_dir,
     assert rows(found) == rows(call_rounds(placed))
     missed = VersionedTable(spark, str(tmp_path / "state" / "missed-owners")).read()
     assert missed.count() == found.filter("owners > missed").agg(F.sum("missed")).first()[0]
+
+
+def test_a_batch_adds_to_the_totals_once_and_only_what_it_changes(spark, small_dir, tmp_path):
+    feed, stored = scan_table(spark, small_dir, "txn_feed"), scan_table(spark, small_dir, "txn_history")
+    start = start_of(spark, str(tmp_path), stored)
+    landed, totals = (VersionedTable(spark, str(tmp_path / name)) for name in ("landed", "totals"))
+    totals.commit(signed_totals(start.withColumn("sign", F.lit(1))), 0)
+    write = keep_totals(start, landed, totals)
+    middle = feed.approxQuantile("batch_seq", [0.5], 0)[0]
+    for number, some in ((0, f"batch_seq > {middle}"), (0, f"batch_seq > {middle}"), (1, f"batch_seq <= {middle}"), (2, "true")):
+        write(feed.filter(some), number)
+    assert sorted(totals.versions()) == [0, 1, 2, 3]
+    assert totals.read(1).count() < totals.read(0).count() / 2
+    assert totals.read(3).filter("n <> 0 or value <> 0").count() == 0  # all of it was known
+    added = totals.read_all().groupBy(*TOTAL_KEYS).agg(F.sum("value").alias("value"), F.sum("n").alias("n")).filter("n <> 0")
+    want = signed_totals(I.current_history(spark, small_dir).withColumn("sign", F.lit(1)))
+    rows = lambda table: sorted(map(tuple, table.select(*TOTAL_KEYS, "value", "n").collect()))
+    assert rows(added) == rows(want)
