@@ -100,6 +100,13 @@ def test_a_corrected_version_withdraws_the_amounts_dates_and_types_it_replaces(s
     assert seen == [{1: (10, 50, 0, 3, 1)}] * 2 + [{1: (10, 0, 0, 3, None), 2: (0, 0, 50, None, None)}]
 
 
+def test_streamed_activity_keeps_its_versions_in_tables_alone(spark, small_dir, tmp_path):
+    """Loading a stored history into a stream's own state takes a call for each transaction."""
+    found = streams.stream_position_activity(spark, small_dir, root=str(tmp_path))
+    assert _rows(found) == _rows(transactions.position_activity(spark, small_dir))
+    assert (tmp_path / "checkpoint" / "commits").exists() and not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_netted_totals_never_negative(spark, small_dir):
     act = transactions.position_activity(spark, small_dir)
     cols = ["buy", "contribution", "distribution", "sell", "corporate_action", "transfer_in"]
