@@ -38,13 +38,18 @@ def misspelt_names(forms: DataFrame) -> DataFrame:
     :data:`SERIES_WORD` words are part of the hash: Fund II is no misspelling of Fund III.
     """
     series = F.when(F.col("kind") == "fund", F.filter(F.split("name", " "), lambda word: word.rlike(SERIES_WORD)))
-    once = forms.select("*", series.alias("_series"), F.explode(F.expr("sequence(0, length(name))")).alias("_first"))
+    # A stated number of partitions keeps Spark from merging the short table of names into one task.
+    n_tasks = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marked = forms.repartition(n_tasks, "kind", "name").withColumn("_series", F.xxhash64("kind", F.to_json(F.struct(series.alias("words")))))
+    once = marked.select("*", F.explode(F.expr("sequence(0, length(name))")).alias("_first"))
     once = once.withColumn("_left", _without("name", "_first"))
     twice = once.select("*", F.explode(F.expr("sequence(_first, greatest(_first, length(_left)))")).alias("_second"))
-    key = F.xxhash64("kind", _without("_left", "_second"), F.to_json(F.struct("_series")))
-    keyed = twice.select(key.alias("_key"), "kind", "name", "rows").repartition("_key").distinct()
-    a, b = keyed.alias("a"), keyed.alias("b")
+    key = F.xxhash64("_series", _without("_left", "_second"))
+    keyed = twice.select(key.alias("_key"), "kind", "name", "rows").repartition("_key", "kind").distinct()
+    # Spark takes this table for a small one, as it does not foresee how many texts a name leaves.
+    a, b = keyed.alias("a"), keyed.hint("merge").alias("b")
     met = a.join(b, (F.col("a._key") == F.col("b._key")) & (F.col("a.kind") == F.col("b.kind")) & (F.col("a.name") < F.col("b.name")))
     pairs = met.select("a.kind", F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"), F.col("a.rows").alias("rows_a"), F.col("b.rows").alias("rows_b"))
-    edits = F.levenshtein("name_a", "name_b", 2)
+    # Each name meets itself by every text it leaves; those meetings are not worth a count.
+    edits = F.when(F.col("name_a") < F.col("name_b"), F.levenshtein("name_a", "name_b", 2))
     return pairs.distinct().withColumn("edits", edits).filter("edits > 0").select("kind", "name_a", "name_b", "edits", "rows_a", "rows_b")

@@ -35,3 +35,11 @@ def test_all_pairs_within_two_edits_are_found(spark):
     }
     found = misspelt_names(spark.createDataFrame(forms, "kind string, name string, rows long")).collect()
     assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
+def test_the_texts_that_names_leave_are_never_collected_in_one_place(spark):
+    forms = spark.createDataFrame([("owner", "north", 1), ("owner", "nort", 2)], "kind string, name string, rows long")
+    found = misspelt_names(forms)
+    assert [tuple(r) for r in found.collect()] == [("owner", "nort", "north", 1, 2, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
