@@ -24,6 +24,9 @@ ORDER = 5
 
 #: Bytes of a passage that the model of toxic text is asked about.
 PASSAGE = 16
+
+#: Labelled documents whose IDs every task can hold.
+MAX_SENT_IDS = 5_000_000
 _MASK = {n: (1 << (8 * n)) - 1 for n in range(1, ORDER + 1)}
 
 
@@ -126,8 +129,8 @@ def score_texts(docs: DataFrame, model: DataFrame, toxic: DataFrame) -> DataFram
     """Add each text's ``bits_per_byte``, log2 of its perplexity, and ``toxic_bits``.
 
     The latter is how many bits less the ``toxic`` model needs for the passage of ``PASSAGE`` bytes that it
-    favours most.  Null or empty text has neither.  The models follow training text of bounded size, so
-    every task gets a copy.
+    favours most.  Null or empty text has neither.  Every task gets a copy of the models: they hold each
+    n-gram once, and new ones grow rare as the training text grows.
     """
     shared = docs.sparkSession.sparkContext.broadcast([GramModel(m.toPandas()) for m in (model, toxic)])
 
@@ -160,15 +163,13 @@ def _trains(text: Column) -> Column:
     return F.xxhash64(text, F.lit(1)) % 2 == 0
 
 
-def training_texts(docs: DataFrame, ids: DataFrame, max_texts: int) -> DataFrame:
-    """Distinct texts of about half of at most ``max_texts`` documents, drawn from ``ids`` by hash.
+def training_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Distinct texts of the documents in ``ids``, without those held out to find limits.
 
-    Only the drawn IDs travel to the documents, so no text outside the sample is moved.
+    The IDs travel to the documents while they are few enough, so that no other text is moved.
     """
-    share = min(1.0, max_texts / max(ids.count(), 1))
-    drawn = ids.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
-    texts = docs.select("doc_id", "text").filter("text <> ''").join(F.broadcast(drawn), "doc_id", "left_semi")
-    return stored(texts.filter(_trains(F.col("text"))).select("text").distinct(), "training-text")
+    texts = docs.select("doc_id", "text").filter("text <> ''").filter(_trains(F.col("text")))
+    return stored(texts.join(small(ids, MAX_SENT_IDS), "doc_id", "left_semi").select("text").distinct(), "training-text")
 
 
 def quality_limits(scored: DataFrame, low: float, high: float, margin: float) -> DataFrame:
@@ -187,23 +188,22 @@ def judge_quality(
     low: float = 0.002,
     high: float = 0.998,
     margin: float = 0.5,
-    max_trusted: int = 20_000,
 ) -> DataFrame:
     """Add ``bits_per_byte``, ``toxic_bits`` and ``keep`` to every row of ``docs``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``lang``; ``labels`` marks good (``quality`` 1) and toxic
-    documents by ``doc_id``, and those good and not toxic are trusted.  The models are fitted on half of
-    at most ``max_trusted`` trusted texts, drawn by hash, and as many toxic ones.  All trusted texts of the
-    other half, copies counted once, give the limits.  A document is kept if its score lies between its
-    language's quantiles, widened by ``margin`` of the distance between them, and no passage is more
-    toxic than theirs.  A document without text is rejected; a language without trusted text keeps all its
+    documents by ``doc_id``, and those good and not toxic are trusted.  Every trusted text counts:
+    half of them, by hash, fit the model, and the other half, copies counted once, give the limits.  The
+    model of toxic text is fitted on the same half of the toxic ones.  A document is kept if its score lies
+    between its language's quantiles, widened by ``margin`` of the distance between them, and no passage is
+    more toxic than theirs.  A document without text is rejected; a language without trusted text keeps all its
     documents.  Equal rows are judged alike, and long texts are scored whole.  ``columns`` names those of
     ``docs`` to return, by default all; input columns named as the added ones are replaced.
     """
     added = ("bits_per_byte", "toxic_bits", "keep")
     kept = [c for c in columns or docs.columns if c not in added]
     good, toxic = (labels.filter(f"doc_id is not null and {rule}").select("doc_id").distinct() for rule in ("quality = 1 and toxic = 0", "toxic = 1"))
-    models = [kneser_ney(training_texts(docs, ids, max_trusted)) for ids in (good, toxic)]
+    models = [kneser_ney(training_texts(docs, ids)) for ids in (good, toxic)]
     own = free_prefix(docs)
     marks = {f"{own}id": F.col("doc_id"), f"{own}lang": F.col("lang"), f"{own}digest": F.xxhash64("text"), f"{own}held_out": ~_trains(F.col("text"))}
     scored = score_texts(docs.withColumns(marks), *models).select(*kept, *marks, *added[:2])

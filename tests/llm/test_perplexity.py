@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fundrecon.llm.perplexity import ORDER, GramModel, judge_quality, kneser_ney
+from fundrecon.llm.perplexity import ORDER, GramModel, judge_quality, kneser_ney, training_texts
 
 SCHEMA = "doc_id long, text string, lang string, keep string, _lang int"
 LABELS = "doc_id long, quality int, toxic int, text string"
@@ -51,12 +51,19 @@ def test_a_rare_language_keeps_its_limits_when_trusted_text_is_sampled(spark):
     copies = [(10_000 + i, common[0][1], "en", "", 0) for i in range(700)]
     docs = spark.createDataFrame(common + rare + junk + copies, SCHEMA)
     trusted = [r[0] for r in common + rare + copies]
-    kept = {r.doc_id: r.keep for r in judge_quality(docs, labels_of(spark, trusted), max_trusted=400).collect()}
+    kept = {r.doc_id: r.keep for r in judge_quality(docs, labels_of(spark, trusted)).collect()}
     assert not any(kept[r[0]] for r in junk)
     assert sum(kept[r[0]] for r in rare) >= 55
     assert sum(kept[r[0]] for r in common) >= 1480
 
 
+def test_no_trusted_text_is_left_out(spark):
+    """About half of the texts train, however many there are; the others are held out to find limits."""
+    docs = spark.range(60_000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    trained = training_texts(docs, docs.filter("doc_id < 50000").select("doc_id"))
+    assert 24_000 < trained.count() < 26_000
+
+
 def test_text_with_passages_of_toxic_text_is_rejected(spark):
     """The insults are made-up words."""
     texts = made_up_texts(1600, 5)
