@@ -16,9 +16,12 @@ _FOUND = "break_type string, owner_id long, entity_id long, size int, turn int,
 #: Pairs of items that one task looks at; a position with more is shared out among several.
 PAIRS_IN_TASK = 200_000_000
 
+#: Items of the positions that are searched in one call; most positions have few.
+ITEMS_IN_CALL = 20_000
+
 
 def _search():
-    """The search for one position, built here so that it travels whole to Python workers."""
+    """The search for some positions, built here so that it travels whole to Python workers."""
 
     def smallest_sets(worth: np.ndarray, total: int, first: np.ndarray) -> tuple[int, int, list[int]]:
         """Size, number and first of the smallest sets that sum up to ``total`` and start at a place in ``first``."""
@@ -51,16 +54,20 @@ def _search():
                 sets += int(count.sum())
         return 3, sets, best
 
-    def explain(key: tuple, items: pd.DataFrame) -> pd.DataFrame:
-        items = items.sort_values(["sheet", "id"])
-        worth = items["cents"].to_numpy(np.int64)
-        first = np.arange(items["part"].iloc[0], len(items), items["parts"].iloc[0])
+    def explain(items: pd.DataFrame) -> pd.DataFrame:
+        keys = ["break_type", "owner_id", "entity_id", "part"]
+        items = items.sort_values([*keys, "sheet", "id"], ignore_index=True)
+        starts = np.flatnonzero((items[keys] != items[keys].shift()).any(axis=1))
+        worth, ids, totals, part, parts = (items[c].to_numpy(np.int64) for c in ("cents", "id", "total", "part", "parts"))
+        sheets, names = items["sheet"].to_numpy(np.float64, na_value=np.nan), [items[c].to_numpy() for c in keys[:3]]
         out = []
-        for turn, total in enumerate((-int(items["total"].iloc[0]), int(items["total"].iloc[0]))):
-            size, sets, best = smallest_sets(worth, total, first)
-            if sets:
-                named = [{"sheet": None if pd.isna(s) else int(s), "id": int(i)} for s, i in items.iloc[best][["sheet", "id"]].itertuples(index=False)]
-                out.append((*key[:3], size, turn, sets, named))
+        for a, b in zip(starts, np.append(starts[1:], len(items))):
+            first = np.arange(part[a], b - a, parts[a])
+            for turn, total in enumerate((-int(totals[a]), int(totals[a]))):
+                size, sets, best = smallest_sets(worth[a:b], total, first)
+                if sets:
+                    named = [{"sheet": None if np.isnan(sheets[a + i]) else int(sheets[a + i]), "id": int(ids[a + i])} for i in best]
+                    out.append((*(c[a] for c in names), size, turn, sets, named))
         return pd.DataFrame(out, columns=["break_type", "owner_id", "entity_id", "size", "turn", "sets", "items"])
 
     return explain
@@ -87,7 +94,9 @@ def explain_breaks(breaks: DataFrame, items: DataFrame) -> DataFrame:
     searched = tasks.join(items.select(*BREAK, "sheet", "id", cents("worth").alias("cents")), BREAK)
     # A stated number of partitions keeps Spark from merging this small but slow stage into one task.
     n_tasks = int(breaks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = searched.repartition(n_tasks, *BREAK, "part").groupBy(*BREAK, "part").applyInPandas(_search(), _FOUND)
+    calls = max(4 * n_tasks, items.count() // ITEMS_IN_CALL)
+    searched = searched.withColumn("call", F.pmod(F.xxhash64(*BREAK, "part"), F.lit(calls)))
+    found = searched.repartition(n_tasks, "call").groupBy("call").applyInPandas(_search(), _FOUND)
     by_size = found.groupBy(*BREAK, "size").agg(F.sum("sets").alias("sets"), F.min(F.struct("turn", "items")).alias("named"))
     best = by_size.groupBy(*BREAK).agg(F.min_by(F.struct("sets", "named"), "size").alias("best"))
     return breaks.join(best, BREAK, "left").select(

@@ -3,7 +3,9 @@
 import random
 from decimal import Decimal
 
-from fundrecon.operators.explanations import explain_breaks
+import pandas as pd
+
+from fundrecon.operators.explanations import _search, explain_breaks
 
 
 def test_a_position_shared_by_several_tasks_is_explained_as_by_one(spark, monkeypatch):
@@ -15,3 +17,11 @@ def test_a_position_shared_by_several_tasks_is_explained_as_by_one(spark, monkey
     whole = sorted(map(str, explain_breaks(breaks, items).collect()))
     monkeypatch.setattr("fundrecon.operators.explanations.PAIRS_IN_TASK", 20)
     assert sorted(map(str, explain_breaks(breaks, items).collect())) == whole and any("missing" in row for row in whole)
+
+
+def test_one_call_searches_many_positions():
+    """Position n lacks its second item, and item 3 is worth the break of no position."""
+    rows = [("b", 1, n, 0, 1, -n, None, i, worth) for n in range(5, 9) for i, worth in ((1, 100), (2, n), (3, 50))]
+    items = pd.DataFrame(rows, columns=["break_type", "owner_id", "entity_id", "part", "parts", "total", "sheet", "id", "cents"])
+    found = _search()(items.sample(frac=1, random_state=1))
+    assert found.values.tolist() == [["b", 1, n, 1, 0, 1, [{"sheet": None, "id": 2}]] for n in range(5, 9)]
