@@ -132,7 +132,9 @@ def score_texts(docs: DataFrame, model: DataFrame, toxic: DataFrame) -> DataFram
     favours most.  Null or empty text has neither.  Every task gets a copy of the models: they hold each
     n-gram once, and new ones grow rare as the training text grows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast([GramModel(m.toPandas()) for m in (model, toxic)])
+    # Collected as Arrow columns: a row object for each n-gram would take many times the driver's memory.
+    columns = ["order", "gram", F.col("log2_p").cast("float").alias("log2_p")]
+    shared = docs.sparkSession.sparkContext.broadcast([GramModel(m.select(*columns).toArrow().to_pandas()) for m in (model, toxic)])
 
     def score(texts: pd.Series) -> pd.DataFrame:
         (plain, toxic), array = shared.value, as_texts(pa.array(texts, pa.large_string()))

@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fundrecon.llm.perplexity import ORDER, GramModel, judge_quality, kneser_ney, training_texts
+from fundrecon.llm.perplexity import ORDER, GramModel, judge_quality, kneser_ney, score_texts, training_texts
 
 SCHEMA = "doc_id long, text string, lang string, keep string, _lang int"
 LABELS = "doc_id long, quality int, toxic int, text string"
@@ -111,6 +113,18 @@ def test_probabilities_match_a_model_in_plain_python(spark):
         assert 2.0**-cost == pytest.approx(probability(gram[:-1], gram[-1], ORDER), rel=1e-3)
 
 
+def test_a_large_model_is_shared_without_an_object_for_each_gram(spark):
+    docs, rows = spark.createDataFrame([(1, "some text", "en", "", 0)], SCHEMA), 200_000
+    model = spark.range(rows).select(F.lit(ORDER).alias("order"), F.col("id").alias("gram"), F.lit(-1.0).alias("log2_p"))
+    tracemalloc.start()
+    try:
+        score_texts(docs, model, model.limit(0))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * rows, peak
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text", "en", "", 0)], SCHEMA)
     assert judge_quality(docs.limit(0), labels_of(spark, [1])).count() == 0
