@@ -1,14 +1,13 @@
-"""Scoring text by online logistic context mixing over corpus statistics.
+"""Scoring text by online logistic context mixing over the bits of its bytes.
 
-A text's tokens are coded one after another as a few binary decisions: does the token continue an
-earlier passage of the text, and if not, in which frequency band of the corpus does it lie.  Several
-predictors, each with its own hashed context, estimate every bit.  Their estimates are combined in the
-logistic domain by weights that a gate selects, a final adaptive map refines the result, and all of
-them learn from each coded bit.  The token within its band follows from the corpus counts of the
-text's language, and a word that the corpus lacks is spelled by a letter model.
+A text is coded bit by bit, each byte from its highest bit down.  Several contexts, among them the
+bytes just before and the word so far, each give the log odds that the bit is a 1, from how often it was one in
+the training texts; one more predictor expects what followed the last place in the text that reads the same.
+Weights combine the log odds, a final adaptive map refines the result, and both learn from each coded bit.
 
-Word counts of the corpus are never gathered in one place.  Documents are dealt into chunks, and each
-chunk receives the counts of its own words.
+Context counts lie in tables of a fixed size, found by hash.  Word counts, from which the base score
+follows, are exact and never gathered in one place: documents are dealt into chunks, and each chunk
+receives the counts of its own words.
 """
 
 from __future__ import annotations
@@ -19,27 +18,43 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundrecon.llm.storage import stored
-from fundrecon.llm.words import STEP, Words, as_texts, hash_words, mix, slices
+from fundrecon.llm.words import SEPARATOR, STEP, Words, as_texts, hash_words, slices, text_bytes
 
 #: Text of the documents that are scored together.
 CHUNK_BYTES = 8_000_000
 
-#: Tokens after which a text's predictors and weights start anew, so long texts are coded in parallel.
-SEGMENT = 512
+#: Text whose bits are coded side by side; the arrays built beside it take about sixty times as much memory.
+CODED_BYTES = 4 << 20
+
+#: Bytes after which a text's weights and final map start anew, so long texts are coded in parallel.
+BLOCK = 4096
 
 END = np.uint64(0x0123456789ABCDEF)
-BANDS = 8
-SLOTS = 256
+#: Closes each text.  UTF-8 never uses this byte.
+END_BYTE = 255
+
+#: Bytes before that make up a context; 0 stands for the word so far.
+CONTEXTS = (2, 4, 0)
+#: Each context's table has this many rows, as a power of two, of 16 cells: one for each half byte.
+ROW_BITS = 18
+CELLS = 16 << ROW_BITS
+#: Cells whose counts travel and are added up together.
+PART = 1 << 14
+#: Log odds are kept as whole numbers of this part.
+PARTS = 12
 LEARNING_RATE = 0.02
 
-
-def _language(name: str | None) -> int:
-    return 0 if name is None else xxhash.xxh64_intdigest(name) >> 2 | 1
+#: A byte's bits from the highest down, as 1 and -1.
+SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
+#: For an expected byte (times 256) and the real one: the expected bits, and 0 once a bit came otherwise.
+_AGREED = np.array([8 - i.bit_length() for i in range(256)])[np.arange(256)[:, None] ^ np.arange(256)]
+EXPECTED = (SIGNS[:, None] * np.tri(9, 8)[_AGREED]).astype(np.int8).reshape(-1, 8)
+#: Log odds by the length of a repeat.
+STRENGTH = np.minimum(16 + 8 * np.log2(np.maximum(np.arange(1025), 1)), 96).astype(np.int8)
 
 
 def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -50,266 +65,247 @@ def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, first
 
 
-def letter_pairs(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """For each byte of each word, and the space behind it, its code with the byte before it."""
-    if len(starts) == 0:
-        return np.zeros(0, np.int64)
-    lengths = stops - starts
-    heads = np.cumsum(lengths + 1) - lengths - 1
-    text = np.full(int(heads[-1] + lengths[-1] + 1), 32, dtype=np.int64)
-    inside = np.arange(int(lengths.sum())) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    text[np.repeat(heads, lengths) + inside] = data[np.repeat(starts, lengths) + inside]
-    text[(text >= 65) & (text <= 90)] += 32
-    before = np.append(32, text[:-1])
-    return before << 8 | text
+def closed_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, each text closed by ``END_BYTE``, and where each text begins."""
+    data, bounds = text_bytes(texts)
+    return np.insert(data, bounds[1:], END_BYTE), bounds + np.arange(len(bounds))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Training counts of each chunk's words by language; letter pairs come as language -1."""
+def recent_bytes(data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each byte, the eight before it in its text as one number, the last one highest."""
+    padded = np.concatenate([np.zeros(8, np.uint8), data])
+    recent = np.lib.stride_tricks.sliding_window_view(padded, 8)[:-1].copy().view("<u8").ravel()
+    for place in range(8):
+        at = first[:-1][np.diff(first) > place] + place
+        outside = np.uint64(64 - 8 * place)
+        recent[at] = recent[at] >> outside << outside if place else 0
+    return recent
+
+
+def context_grams(data: np.ndarray, first: np.ndarray, recent: np.ndarray) -> Iterator[np.ndarray]:
+    """For each context, its hash at every byte (24 bits) followed by the byte."""
+    opens = np.append(True, SEPARATOR[data[:-1]])
+    opens[first[:-1]] = True
+    begins = np.flatnonzero(opens)
+    place = np.arange(len(data)) - np.repeat(begins, np.diff(np.append(begins, len(data))))
+    for size in CONTEXTS:
+        shift = np.uint64(64 - 8 * size) if size else (56 - 8 * np.minimum(place, 7)).astype(np.uint64)
+        yield ((recent >> shift) * STEP >> np.uint64(40) << np.uint64(8)).astype(np.uint32) | data
+
+
+def cells(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a context's table counts the first and the second half of each gram's byte."""
+    shift, half = np.uint32(32 - ROW_BITS), np.uint32(4)
+    upper = (grams >> np.uint32(8)) * np.uint32(0x9E3779B1) >> shift
+    lower = (grams >> half) * np.uint32(0x27D4EB2F)
+    lower = (lower ^ lower >> np.uint32(15)) * np.uint32(0x165667B1) >> shift
+    return (upper << half | grams >> half & np.uint32(15)).astype(np.int64), (lower << half | grams & np.uint32(15)).astype(np.int64)
+
+
+def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the texts meet the cells of each part of the contexts' tables; cells never met are left out."""
+    counts = np.zeros((len(CONTEXTS), CELLS), np.uint32)
     for batch in batches:
-        texts, chunks = as_texts(batch["text"]), batch["chunk"].to_numpy()
-        trains = ~batch["held_out"].to_numpy(zero_copy_only=False)
-        languages = np.array([_language(x) for x in batch["lang"].to_pylist()], dtype=np.int64)
-        for a, b in slices(texts, 4 << 20):
-            words = hash_words(texts.slice(a, b - a))
-            tokens, first = with_ends(words)
-            text = np.repeat(np.arange(a, b), np.diff(first))
-            frame = pd.DataFrame({"chunk": chunks[text], "lang": languages[text], "word": tokens.view(np.int64), "n": trains[text].astype(np.int64)})
-            yield pa.RecordBatch.from_pandas(frame.groupby(["chunk", "lang", "word"], sort=False, as_index=False)["n"].sum(), preserve_index=False)
-            learnt = trains[a:b][words.text_of_word]
-            pairs, n = np.unique(letter_pairs(words.data, words.starts[learnt], words.stops[learnt]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"chunk": np.full(len(n), -1), "lang": np.full(len(n), -1), "word": pairs, "n": n})
-
-
-def band(count: np.ndarray | Column):
-    """0 for unknown words, then a band for each factor of eight in the training count."""
-    if isinstance(count, Column):
-        return F.when(count > 0, F.least(F.lit(BANDS - 1), 1 + F.floor(F.log2(count) / 3))).otherwise(0).cast("int")
-    return np.where(count > 0, np.minimum(BANDS - 1, 1 + (np.log2(np.maximum(count, 1)) / 3).astype(np.int64)), 0)
-
-
-class CorpusModel:
-    """What is known of the corpus besides word counts: totals by language and band, and letter pairs."""
-
-    def __init__(self, totals: pd.DataFrame, letters: pd.DataFrame):
-        self.known = float(totals["n"].sum())
-        self.bands = np.bincount(totals["band"], totals["n"], BANDS)
-        self.by_language = {int(k): np.bincount(t["band"], t["n"], BANDS) for k, t in totals.groupby("lang")}
-        self.single = {int(k): float(t["single"].sum()) for k, t in totals.groupby("lang")}
-        pairs = np.zeros((256, 256))
-        pairs[letters["word"].to_numpy(np.int64) >> 8, letters["word"].to_numpy(np.int64) & 255] = letters["n"]
-        self.letter_bits = -np.log2((pairs + 0.1) / (pairs.sum(1, keepdims=True) + 25.6)).ravel()
-
-    def band_shares(self, language: int) -> np.ndarray:
-        """Probability of each band in a language; new words are as likely as words seen once."""
-        own = self.by_language.get(language, self.bands)
-        new = (self.single.get(language, 0) + 1) / (own.sum() + 2)
-        shares = 0.98 * own / max(own.sum(), 1) + 0.02 * self.bands / max(self.known, 1) + 1e-6
-        shares[0] = 0
-        shares *= (1 - new) / shares.sum()
-        shares[0] = new
-        return shares
-
-    def within_band(self, language: np.ndarray, which: np.ndarray, total: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """Cost in bits of each known word, given its band."""
-        out = np.zeros(len(total))
-        for name in np.unique(language):
-            at = np.flatnonzero((language == name) & (which > 0))
-            bands = self.by_language.get(int(name), np.zeros(BANDS))
-            n, share = bands.sum(), 0.98 if bands.sum() else 0.0
-            mass = share * bands / max(n, 1) + (1 - share) * self.bands / self.known if self.known else bands
-            word = share * own[at] / max(n, 1) + (1 - share) * total[at] / max(self.known, 1)
-            out[at] = np.log2(mass[which[at]] / word)
-        return out
-
-
-def _squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -12, 12)))
-
-
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
-class Mixer:
-    """Codes one bit for each of many independent segments at a time."""
-
-    def __init__(self, segments: int, contexts: int):
-        self.contexts = np.arange(contexts) * SLOTS
-        self.p = np.full(segments * contexts * SLOTS, 0.5, dtype=np.float32)
-        self.seen = np.zeros(segments * contexts * SLOTS, dtype=np.float32)
-        # Weights by gate; the first input is the corpus's own estimate.
-        self.weights = np.full((segments * 2 * BANDS, contexts + 1), 0.15, dtype=np.float32)
-        self.weights[:, 0] = 0.7
-        self.refined = np.tile(_squash(np.linspace(-8, 8, 17)), segments).astype(np.float32)
-
-    def code(self, rows: np.ndarray, odds: np.ndarray, contexts: np.ndarray, gate: np.ndarray, bit: np.ndarray) -> np.ndarray:
-        """The bits' costs, given the corpus's log odds of a 1.
-
-        ``contexts`` has a row for each segment and a slot number for each context.
-        """
-        at = (rows * (len(self.contexts) * SLOTS))[:, None] + self.contexts + contexts
-        own, seen = self.p.take(at), self.seen.take(at)
-        # An estimate counts for little until its context was seen a few times.
-        inputs = np.empty((len(rows), len(self.contexts) + 1), dtype=np.float32)
-        inputs[:, 0] = odds
-        inputs[:, 1:] = _stretch(own) * (seen / (seen + 1.5))
-        gates = rows * (2 * BANDS) + gate
-        weights = self.weights.take(gates, axis=0)
-        mixed = np.clip(np.einsum("ij,ij->i", weights, inputs), -7.9, 7.9)
-        p = 1 / (1 + np.exp(-mixed))
-        cell = np.rint(mixed).astype(np.int64) + (8 + 17 * rows)
-        refined = self.refined.take(cell)
-        final = (3 * p + refined) / 4
-        weights += (LEARNING_RATE * (bit - p))[:, None] * inputs
-        self.weights[gates] = weights
-        self.refined[cell] = refined + 0.02 * (bit - refined)
-        own += (bit[:, None] - own) / (seen + 1.6)
-        self.p[at] = np.clip(own, 0.002, 0.998, out=own)
-        self.seen[at] = np.minimum(seen + 1, 60)
-        return -np.log2(np.where(bit > 0, final, 1 - final))
-
-
-def continued(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """1 where a token is the one that followed the last place in its text with the same two words
-    before, 0 where it is another, and -1 where there is no such place."""
-    n = len(tokens)
-    out = np.full(n, -1, dtype=np.int8)
-    at = np.flatnonzero((np.arange(n) >= 2) & (text == np.roll(text, 2)))
-    if len(at) == 0:
-        return out
-    pair = mix(tokens[at - 1] * STEP + tokens[at - 2] + text[at].astype(np.uint64) * np.uint64(0x94D049BB133111EB))
-    order = np.argsort(pair, kind="stable")
-    same = np.flatnonzero(pair[order[1:]] == pair[order[:-1]])
-    here, before = at[order[same + 1]], at[order[same]]
-    out[here] = tokens[here] == tokens[before]
-    return out
-
-
-def band_odds(shares: np.ndarray) -> np.ndarray:
-    """For each text, the log odds of the upper half at every node of the tree over its bands.
-
-    Node 1 is the root, and the halves of node ``i`` are nodes ``2 * i`` and ``2 * i + 1``.
-    """
-    below = np.pad(np.cumsum(shares, axis=1), ((0, 0), (1, 0)))
-    odds = np.zeros((len(shares), BANDS), dtype=np.float32)
-    for node in range(1, BANDS):
-        width = BANDS >> (node.bit_length() - 1)
-        low = node * width - BANDS
-        total, upper = below[:, low + width] - below[:, low], below[:, low + width] - below[:, low + width // 2]
-        odds[:, node] = _stretch(np.clip(upper / np.maximum(total, 1e-6), 1e-4, 1 - 1e-4))
+        texts = as_texts(batch["text"])
+        for a, b in slices(texts):
+            data, first = closed_bytes(texts.slice(a, b - a))
+            for table, grams in zip(counts, context_grams(data, first, recent_bytes(data, first))):
+                grams.sort()
+                at = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+                n = np.diff(np.append(at, len(grams))).astype(np.uint32)
+                for cell in cells(grams[at]):
+                    np.add.at(table, cell, n)
+    for part, all_counts in enumerate(counts.reshape(-1, PART)):
+        met = np.flatnonzero(all_counts)
+        if len(met):
+            yield pa.RecordBatch.from_pydict({"part": [part], "cells": [met.astype("<u2").tobytes()], "n": [all_counts[met].astype("<u4").tobytes()]})
+
+
+def path_odds(counts: np.ndarray) -> np.ndarray:
+    """For each cell, the log odds of a 1 at the four bits that lead to it, as the bytes of one number."""
+    rows = counts.reshape(-1, 16)
+    odds = np.empty((len(rows), 16, 4), np.int8)
+    for bit in range(4):
+        width = 16 >> bit
+        n = rows.reshape(len(rows), -1, 2, width // 2).sum(3) + np.float32(0.3)
+        odds[:, :, bit] = np.repeat(np.clip(np.rint(np.log(n[:, :, 1] / n[:, :, 0]) * PARTS), -127, 127), width, axis=1)
+    return odds.view(np.uint32).ravel()
+
+
+def _learn_part(counted: pa.Table) -> pa.Table:
+    """The log odds of one part of the tables, from all its counts."""
+    counts = np.zeros(PART, np.float32)
+    for cells_met, n in zip(counted["cells"].to_pylist(), counted["n"].to_pylist()):
+        counts[np.frombuffer(cells_met, "<u2")] += np.frombuffer(n, "<u4")
+    return pa.table({"part": counted["part"][:1], "odds": [path_odds(counts).tobytes()]})
+
+
+def repeat_odds(data: np.ndarray, first: np.ndarray, recent: np.ndarray) -> np.ndarray:
+    """Log odds at each byte's bits, from the byte that followed the last place in its text with the same
+    six bytes before.  They grow with the length of the repeat, and are 0 once a bit came otherwise."""
+    n = len(data)
+    sizes = np.diff(first)
+    low = np.uint64((1 << n.bit_length()) - 1)
+    keys = (recent >> np.uint64(16)) + np.repeat(np.arange(len(sizes), dtype=np.uint64) * np.uint64(0x94D049BB133111EB), sizes)
+    keys *= STEP
+    keys ^= keys >> np.uint64(32)
+    keys *= STEP
+    # Sorted with their places in the lower bits, equal keys stand together in the order of the text.
+    keys = np.sort(keys & ~low | np.arange(n, dtype=np.uint64))
+    same = np.flatnonzero((keys[1:] ^ keys[:-1]) <= low)
+    here, before = ((keys[at] & low).astype(np.int64) for at in (same + 1, same))
+    inside = before >= np.repeat(first[:-1], sizes)[here]
+    source = np.full(n, -1)
+    source[here[inside]] = before[inside]
+    breaks = np.flatnonzero(np.append(True, (source[1:] != source[:-1] + 1) | (source[:-1] < 0)))
+    length = np.arange(1, n + 1) - np.repeat(breaks, np.diff(np.append(breaks, n)))
+    repeated = np.flatnonzero(source >= 0)
+    odds = np.zeros((n, 8), np.int8)
+    pairs = data[source[repeated]].astype(np.int64) << 8 | data[repeated]
+    odds[repeated] = EXPECTED.take(pairs, axis=0) * STRENGTH[np.minimum(length[repeated], 1024)][:, None]
     return odds
 
 
-def decision_bits(text: np.ndarray, first: np.ndarray, repeat: np.ndarray, which: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Cost in bits of every token's decisions; ``shares`` has a row of band probabilities per text."""
-    n = len(text)
-    cost = np.zeros(n)
-    place = np.arange(n) - first[text]
-    starts = np.flatnonzero(place % SEGMENT == 0)
+def bit_odds(model: np.ndarray, data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Every predictor's log odds at each byte's eight bits, as the bytes of one number."""
+    recent = recent_bytes(data, first)
+    odds = np.empty((len(CONTEXTS) + 1, len(data), 2), np.uint32)
+    for context, grams in enumerate(context_grams(data, first, recent)):
+        for half, cell in enumerate(cells(grams)):
+            odds[context, :, half] = model[context].take(cell)
+    odds[-1] = repeat_odds(data, first, recent).view(np.uint32)
+    return odds.view(np.uint64)[:, :, 0]
+
+
+def code_bits(odds: np.ndarray, data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The cost in bits of each text, coded by mixing the predictors' log ``odds``.
+
+    Blocks of text are coded side by side, a byte of each at a time.  Each of a byte's eight bits has weights
+    and a final map of its own, so what one bit teaches is known when the next byte is coded.
+    """
+    n, f = len(data), np.float32
+    starts = np.concatenate([np.arange(a, b, BLOCK) for a, b in zip(first[:-1], first[1:])])
     sizes = np.diff(np.append(starts, n))
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = starts[order], sizes[order]
-    mixer, repeats = Mixer(len(starts), 4), Mixer(len(starts), 2)
-    odds = band_odds(shares).ravel()
-    expected = _stretch(np.array([0.3, 0.9]))  # that a token repeats, before and within a repeated passage
-    last, older, run = (np.zeros(len(starts), dtype=np.int64) for _ in range(3))
-    for step in range(int(sizes[0]) if n else 0):
-        live = int(np.searchsorted(-sizes, -step))
-        at = starts[:live] + step
-        rows = np.arange(live)
-        hit = repeat[at]
-        asked = np.flatnonzero(hit >= 0)
-        if len(asked):
-            who = rows[asked]
-            context = np.stack([run[who], run[who] * BANDS + last[who]], 1)
-            cost[at[asked]] += repeats.code(who, expected[(run[who] > 0).astype(np.int64)], context, np.minimum(run[who], 7), hit[asked].astype(np.float32))
-        run[:live] = np.where(hit == 1, np.minimum(run[:live] + 1, 15), 0)
-        left = rows[hit != 1]
-        if len(left):
-            target, root = which[at[left]], text[at[left]] * BANDS
-            node, part = np.ones(len(left), dtype=np.int64), np.minimum(place[at[left]] >> 6, 7)
-            for level in (4, 2, 1):
-                bit = (target // level) & 1
-                context = np.stack([node, node * 8 + last[left], node * 31 + last[left] * 8 + older[left], node * 8 + part], 1) % SLOTS
-                cost[at[left]] += mixer.code(left, odds.take(root + node), context, node, bit.astype(np.float32))
-                node = node * 2 + bit
-        older[:live], last[:live] = last[:live], which[at]
+    live = np.searchsorted(-sizes, -np.arange(sizes[0])).tolist()
+    by_step = np.concatenate([starts[:k] + step for step, k in enumerate(live)])
+    odds = np.stack([row.take(by_step) for row in odds]).view(np.int8)
+    data = data.take(by_step)
+
+    # Bits, and what is expected of them, are numbers from -1 to 1; half the log odds is the inverse of tanh.
+    weights = np.full((len(odds), 8 * len(starts)), 0.35 / 2 / PARTS, f)
+    inputs, products = np.empty_like(weights), np.empty_like(weights)
+    refined = np.tile(np.tanh(np.arange(-8, 9, dtype=f) / 2), 8 * len(starts))
+    maps = np.arange(8 * len(starts)) * 17
+    cost = np.zeros(8 * len(starts), f)
+    done = 0
+    for k in live:
+        x, w, product = inputs[:, : 8 * k], weights[:, : 8 * k], products[:, : 8 * k]
+        x[...] = odds[:, 8 * done : 8 * (done + k)]
+        bit = SIGNS.take(data[done : done + k], axis=0).ravel()
+        done += k
+        mixed = np.einsum("ij,ij->j", x, w)
+        np.clip(mixed, f(-3.95), f(3.95), out=mixed)
+        cell = (mixed * f(2) + f(8.5)).astype(np.int64)
+        cell += maps[: 8 * k]
+        own = refined.take(cell)
+        np.tanh(mixed, out=mixed)
+        both = mixed + own
+        both *= bit
+        both += f(2)
+        cost[: 8 * k] -= np.log2(both, out=both)
+        np.subtract(bit, mixed, out=mixed)
+        mixed *= f(LEARNING_RATE / 4 / PARTS**2)
+        w += np.multiply(x, mixed, out=product)
+        bit -= own
+        bit *= f(0.02)
+        own += bit
+        refined[cell] = own
+    blocks = np.empty(len(starts))
+    blocks[order] = cost.reshape(-1, 8).sum(1, dtype=np.float64) + 16.0 * sizes
+    return np.add.reduceat(blocks, np.cumsum(-(-np.diff(first) // BLOCK)) + (first[:-1] - first[1:]) // BLOCK)
+
+
+def text_bits(model: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """The cost of each text, with its end, in bits."""
+    cost = np.zeros(len(texts))
+    for a, b in slices(texts, CODED_BYTES):
+        some = texts.slice(a, b - a)
+        # Small arrays stay in the processor's cache.
+        odds = np.concatenate([bit_odds(model, *closed_bytes(some.slice(c, d - c))) for c, d in slices(some, CODED_BYTES // 16)], axis=1)
+        cost[a:b] = code_bits(odds, *closed_bytes(some))
     return cost
 
 
-def _score_chunk(model: CorpusModel, docs: pa.Table, vocabulary: pa.Table) -> Iterator[pa.Table]:
-    known = vocabulary.column("word").to_numpy().view(np.uint64)
-    place = vocabulary.column("lang").to_numpy().view(np.uint64)
-    keys = mix(known ^ mix(place))
-    order = np.argsort(keys)
-    keys, totals, owns = keys[order], vocabulary.column("total").to_numpy()[order], vocabulary.column("own").to_numpy()[order]
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Training counts of each chunk's words."""
+    for batch in batches:
+        texts, chunks = as_texts(batch["text"]), batch["chunk"].to_numpy()
+        trains = ~batch["held_out"].to_numpy(zero_copy_only=False)
+        for a, b in slices(texts, 4 << 20):
+            tokens, first = with_ends(hash_words(texts.slice(a, b - a)))
+            text = np.repeat(np.arange(a, b), np.diff(first))
+            frame = pd.DataFrame({"chunk": chunks[text], "word": tokens.view(np.int64), "n": trains[text].astype(np.int64)})
+            yield pa.RecordBatch.from_pandas(frame.groupby(["chunk", "word"], sort=False, as_index=False)["n"].sum(), preserve_index=False)
+
+
+def _score_chunk(model: np.ndarray, docs: pa.Table, vocabulary: pa.Table) -> Iterator[pa.Table]:
+    known, totals = vocabulary.column("word").to_numpy(), vocabulary.column("total").to_numpy()
+    order = np.argsort(known)
+    known, totals = known[order], totals[order]
     texts = as_texts(docs.column("text"))
-    names = np.array([_language(x) for x in docs.column("lang").to_pylist()], dtype=np.int64)
-    for a, b in slices(texts, 2 * CHUNK_BYTES):
-        words = hash_words(texts.slice(a, b - a))
-        tokens, first = with_ends(words)
-        text = np.repeat(np.arange(b - a), np.diff(first))
-        language = names[a:b][text]
-        at = np.searchsorted(keys, mix(tokens ^ mix(language.view(np.uint64))))
-        total, own = totals[at], owns[at]
-        which, repeat = band(total), continued(tokens, text)
-        shares = {int(name): model.band_shares(int(name)) for name in np.unique(names[a:b])}
-        bits = decision_bits(text, first, repeat, which, np.stack([shares[int(name)] for name in names[a:b]]))
-        coded = repeat != 1
-        bits += np.where(coded, model.within_band(language, which, total, own), 0)
-        place_of_word = np.arange(len(words.hashes)) + words.text_of_word
-        new = np.flatnonzero(((which == 0) & coded)[place_of_word])
-        if len(new):
-            starts, stops = words.starts[new], words.stops[new]
-            lengths = stops - starts + 1
-            bits[place_of_word[new]] += np.add.reduceat(model.letter_bits[letter_pairs(words.data, starts, stops)], np.cumsum(lengths) - lengths)
-        heads = first[:-1]
+    for a, b in slices(texts, CODED_BYTES):
+        some = texts.slice(a, b - a)
+        tokens, first = with_ends(hash_words(some))
+        total = totals[np.searchsorted(known, tokens.view(np.int64))]
         yield pa.table(
             {
                 "doc_id": docs.column("doc_id").slice(a, b - a),
                 "held_out": docs.column("held_out").slice(a, b - a),
                 "n_tokens": np.diff(first),
-                "n_known": np.add.reduceat((total > 0).astype(np.int64), heads),
-                "log_counts": np.add.reduceat(np.log10(total + 0.5), heads),
-                "bits": np.add.reduceat(bits, heads),
-                "n_bytes": np.diff(words.text_starts),
+                "n_known": np.add.reduceat((total > 0).astype(np.int64), first[:-1]),
+                "log_counts": np.add.reduceat(np.log10(total + 0.5), first[:-1]),
+                "bits": text_bits(model, some),
+                "n_bytes": np.diff(text_bytes(some)[1]),
             }
         )
 
 
+def context_model(texts: DataFrame) -> np.ndarray:
+    """The log odds of each context's table, learnt from the column ``text``; its size is fixed."""
+    counted = texts.select("text").mapInArrow(_count_contexts, "part long, cells binary, n binary")
+    learnt = counted.groupBy("part").applyInArrow(_learn_part, "part long, odds binary").toArrow()
+    model = np.zeros((len(CONTEXTS) * CELLS // PART, PART), np.uint32)
+    for part, odds in zip(learnt["part"].to_pylist(), learnt["odds"]):
+        model[part] = np.frombuffer(odds.as_buffer(), np.uint32)
+    return model.reshape(len(CONTEXTS), CELLS)
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every whole text with a model of the texts that are not ``held_out``.
 
-    ``docs`` needs ``doc_id``, ``text`` and ``lang``; other columns are ignored.  A null text is empty,
-    and an empty one is its end token alone.  A null ``held_out`` counts as false.  Returns per row
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null text is empty,
+    and an empty one is its end alone.  A null ``held_out`` counts as false.  Returns per row
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens of the training texts), ``train_tokens``,
     ``base_score`` (log10 probability by word counts alone), ``score`` (by this model) and
     ``bits_per_byte`` (null for an empty text).
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), "lang", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = docs.agg(F.sum(F.octet_length("text")).alias("n")).first().n or 0
     chunks = math.ceil((size + 1) / CHUNK_BYTES)
     dealt = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
 
-    counted = dealt.repartition(chunks, "chunk").mapInArrow(_count_words, "chunk long, lang long, word long, n long")
-    by_word, by_both = Window.partitionBy("word"), Window.partitionBy("word", "lang")
-    pairs = F.col("lang") == -1
-    counted = counted.repartition("word")
-    counts = counted.withColumn("own", F.sum("n").over(by_both)).withColumn("total", F.sum(F.when(~pairs, F.col("n"))).over(by_word))
-    counts = stored(counts, "word-counts")
-
-    words = counts.filter(~pairs)
-    totals = words.filter("n > 0").groupBy("lang", band(F.col("total")).alias("band"))
-    totals = totals.agg(F.sum("n").alias("n"), F.sum(F.when(F.col("total") == 1, 1).otherwise(0)).alias("single"), F.sum(F.col("n") / F.col("total")).alias("distinct")).toPandas()
-    letters = counts.filter(pairs).groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    model = CorpusModel(totals, letters)
-    n_train, distinct = int(totals["n"].sum()), round(float(totals["distinct"].sum()))
-
-    # A chunk can hold a word more than once, each time with the same counts.
-    vocabulary = words.select("chunk", "lang", "word", "total", "own")
+    counted = dealt.repartition(chunks, "chunk").mapInArrow(_count_words, "chunk long, word long, n long")
+    # A chunk can hold a word more than once, each time with the same total.
+    counts = stored(counted.withColumn("total", F.sum("n").over(Window.partitionBy("word"))), "word-counts")
+    sums = counts.filter("n > 0").agg(F.sum("n").alias("n"), F.sum(F.col("n") / F.col("total")).alias("distinct")).first()
+    n_train, distinct = sums.n or 0, round(sums.distinct or 0)
+    model = docs.sparkSession.sparkContext.broadcast(context_model(texts.filter(~F.col("held_out"))))
+
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, bits double, n_bytes long"
-    scored = dealt.groupBy("chunk").cogroup(vocabulary.groupBy("chunk")).applyInArrow(lambda left, right: pa.concat_tables(_score_chunk(model, left, right)), schema)
+    vocabulary = counts.select("chunk", "word", "total")
+    scored = dealt.groupBy("chunk").cogroup(vocabulary.groupBy("chunk")).applyInArrow(lambda left, right: pa.concat_tables(_score_chunk(model.value, left, right)), schema)
     base = F.col("log_counts") - F.col("n_tokens") * math.log10(n_train + 0.5 * (distinct + 1))
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), base.alias("base_score"),

@@ -4,9 +4,12 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fundrecon.llm import language_model
 from fundrecon.llm.language_model import score_texts
 
 SCHEMA = "doc_id long, text string, lang string, chunk int, total int, held_out int"
@@ -47,3 +50,34 @@ def test_counts_match_and_held_out_text_costs_less_than_by_counts_alone(spark, m
 
 def test_an_empty_table(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA), F.lit(False)).count() == 0
+
+
+def test_every_byte_of_a_text_is_coded(spark):
+    texts = ["some plain words in a row " * 3, "Some plain wordS in a row " * 3, "some  plain\twords in a \n row " * 3]
+    docs = spark.createDataFrame([(i, texts[min(max(i - 40, 0), 2)]) for i in range(43)], "doc_id long, text string")
+    plain, capitals, spaces = (r.score for r in score_texts(docs, F.col("doc_id") > 40).orderBy("doc_id").collect()[40:])
+    assert capitals < plain - 1 and spaces < plain - 1
+
+
+def test_probabilities_of_all_next_bytes_add_up_to_that_of_the_text_before(monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK", 64)
+    rng = np.random.default_rng(5)
+    counts = rng.integers(0, 4, (len(language_model.CONTEXTS), language_model.CELLS)).astype(np.float32)
+    model = np.stack([language_model.path_odds(table) for table in counts])
+    before = b"one two three, one two three, one two three, one two three, one two three, one tw"
+
+    def bits(texts):
+        data, first = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        return language_model.code_bits(language_model.bit_odds(model, data, first), data, first)
+
+    (alone,) = bits([before])
+    longer = bits([before + bytes([byte]) for byte in range(256)])
+    assert np.exp2(alone - longer).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_a_text_costs_the_same_beside_others():
+    model = np.zeros((len(language_model.CONTEXTS), language_model.CELLS), np.uint32)
+    texts = ["a b a b " * 1500, "", "other words", "a b a b " * 512, None]
+    together = language_model.text_bits(model, language_model.as_texts(pa.array(texts)))
+    alone = [language_model.text_bits(model, language_model.as_texts(pa.array([text], pa.string())))[0] for text in texts]
+    assert together == pytest.approx(alone, rel=1e-5)
