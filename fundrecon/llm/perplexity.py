@@ -25,6 +25,9 @@ ORDER = 5
 #: Bytes of a passage that the model of toxic text is asked about.
 PASSAGE = 16
 
+#: Text scored at once in a task.
+SCORED_BYTES = 1 << 18
+
 #: Labelled documents whose IDs every task can hold.
 MAX_SENT_IDS = 5_000_000
 _MASK = {n: (1 << (8 * n)) - 1 for n in range(1, ORDER + 1)}
@@ -136,10 +139,11 @@ def score_texts(docs: DataFrame, model: DataFrame, toxic: DataFrame) -> DataFram
     columns = ["order", "gram", F.col("log2_p").cast("float").alias("log2_p")]
     shared = docs.sparkSession.sparkContext.broadcast([GramModel(m.select(*columns).toArrow().to_pandas()) for m in (model, toxic)])
 
-    def score(texts: pd.Series) -> pd.DataFrame:
-        (plain, toxic), array = shared.value, as_texts(pa.array(texts, pa.large_string()))
-        out = np.full((len(array), 2), np.nan)
-        for a, b in slices(array):
+    # Texts stay Arrow arrays: a Python string for each would take several times their memory.
+    def score(texts: pa.Array) -> pa.Array:
+        (plain, toxic), array = shared.value, as_texts(texts)
+        out = np.full((2, len(array)), np.nan)
+        for a, b in slices(array, SCORED_BYTES):
             grams, bounds = byte_grams(array.slice(a, b - a))
             # Equal n-grams cost the same: each is looked up once.
             distinct, place = np.unique(grams, return_inverse=True)
@@ -147,15 +151,15 @@ def score_texts(docs: DataFrame, model: DataFrame, toxic: DataFrame) -> DataFram
             some = np.flatnonzero(np.diff(bounds))
             starts = bounds[some]
             total = np.append(0, np.cumsum(cost[place], dtype=np.float64))
-            out[a + some, 0] = np.diff(total[bounds])[some] / np.diff(bounds)[some]
+            out[0, a + some] = np.diff(total[bounds])[some] / np.diff(bounds)[some]
             if toxic.tables and len(some):
                 gain = np.append(0, np.cumsum((cost - toxic.bits(distinct))[place], dtype=np.float64))
                 first = np.maximum(np.arange(len(grams)) + 1 - PASSAGE, np.repeat(starts, np.diff(bounds)[some]))
-                out[a + some, 1] = np.maximum.reduceat(gain[1:] - gain[first], starts)
-        return pd.DataFrame(out, columns=["bits_per_byte", "toxic_bits"]).astype("Float64").mask(np.isnan(out))
+                out[1, a + some] = np.maximum.reduceat(gain[1:] - gain[first], starts)
+        return pa.StructArray.from_arrays([pa.array(column, mask=np.isnan(column)) for column in out], ["bits_per_byte", "toxic_bits"])
 
     kept = [c for c in docs.columns if c not in ("bits_per_byte", "toxic_bits")]
-    scores = F.pandas_udf(score, "bits_per_byte double, toxic_bits double")("text")
+    scores = F.arrow_udf(score, "bits_per_byte double, toxic_bits double")("text")
     own = free_prefix(docs)
     return docs.select(*kept, scores.alias(f"{own}scores")).select(*kept, f"{own}scores.*")
 
@@ -217,7 +221,8 @@ def judge_quality(
     judged = scored.join(small(limits), F.col(f"{own}lang").eqNullSafe(F.col(f"{own}limit_lang")), "left")
     usual = F.col("bits_per_byte").between(F.col(f"{own}limit_lowest"), F.col(f"{own}limit_highest"))
     clean = F.coalesce(F.col("toxic_bits") <= F.col(f"{own}limit_most_toxic"), F.lit(True))
-    keep = F.col("bits_per_byte").isNotNull() & F.coalesce(usual, F.lit(True)) & clean
+    # Each part needs the limits: Spark would move a condition on the scores alone before the join, and score texts twice.
+    keep = F.coalesce(usual, F.col("bits_per_byte").isNotNull()) & clean
     return judged.select(*kept, *added[:2], keep.alias("keep"))
 
 

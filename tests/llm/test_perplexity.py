@@ -129,3 +129,11 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text", "en", "", 0)], SCHEMA)
     assert judge_quality(docs.limit(0), labels_of(spark, [1])).count() == 0
     assert [r.keep for r in judge_quality(docs, labels_of(spark, [])).collect()] == [True]
+
+
+def test_keeping_good_texts_scores_each_text_once(spark, capsys):
+    docs = spark.createDataFrame([(i, f"some words and number {i}", "en") for i in range(40)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int")
+    judge_quality(docs, labels).filter("keep").select("doc_id", "text").explain("simple")
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("ArrowEvalPython") == 1
