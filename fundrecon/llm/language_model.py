@@ -27,11 +27,13 @@ from fundrecon.llm.words import SEPARATOR, STEP, Words, as_texts, hash_words, sl
 #: Text of the documents that are scored together.
 CHUNK_BYTES = 8_000_000
 
-#: Text whose bits are coded side by side; the arrays built beside it take about sixty times as much memory.
+#: Text whose bits are coded side by side; the log odds kept for it take 32 times as much memory.
 CODED_BYTES = 4 << 20
 
 #: Bytes after which a text's weights and final map start anew, so long texts are coded in parallel.
 BLOCK = 4096
+#: Bytes of each block whose log odds are gathered together.
+GATHERED = 32
 
 END = np.uint64(0x0123456789ABCDEF)
 #: Closes each text.  UTF-8 never uses this byte.
@@ -189,9 +191,6 @@ def code_bits(odds: np.ndarray, data: np.ndarray, first: np.ndarray) -> np.ndarr
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = starts[order], sizes[order]
     live = np.searchsorted(-sizes, -np.arange(sizes[0])).tolist()
-    by_step = np.concatenate([starts[:k] + step for step, k in enumerate(live)])
-    odds = np.stack([row.take(by_step) for row in odds]).view(np.int8)
-    data = data.take(by_step)
 
     # Bits, and what is expected of them, are numbers from -1 to 1; half the log odds is the inverse of tanh.
     weights = np.full((len(odds), 8 * len(starts)), 0.35 / 2 / PARTS, f)
@@ -199,11 +198,14 @@ def code_bits(odds: np.ndarray, data: np.ndarray, first: np.ndarray) -> np.ndarr
     refined = np.tile(np.tanh(np.arange(-8, 9, dtype=f) / 2), 8 * len(starts))
     maps = np.arange(8 * len(starts)) * 17
     cost = np.zeros(8 * len(starts), f)
-    done = 0
-    for k in live:
+    for step, k in enumerate(live):
+        if step % GATHERED == 0:
+            places = np.concatenate([starts[:some] + at for at, some in enumerate(live[step : step + GATHERED], step)])
+            gathered, coded = np.stack([row.take(places) for row in odds]).view(np.int8), data.take(places)
+            done = 0
         x, w, product = inputs[:, : 8 * k], weights[:, : 8 * k], products[:, : 8 * k]
-        x[...] = odds[:, 8 * done : 8 * (done + k)]
-        bit = SIGNS.take(data[done : done + k], axis=0).ravel()
+        x[...] = gathered[:, 8 * done : 8 * (done + k)]
+        bit = SIGNS.take(coded[done : done + k], axis=0).ravel()
         done += k
         mixed = np.einsum("ij,ij->j", x, w)
         np.clip(mixed, f(-3.95), f(3.95), out=mixed)
@@ -232,9 +234,12 @@ def text_bits(model: np.ndarray, texts: pa.Array) -> np.ndarray:
     cost = np.zeros(len(texts))
     for a, b in slices(texts, CODED_BYTES):
         some = texts.slice(a, b - a)
+        data, first = closed_bytes(some)
+        odds = np.empty((len(CONTEXTS) + 1, len(data)), np.uint64)
         # Small arrays stay in the processor's cache.
-        odds = np.concatenate([bit_odds(model, *closed_bytes(some.slice(c, d - c))) for c, d in slices(some, CODED_BYTES // 16)], axis=1)
-        cost[a:b] = code_bits(odds, *closed_bytes(some))
+        for c, d in slices(some, CODED_BYTES // 16):
+            odds[:, first[c] : first[d]] = bit_odds(model, data[first[c] : first[d]], first[c : d + 1] - first[c])
+        cost[a:b] = code_bits(odds, data, first)
     return cost
 
 
@@ -255,7 +260,8 @@ def _score_chunk(model: np.ndarray, docs: pa.Table, vocabulary: pa.Table) -> Ite
     order = np.argsort(known)
     known, totals = known[order], totals[order]
     texts = as_texts(docs.column("text"))
-    for a, b in slices(texts, CODED_BYTES):
+    bits = text_bits(model, texts)
+    for a, b in slices(texts):
         some = texts.slice(a, b - a)
         tokens, first = with_ends(hash_words(some))
         total = totals[np.searchsorted(known, tokens.view(np.int64))]
@@ -266,7 +272,7 @@ def _score_chunk(model: np.ndarray, docs: pa.Table, vocabulary: pa.Table) -> Ite
                 "n_tokens": np.diff(first),
                 "n_known": np.add.reduceat((total > 0).astype(np.int64), first[:-1]),
                 "log_counts": np.add.reduceat(np.log10(total + 0.5), first[:-1]),
-                "bits": text_bits(model, some),
+                "bits": bits[a:b],
                 "n_bytes": np.diff(text_bytes(some)[1]),
             }
         )

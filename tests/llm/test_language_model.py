@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -81,3 +82,21 @@ def test_a_text_costs_the_same_beside_others():
     together = language_model.text_bits(model, language_model.as_texts(pa.array(texts)))
     alone = [language_model.text_bits(model, language_model.as_texts(pa.array([text], pa.string())))[0] for text in texts]
     assert together == pytest.approx(alone, rel=1e-5)
+
+
+def test_scoring_takes_little_more_memory_than_the_log_odds_of_the_text_coded_together():
+    model = np.zeros((len(language_model.CONTEXTS), language_model.CELLS), np.uint32)
+    rng = random.Random(3)
+    texts = [" ".join(f"word{rng.randrange(9999)}" for _ in range(230)) for _ in range(2000)]
+    docs = pa.table({"doc_id": range(len(texts)), "held_out": [False] * len(texts), "text": texts})
+    tokens, _ = language_model.with_ends(language_model.hash_words(language_model.as_texts(docs["text"])))
+    words = np.unique(tokens.view(np.int64))
+    vocabulary = pa.table({"word": words, "total": np.ones_like(words)})
+    tracemalloc.start()
+    try:
+        scored = pa.concat_tables(language_model._score_chunk(model, docs, vocabulary))
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert scored.num_rows == len(texts)
+    assert most < 56 * language_model.CODED_BYTES
